@@ -1,0 +1,22 @@
+"""Size-checked broadcasts.
+
+A side of a join is broadcast only after a bounded count has shown that it
+fits; otherwise the join is left to a shuffle. Lookups such as the force list
+or the small-area list are small today, but nothing in the code assumes it.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup may have to be broadcast.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; reads at most ``limit + 1`` rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
