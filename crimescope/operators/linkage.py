@@ -8,6 +8,7 @@ per-district counts instead of feed rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crimescope.functions.months import month_index
 from crimescope.operators.reconcile import JOIN_KEYS
 
 
@@ -38,3 +39,135 @@ def fanout_by_district(street: DataFrame, outcomes: DataFrame) -> DataFrame:
         (F.col("crimesRows") - F.col("streetRows")).alias("extraRows"),
         (F.col("crimesRows") / F.col("streetRows")).alias("ratio"),
     )
+
+
+# The operators below take the landed tables with ``districtName`` added.
+
+def _keyed(df: DataFrame) -> DataFrame:
+    return df.where(F.col("crime_id").isNotNull())
+
+
+def cross_district_ids(street: DataFrame) -> DataFrame:
+    """Ids that occur under two or more districts, with those districts and rows."""
+    return (
+        _keyed(street).groupBy(F.col("crime_id").alias("crimeId"))
+        .agg(F.sort_array(F.collect_set("districtName")).alias("districts"), F.count(F.lit(1)).alias("rowCount"))
+        .where(F.size("districts") >= 2)
+    )
+
+
+def repeated_crime_ids(street: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Ids repeated within a district and the crimes rows they multiply into."""
+    keyed = _keyed(street)
+    per_key = keyed.groupBy(F.col("crime_id").alias("crimeId"), "districtName").agg(
+        F.count(F.lit(1)).alias("streetRows")
+    ).where(F.col("streetRows") >= 2)
+    distinct_rows = keyed.distinct().groupBy(F.col("crime_id").alias("crimeId"), "districtName").agg(
+        F.count(F.lit(1)).alias("distinctRows")
+    )
+    outs = _keyed(outcomes).groupBy(F.col("crime_id").alias("crimeId"), "districtName").agg(
+        F.count(F.lit(1)).alias("outcomeRows")
+    )
+    joined = per_key.join(distinct_rows, JOIN_KEYS).join(outs, JOIN_KEYS, "left")
+    outcome_rows = F.coalesce(F.col("outcomeRows"), F.lit(0).cast("long"))
+    return joined.select(
+        "crimeId", "districtName", "streetRows", "distinctRows", outcome_rows.alias("outcomeRows"),
+        (F.col("streetRows") * F.when(outcome_rows > 0, outcome_rows).otherwise(1)).alias("crimesRows"),
+    )
+
+
+def orphan_outcomes(street: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Outcome rows that reach no incident, each with why.
+
+    ``null_id`` rows never enter a join. The others are checked against the
+    distinct street keys and the distinct street ids, so the street side of
+    each join is one row per key.
+    """
+    cols = [
+        F.col("crime_id").alias("crimeId"), "districtName", "month",
+        F.col("outcome_type").alias("outcomeType"), F.col("source_file").alias("sourceFile"),
+    ]
+    null_ids = outcomes.where(F.col("crime_id").isNull()).select(*cols, F.lit("null_id").alias("reason"))
+    keyed = _keyed(outcomes).select(*cols)
+    street_keys = _keyed(street).select(F.col("crime_id").alias("crimeId"), "districtName").distinct()
+    street_ids = street_keys.select("crimeId").distinct().withColumn("_known", F.lit(True))
+    unmatched = keyed.join(street_keys, JOIN_KEYS, "left_anti")
+    reasoned = unmatched.join(street_ids, "crimeId", "left").select(
+        "crimeId", "districtName", "month", "outcomeType", "sourceFile",
+        F.when(F.col("_known"), F.lit("other_district")).otherwise(F.lit("no_incident")).alias("reason"),
+    )
+    return reasoned.unionByName(null_ids)
+
+
+def incidents_without_outcome(street: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Street rows with an id whose id and district appear in no outcome row."""
+    outcome_keys = _keyed(outcomes).select(F.col("crime_id").alias("crimeId"), "districtName").distinct()
+    rows = _keyed(street).select(
+        F.col("crime_id").alias("crimeId"), "districtName", "month",
+        F.col("crime_type").alias("crimeType"), F.col("last_outcome_category").alias("lastOutcome"),
+    )
+    return rows.join(outcome_keys, JOIN_KEYS, "left_anti")
+
+
+def _pair_counts(street: DataFrame, outcomes: DataFrame, street_attr, outcome_attr, extra_filter=None):
+    """Street x outcome pairs on (id, district), counted per attribute pair.
+
+    Each side is first counted per key and attribute value, then the counts
+    are joined and multiplied: the m x n pairs are never materialised.
+    """
+    s = _keyed(street)
+    o = _keyed(outcomes)
+    if extra_filter is not None:
+        s, o = extra_filter(s, o)
+    s = s.groupBy(F.col("crime_id").alias("crimeId"), "districtName", street_attr.alias("sAttr")).agg(
+        F.count(F.lit(1)).alias("sRows")
+    )
+    o = o.groupBy(F.col("crime_id").alias("crimeId"), "districtName", outcome_attr.alias("oAttr")).agg(
+        F.count(F.lit(1)).alias("oRows")
+    )
+    return s.join(o, JOIN_KEYS).withColumn("pairs", F.col("sRows") * F.col("oRows"))
+
+
+def outcome_change_counts(street: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Pairs per district, street status and later recorded outcome."""
+    pairs = _pair_counts(street, outcomes, F.col("last_outcome_category"), F.col("outcome_type"))
+    return pairs.groupBy(
+        "districtName", F.col("sAttr").alias("streetOutcome"), F.col("oAttr").alias("feedOutcome")
+    ).agg(F.sum("pairs").alias("pairs"))
+
+
+def location_text_conflicts(street: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per district: pairs whose location texts are equal, equal but for case, or different."""
+    def both_located(s, o):
+        return s.where(F.col("location").isNotNull()), o.where(F.col("location").isNotNull())
+
+    pairs = _pair_counts(street, outcomes, F.col("location"), F.col("location"), both_located)
+    same = F.col("sAttr") == F.col("oAttr")
+    case_only = ~same & (F.lower("sAttr") == F.lower("oAttr"))
+    return pairs.groupBy("districtName").agg(
+        F.sum("pairs").alias("pairs"),
+        F.sum(F.when(same, F.col("pairs")).otherwise(0)).alias("same"),
+        F.sum(F.when(case_only, F.col("pairs")).otherwise(0)).alias("caseOnly"),
+        F.sum(F.when(~same & ~case_only, F.col("pairs")).otherwise(0)).alias("other"),
+    )
+
+
+def outcome_lag_histogram(street: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Pairs per district and months from incident to outcome (valid months only)."""
+    def valid(s, o):
+        return s.where(month_index(F.col("month")).isNotNull()), o.where(month_index(F.col("month")).isNotNull())
+
+    pairs = _pair_counts(street, outcomes, month_index(F.col("month")), month_index(F.col("month")), valid)
+    return pairs.groupBy(
+        "districtName", (F.col("oAttr") - F.col("sAttr")).cast("int").alias("lagMonths")
+    ).agg(F.sum("pairs").alias("pairs"))
+
+
+def outcome_coverage_by_district(street: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per district and month: distinct incidents and those with any outcome."""
+    incidents = _keyed(street).select(F.col("crime_id").alias("crimeId"), "districtName", "month").distinct()
+    covered_keys = _keyed(outcomes).select(F.col("crime_id").alias("crimeId"), "districtName").distinct()
+    flagged = incidents.join(covered_keys.withColumn("_covered", F.lit(1)), JOIN_KEYS, "left")
+    return flagged.groupBy("districtName", "month").agg(
+        F.count(F.lit(1)).alias("incidents"), F.count("_covered").alias("covered")
+    ).withColumn("share", F.col("covered") / F.col("incidents"))

@@ -10,18 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimescope.functions.district import base_name, district_from_path
-from crimescope.operators import linkage, reports
+from crimescope.operators import approx, history, linkage, profiles, quality, reports, timeseries
 from crimescope.operators.reconcile import build_crimes
 from crimescope.plans import jobs
 from crimescope.plans.workspace import new_work_dir
 from crimescope.sources.tables import (
     FEED_FILES_TABLE,
     FORCES_TABLE,
+    LSOA_TABLE,
     OUTCOME_TABLE,
     STREET_TABLE,
     load_outcomes,
     load_street,
+    outcomes_from_table,
     read_table,
+    street_from_table,
+    with_district,
 )
 
 
@@ -122,3 +126,209 @@ def export_district_reports(spark: SparkSession, root: str, out: str = None) ->
 
 def fanout_by_district(spark: SparkSession, root: str) -> DataFrame:
     return linkage.fanout_by_district(load_street(spark, root), load_outcomes(spark, root))
+
+
+def _street(spark, root):
+    """Landed street rows with their district."""
+    return with_district(read_table(spark, root, STREET_TABLE))
+
+
+def _outcomes(spark, root):
+    """Landed outcome rows with their district."""
+    return with_district(read_table(spark, root, OUTCOME_TABLE))
+
+
+def repeated_crime_ids(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.repeated_crime_ids(_street(spark, root), _outcomes(spark, root))
+
+
+def cross_district_ids(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.cross_district_ids(_street(spark, root))
+
+
+def orphan_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.orphan_outcomes(_street(spark, root), _outcomes(spark, root))
+
+
+def incidents_without_outcome(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.incidents_without_outcome(_street(spark, root), _outcomes(spark, root))
+
+
+def outcome_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.outcome_change_counts(_street(spark, root), _outcomes(spark, root))
+
+
+def location_text_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.location_text_conflicts(_street(spark, root), _outcomes(spark, root))
+
+
+def outcome_lag_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.outcome_lag_histogram(_street(spark, root), _outcomes(spark, root))
+
+
+def outcome_coverage_by_district(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.outcome_coverage_by_district(_street(spark, root), _outcomes(spark, root))
+
+
+# ------------------------------------------------------------------ history
+
+def latest_outcome_per_incident(spark: SparkSession, root: str) -> DataFrame:
+    return history.latest_outcome_per_incident(_street(spark, root), _outcomes(spark, root))
+
+
+def incident_status_as_of(spark: SparkSession, root: str, as_of: str = "2021-12") -> DataFrame:
+    return history.incident_status_as_of(_street(spark, root), _outcomes(spark, root), as_of)
+
+
+def outcome_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.outcome_history(_street(spark, root), _outcomes(spark, root))
+
+
+def first_outcome_lag_by_district(spark: SparkSession, root: str) -> DataFrame:
+    return history.first_outcome_lag_by_district(_street(spark, root), _outcomes(spark, root))
+
+
+def approx_outcome_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return history.approx_outcome_lag_quantiles(_street(spark, root), _outcomes(spark, root))
+
+
+# ----------------------------------------------------------------- profiles
+
+def monthly_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.monthly_counts(_street(spark, root))
+
+
+def distinct_incident_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.distinct_incident_counts(_street(spark, root))
+
+
+def count_cube(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.count_cube(_street(spark, root))
+
+
+def top_crime_types_per_district(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    return profiles.top_crime_types_per_district(_street(spark, root), k)
+
+
+def top_lsoa_hotspots(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return profiles.top_lsoa_hotspots(_street(spark, root), k)
+
+
+def lsoa_crime_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.lsoa_crime_counts(_street(spark, root), read_table(spark, root, LSOA_TABLE))
+
+
+def unknown_lsoa_codes(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.unknown_lsoa_codes(
+        read_table(spark, root, STREET_TABLE), read_table(spark, root, OUTCOME_TABLE),
+        read_table(spark, root, LSOA_TABLE),
+    )
+
+
+def lsoa_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.lsoa_name_conflicts(
+        read_table(spark, root, STREET_TABLE), read_table(spark, root, OUTCOME_TABLE),
+        read_table(spark, root, LSOA_TABLE),
+    )
+
+
+def crime_type_variants(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.crime_type_variants(read_table(spark, root, STREET_TABLE))
+
+
+def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.column_null_profile({
+        STREET_TABLE: read_table(spark, root, STREET_TABLE),
+        OUTCOME_TABLE: read_table(spark, root, OUTCOME_TABLE),
+    })
+
+
+def grid_cell_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.grid_cell_counts(_street(spark, root))
+
+
+def repeat_locations(spark: SparkSession, root: str, min_rows: int = 5) -> DataFrame:
+    return profiles.repeat_locations(_street(spark, root), min_rows)
+
+
+# ------------------------------------------------------------------ quality
+
+def validate_street_feed(spark: SparkSession, root: str) -> DataFrame:
+    _, failing = quality.split_valid(read_table(spark, root, STREET_TABLE), quality.street_checks())
+    return failing
+
+
+def validate_outcome_feed(spark: SparkSession, root: str) -> DataFrame:
+    _, failing = quality.split_valid(read_table(spark, root, OUTCOME_TABLE), quality.outcome_checks())
+    return failing
+
+
+def duplicate_street_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_rows(read_table(spark, root, STREET_TABLE))
+
+
+def late_street_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_street_rows(read_table(spark, root, STREET_TABLE))
+
+
+def force_name_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.force_name_mismatch(read_table(spark, root, STREET_TABLE), read_table(spark, root, FORCES_TABLE))
+
+
+def coordinates_outside_force(spark: SparkSession, root: str) -> DataFrame:
+    return quality.coordinates_outside_force(
+        read_table(spark, root, STREET_TABLE), read_table(spark, root, FORCES_TABLE)
+    )
+
+
+def feed_file_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.feed_file_profile(
+        read_table(spark, root, FEED_FILES_TABLE), read_table(spark, root, STREET_TABLE),
+        read_table(spark, root, OUTCOME_TABLE),
+    )
+
+
+def missing_feed_months(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missing_feed_months(read_table(spark, root, FEED_FILES_TABLE), read_table(spark, root, FORCES_TABLE))
+
+
+def force_delivery_delays(spark: SparkSession, root: str) -> DataFrame:
+    return quality.force_delivery_delays(read_table(spark, root, FEED_FILES_TABLE))
+
+
+# --------------------------------------------------------------- time series
+
+def rolling_twelve_month_counts(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.rolling_twelve_month_counts(_street(spark, root))
+
+
+def month_over_month_change(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.month_over_month_change(_street(spark, root))
+
+
+def year_over_year_change(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.year_over_year_change(_street(spark, root))
+
+
+def anomalous_months(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.anomalous_months(_street(spark, root))
+
+
+# ------------------------------------------------------------------ estimates
+
+def approx_distinct_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_incidents(_street(spark, root))
+
+
+def approx_top_locations(spark: SparkSession, root: str) -> DataFrame:
+    return approx.top_locations(_street(spark, root))
+
+
+def sample_incidents_by_district(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sample_by_district(_street(spark, root))
+
+
+def crimes_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    street = read_table(spark, root, STREET_TABLE).distinct()
+    outcomes = read_table(spark, root, OUTCOME_TABLE).distinct()
+    return build_crimes(street_from_table(street), outcomes_from_table(outcomes))

@@ -110,3 +110,372 @@ SELECT s.districtName, s.streetRows, c.crimesRows, c.crimesRows - s.streetRows A
        c.crimesRows / s.streetRows AS ratio
 FROM s JOIN c USING (districtName)
 """
+
+# Shared pieces for the statements below.
+_VALID = "coalesce(regexp_full_match({m}, '[0-9]{{4}}-(0[1-9]|1[0-2])'), false)"
+_IDX = "(CAST(substr({m}, 1, 4) AS INTEGER) * 12 + CAST(substr({m}, 6, 2) AS INTEGER) - 1)"
+_DEC = "coalesce(regexp_full_match({x}, '-?[0-9]+([.][0-9]+)?'), false)"
+
+
+def _valid(m):
+    return _VALID.format(m=m)
+
+
+def _idx(m):
+    return f"CASE WHEN {_valid(m)} THEN {_IDX.format(m=m)} END"
+
+
+def _dec(x):
+    return _DEC.format(x=x)
+
+
+FEEDS_CTE = f"""
+WITH street AS (
+  SELECT *, {_STREET_D} AS districtName FROM street_reports
+), outcomes AS (
+  SELECT *, {_STREET_D} AS districtName FROM outcome_reports
+)
+"""
+
+REPEATED_CRIME_IDS = FEEDS_CTE + """
+, s AS (SELECT crime_id, districtName, count(*) AS streetRows FROM street
+        WHERE crime_id IS NOT NULL GROUP BY ALL HAVING count(*) >= 2)
+, d AS (SELECT crime_id, districtName, count(*) AS distinctRows
+        FROM (SELECT DISTINCT * FROM street WHERE crime_id IS NOT NULL) GROUP BY ALL)
+, o AS (SELECT crime_id, districtName, count(*) AS outcomeRows FROM outcomes
+        WHERE crime_id IS NOT NULL GROUP BY ALL)
+SELECT s.crime_id AS crimeId, s.districtName, s.streetRows, d.distinctRows,
+       coalesce(o.outcomeRows, 0) AS outcomeRows,
+       s.streetRows * CASE WHEN coalesce(o.outcomeRows, 0) > 0 THEN o.outcomeRows ELSE 1 END AS crimesRows
+FROM s JOIN d USING (crime_id, districtName) LEFT JOIN o USING (crime_id, districtName)
+"""
+
+CROSS_DISTRICT_IDS = FEEDS_CTE + """
+SELECT crime_id AS crimeId, list_sort(list(DISTINCT districtName)) AS districts, count(*) AS rowCount
+FROM street WHERE crime_id IS NOT NULL GROUP BY crime_id HAVING count(DISTINCT districtName) >= 2
+"""
+
+ORPHAN_OUTCOMES = FEEDS_CTE + """
+SELECT o.crime_id AS crimeId, o.districtName, o.month, o.outcome_type AS outcomeType,
+       o.source_file AS sourceFile,
+       CASE WHEN o.crime_id IS NULL THEN 'null_id'
+            WHEN EXISTS (SELECT 1 FROM street s WHERE s.crime_id = o.crime_id) THEN 'other_district'
+            ELSE 'no_incident' END AS reason
+FROM outcomes o
+WHERE NOT EXISTS (SELECT 1 FROM street s WHERE s.crime_id = o.crime_id AND s.districtName = o.districtName)
+"""
+
+INCIDENTS_WITHOUT_OUTCOME = FEEDS_CTE + """
+SELECT s.crime_id AS crimeId, s.districtName, s.month, s.crime_type AS crimeType,
+       s.last_outcome_category AS lastOutcome
+FROM street s
+WHERE s.crime_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM outcomes o WHERE o.crime_id = s.crime_id AND o.districtName = s.districtName)
+"""
+
+OUTCOME_CHANGE_COUNTS = FEEDS_CTE + """
+SELECT s.districtName, s.last_outcome_category AS streetOutcome, o.outcome_type AS feedOutcome,
+       count(*) AS pairs
+FROM street s JOIN outcomes o ON s.crime_id = o.crime_id AND s.districtName = o.districtName
+GROUP BY ALL
+"""
+
+LOCATION_TEXT_CONFLICTS = FEEDS_CTE + """
+SELECT s.districtName, count(*) AS pairs,
+       count(*) FILTER (WHERE s.location = o.location) AS same,
+       count(*) FILTER (WHERE s.location <> o.location AND lower(s.location) = lower(o.location)) AS caseOnly,
+       count(*) FILTER (WHERE lower(s.location) <> lower(o.location)) AS other
+FROM street s JOIN outcomes o ON s.crime_id = o.crime_id AND s.districtName = o.districtName
+WHERE s.location IS NOT NULL AND o.location IS NOT NULL
+GROUP BY ALL
+"""
+
+OUTCOME_LAG_HISTOGRAM = FEEDS_CTE + f"""
+SELECT s.districtName, CAST({_idx('o.month')} - {_idx('s.month')} AS INTEGER) AS lagMonths, count(*) AS pairs
+FROM street s JOIN outcomes o ON s.crime_id = o.crime_id AND s.districtName = o.districtName
+WHERE {_valid('s.month')} AND {_valid('o.month')}
+GROUP BY ALL
+"""
+
+OUTCOME_COVERAGE_BY_DISTRICT = FEEDS_CTE + """
+, inc AS (SELECT DISTINCT districtName, month, crime_id FROM street WHERE crime_id IS NOT NULL)
+SELECT districtName, month, count(*) AS incidents,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM outcomes o
+                                      WHERE o.crime_id = inc.crime_id AND o.districtName = inc.districtName)) AS covered,
+       covered / incidents AS share
+FROM inc GROUP BY ALL
+"""
+
+LATEST_OUTCOME_PER_INCIDENT = FEEDS_CTE + f"""
+, k AS (SELECT DISTINCT crime_id, districtName FROM street WHERE crime_id IS NOT NULL)
+, m AS (SELECT * FROM outcomes WHERE crime_id IS NOT NULL AND outcome_type IS NOT NULL AND {_valid('month')})
+, agg AS (SELECT crime_id, districtName, count(*) AS outcomeRows, max(month) AS latestMonth FROM m GROUP BY ALL)
+SELECT k.crime_id AS crimeId, k.districtName, coalesce(agg.outcomeRows, 0) AS outcomeRows, agg.latestMonth,
+       (SELECT max(m.outcome_type) FROM m WHERE m.crime_id = k.crime_id AND m.districtName = k.districtName
+          AND m.month = agg.latestMonth) AS latestOutcome
+FROM k LEFT JOIN agg USING (crime_id, districtName)
+"""
+
+FIRST_OUTCOME_LAG_BY_DISTRICT = FEEDS_CTE + f"""
+, f AS (SELECT crime_id, districtName, min({_idx('month')}) AS firstIdx FROM outcomes
+        WHERE crime_id IS NOT NULL AND {_valid('month')} GROUP BY ALL)
+, lags AS (SELECT s.districtName, f.firstIdx - {_idx('s.month')} AS lag
+           FROM street s JOIN f ON s.crime_id = f.crime_id AND s.districtName = f.districtName
+           WHERE {_valid('s.month')})
+SELECT districtName, count(*) AS incidents,
+       CAST(quantile_disc(lag, 0.5) AS INTEGER) AS medianLag, avg(lag) AS meanLag
+FROM lags GROUP BY ALL
+"""
+
+MONTHLY_COUNTS = FEEDS_CTE + """
+SELECT districtName, month, crime_type AS crimeType, count(*) AS count FROM street GROUP BY ALL
+"""
+
+DISTINCT_INCIDENT_COUNTS = FEEDS_CTE + """
+SELECT districtName, crime_type AS crimeType, count(*) AS streetRows,
+       count(DISTINCT crime_id) + count(*) FILTER (WHERE crime_id IS NULL) AS incidents
+FROM street GROUP BY ALL
+"""
+
+COUNT_CUBE = FEEDS_CTE + f"""
+SELECT districtName, crime_type AS crimeType,
+       CASE WHEN {_valid('month')} THEN CAST(substr(month, 1, 4) AS INTEGER) END AS year,
+       CAST(grouping(districtName, crime_type, year) AS INTEGER) AS groupingId, count(*) AS count
+FROM street GROUP BY CUBE (districtName, crime_type, year)
+"""
+
+TOP_CRIME_TYPES_PER_DISTRICT = FEEDS_CTE + """
+, c AS (SELECT districtName, crime_type AS crimeType, count(*) AS count FROM street
+        WHERE crime_type IS NOT NULL GROUP BY ALL)
+SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY districtName ORDER BY count DESC) AS INTEGER) AS rank FROM c)
+WHERE rank <= 3
+"""
+
+TOP_LSOA_HOTSPOTS = """
+WITH c AS (SELECT crime_type AS crimeType, lsoa_code AS lsoaCode, count(*) AS count FROM street_reports
+           WHERE crime_type IS NOT NULL AND lsoa_code IS NOT NULL GROUP BY ALL)
+SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY crimeType ORDER BY count DESC) AS INTEGER) AS rank FROM c)
+WHERE rank <= 10
+"""
+
+LSOA_CRIME_COUNTS = """
+SELECT s.lsoa_code AS lsoaCode, s.crime_type AS crimeType, count(*) AS count,
+       (SELECT min(a.lsoa_name) FROM lsoa_areas a WHERE a.lsoa_code = s.lsoa_code) AS listedName
+FROM street_reports s GROUP BY ALL
+"""
+
+UNKNOWN_LSOA_CODES = """
+SELECT 'street' AS feed, lsoa_code AS lsoaCode, count(*) AS rowCount FROM street_reports
+WHERE lsoa_code IS NOT NULL AND lsoa_code NOT IN (SELECT lsoa_code FROM lsoa_areas) GROUP BY ALL
+UNION ALL
+SELECT 'outcomes', lsoa_code, count(*) FROM outcome_reports
+WHERE lsoa_code IS NOT NULL AND lsoa_code NOT IN (SELECT lsoa_code FROM lsoa_areas) GROUP BY ALL
+"""
+
+LSOA_NAME_CONFLICTS = """
+WITH p AS (
+  SELECT lsoa_code, lsoa_name FROM street_reports
+  UNION SELECT lsoa_code, lsoa_name FROM outcome_reports
+  UNION SELECT lsoa_code, lsoa_name FROM lsoa_areas
+)
+SELECT lsoa_code AS lsoaCode, list_sort(list(lsoa_name)) AS names,
+       (SELECT min(a.lsoa_name) FROM lsoa_areas a WHERE a.lsoa_code = p.lsoa_code) AS listedName
+FROM p WHERE lsoa_code IS NOT NULL AND lsoa_name IS NOT NULL
+GROUP BY lsoa_code HAVING count(*) >= 2
+"""
+
+CRIME_TYPE_VARIANTS = """
+WITH r AS (SELECT crime_type AS crimeType, count(*) AS rowCount FROM street_reports
+           WHERE crime_type IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, lower(trim(regexp_replace(crimeType, '\\s+', ' ', 'g'))) AS canonicalType FROM r)
+SELECT crimeType, canonicalType, rowCount, count(*) OVER (PARTITION BY canonicalType) AS variants FROM c
+"""
+
+GRID_CELL_COUNTS = FEEDS_CTE + f"""
+SELECT districtName, crime_type AS crimeType,
+       CAST(floor(CAST(latitude AS DECIMAL(38, 12)) * 100) AS BIGINT) AS cellRow,
+       CAST(floor(CAST(longitude AS DECIMAL(38, 12)) * 100) AS BIGINT) AS cellCol, count(*) AS count
+FROM street WHERE {_dec('latitude')} AND {_dec('longitude')} GROUP BY ALL
+"""
+
+REPEAT_LOCATIONS = FEEDS_CTE + """
+SELECT districtName, month, latitude, longitude, count(*) AS rowCount, count(DISTINCT crime_type) AS crimeTypes
+FROM street WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 5
+"""
+
+_BAD_COORDS = f"""(
+  ((latitude IS NULL) <> (longitude IS NULL))
+  OR (latitude IS NOT NULL AND NOT {_dec('latitude')})
+  OR (longitude IS NOT NULL AND NOT {_dec('longitude')})
+  OR ({_dec('latitude')} AND abs(CAST(latitude AS DOUBLE)) > 90)
+  OR ({_dec('longitude')} AND abs(CAST(longitude AS DOUBLE)) > 180))"""
+
+VALIDATE_STREET_FEED = f"""
+SELECT * FROM (
+  SELECT *, list_filter([
+      CASE WHEN {_BAD_COORDS} THEN 'bad_coordinates' END,
+      CASE WHEN {_STREET_D} = '' THEN 'bad_file' END,
+      CASE WHEN NOT {_valid('month')} THEN 'bad_month' END,
+      CASE WHEN crime_type IS NULL OR trim(crime_type) = '' THEN 'missing_crime_type' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM street_reports)
+WHERE len(reasons) > 0
+"""
+
+VALIDATE_OUTCOME_FEED = f"""
+SELECT * FROM (
+  SELECT *, list_filter([
+      CASE WHEN {_BAD_COORDS} THEN 'bad_coordinates' END,
+      CASE WHEN {_STREET_D} = '' THEN 'bad_file' END,
+      CASE WHEN NOT {_valid('month')} THEN 'bad_month' END,
+      CASE WHEN crime_id IS NULL OR trim(crime_id) = '' THEN 'missing_crime_id' END,
+      CASE WHEN outcome_type IS NULL OR trim(outcome_type) = '' THEN 'missing_outcome' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM outcome_reports)
+WHERE len(reasons) > 0
+"""
+
+DUPLICATE_STREET_ROWS = """
+SELECT *, count(*) AS copies FROM street_reports GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LATE_STREET_ROWS = f"""
+WITH r AS (SELECT crime_id AS crimeId, month, substr(regexp_extract(source_file, '[^/]*$', 0), 1, 7) AS filePeriod,
+                  source_file AS sourceFile FROM street_reports)
+SELECT crimeId, month, filePeriod, CAST({_idx('filePeriod')} - {_idx('month')} AS INTEGER) AS monthsLate, sourceFile
+FROM r WHERE month IS NULL OR month <> filePeriod
+"""
+
+_SLUG = ("regexp_extract(regexp_replace(regexp_extract(regexp_extract(source_file, '[^/]*$', 0), "
+         "'^[^.]*', 0), '-+$', ''), '^[^-]*-[^-]*-(.*)-[^-]*$', 1)")
+
+FORCE_NAME_MISMATCH = f"""
+SELECT f.slug AS forceSlug, s.falls_within AS fallsWithin, count(*) AS rowCount
+FROM street_reports s JOIN forces f ON {_SLUG} = f.slug
+WHERE s.falls_within IS NULL OR s.falls_within <> f.force_name
+GROUP BY ALL
+"""
+
+COORDINATES_OUTSIDE_FORCE = f"""
+WITH r AS (SELECT s.*, f.*, CAST(latitude AS DOUBLE) AS y, CAST(longitude AS DOUBLE) AS x
+           FROM street_reports s JOIN forces f ON {_SLUG} = f.slug
+           WHERE {_dec('latitude')} AND {_dec('longitude')})
+SELECT crime_id AS crimeId, replace(slug, '-', ' ') AS districtName, latitude, longitude, source_file AS sourceFile,
+       (x BETWEEN min_latitude AND max_latitude AND y BETWEEN min_longitude AND max_longitude) AS swapped
+FROM r WHERE NOT (y BETWEEN min_latitude AND max_latitude AND x BETWEEN min_longitude AND max_longitude)
+"""
+
+FEED_FILE_PROFILE = """
+WITH found AS (
+  SELECT source_file AS filePath, 'street' AS feed, count(*) AS rowCount,
+         count(*) FILTER (WHERE crime_id IS NULL) AS nullIdRows, count(DISTINCT crime_id) AS distinctIds,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM street_reports d WHERE d.source_file = s.source_file)) AS repeatedRows
+  FROM street_reports s GROUP BY source_file
+  UNION ALL
+  SELECT source_file, 'outcomes', count(*), count(*) FILTER (WHERE crime_id IS NULL), count(DISTINCT crime_id),
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM outcome_reports d WHERE d.source_file = o.source_file))
+  FROM outcome_reports o GROUP BY source_file
+), listed AS (SELECT DISTINCT file_path AS filePath, feed FROM feed_files)
+SELECT coalesce(l.filePath, f.filePath) AS filePath, coalesce(l.feed, f.feed) AS feed,
+       l.filePath IS NOT NULL AS listed,
+       coalesce(f.rowCount, 0) AS rowCount, coalesce(f.nullIdRows, 0) AS nullIdRows,
+       coalesce(f.distinctIds, 0) AS distinctIds, coalesce(f.repeatedRows, 0) AS repeatedRows
+FROM listed l FULL JOIN found f ON l.filePath = f.filePath AND l.feed = f.feed
+"""
+
+MISSING_FEED_MONTHS = f"""
+WITH span AS (SELECT min({_idx('period')}) AS lo, max({_idx('period')}) AS hi FROM feed_files),
+months AS (SELECT unnest(range(lo, hi + 1)) AS m FROM span),
+grid AS (SELECT slug AS forceSlug, printf('%04d-%02d', m // 12, m % 12 + 1) AS period, feed
+         FROM forces, months, (VALUES ('street'), ('outcomes')) v(feed))
+SELECT * FROM grid g WHERE NOT EXISTS (
+  SELECT 1 FROM feed_files f WHERE f.force_slug = g.forceSlug AND f.period = g.period AND f.feed = g.feed)
+"""
+
+FORCE_DELIVERY_DELAYS = """
+WITH d AS (SELECT force_slug AS forceSlug, feed,
+                  CAST(floor((epoch(published_at) - epoch(CAST(period || '-01' AS DATE) + INTERVAL 1 MONTH)) / 86400) AS INTEGER) AS delayDays
+           FROM feed_files)
+SELECT forceSlug, feed, count(*) AS files, CAST(quantile_disc(delayDays, 0.5) AS INTEGER) AS medianDelay,
+       max(delayDays) AS maxDelay, count(*) FILTER (WHERE delayDays > 60) AS lateFiles
+FROM d GROUP BY ALL
+"""
+
+_FILLED = FEEDS_CTE + f"""
+, v AS (SELECT districtName, crime_type AS crimeType, {_idx('month')} AS m FROM street WHERE {_valid('month')})
+, c AS (SELECT districtName, crimeType, m, count(*) AS monthCount FROM v GROUP BY ALL)
+, span AS (SELECT min(m) AS lo, max(m) AS hi FROM v)
+, months AS (SELECT unnest(range(lo, hi + 1)) AS m FROM span)
+, pairs AS (SELECT DISTINCT districtName, crimeType FROM c)
+, filled AS (
+  SELECT p.districtName, p.crimeType, months.m, coalesce(c.monthCount, 0) AS monthCount
+  FROM pairs p CROSS JOIN months
+  LEFT JOIN c ON c.districtName = p.districtName AND c.crimeType IS NOT DISTINCT FROM p.crimeType AND c.m = months.m)
+"""
+
+ROLLING_TWELVE_MONTH_COUNTS = _FILLED + """
+SELECT districtName, crimeType, printf('%04d-%02d', m // 12, m % 12 + 1) AS month, monthCount,
+       sum(monthCount) OVER (PARTITION BY districtName, crimeType ORDER BY m ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS trailing12
+FROM filled
+"""
+
+ANOMALOUS_MONTHS = _FILLED + """
+, s AS (SELECT *, count(*) OVER w AS n, CAST(sum(monthCount) OVER w AS HUGEINT) AS s1,
+               CAST(sum(monthCount * monthCount) OVER w AS HUGEINT) AS s2
+        FROM filled WINDOW w AS (PARTITION BY districtName, crimeType ORDER BY m ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
+SELECT districtName, crimeType, printf('%04d-%02d', m // 12, m % 12 + 1) AS month, monthCount,
+       s1 / 12 AS mean, sqrt(12 * s2 - s1 * s1) / 12 AS sd,
+       (monthCount - s1 / 12) / (sqrt(12 * s2 - s1 * s1) / 12) AS zScore
+FROM s WHERE n = 12 AND 12 * s2 - s1 * s1 > 0
+  AND (12 * monthCount - s1) * (12 * monthCount - s1) > 9 * (12 * s2 - s1 * s1)
+"""
+
+MONTH_OVER_MONTH_CHANGE = FEEDS_CTE + f"""
+, v AS (SELECT districtName, {_idx('month')} AS m FROM street WHERE {_valid('month')})
+, c AS (SELECT districtName, m, count(*) AS cnt FROM v GROUP BY ALL)
+, span AS (SELECT districtName, unnest(range(min(m), max(m) + 1)) AS m FROM v GROUP BY districtName)
+, f AS (SELECT span.districtName, span.m, coalesce(c.cnt, 0) AS count FROM span LEFT JOIN c USING (districtName, m))
+, l AS (SELECT *, lag(count) OVER (PARTITION BY districtName ORDER BY m) AS previousCount FROM f)
+SELECT districtName, printf('%04d-%02d', m // 12, m % 12 + 1) AS month, count, previousCount,
+       count - previousCount AS change,
+       CASE WHEN previousCount <> 0 THEN (count - previousCount) / previousCount END AS changePct
+FROM l
+"""
+
+YEAR_OVER_YEAR_CHANGE = FEEDS_CTE + f"""
+, c AS (SELECT districtName, crime_type AS crimeType, CAST(substr(month, 1, 4) AS INTEGER) AS year, count(*) AS count
+        FROM street WHERE {_valid('month')} GROUP BY ALL)
+, p AS (SELECT c.*,
+          (SELECT p.count FROM c p WHERE p.districtName = c.districtName AND p.crimeType IS NOT DISTINCT FROM c.crimeType
+             AND p.year = c.year - 1) AS prevSame,
+          (SELECT min(p.year) FROM c p WHERE p.districtName = c.districtName AND p.crimeType IS NOT DISTINCT FROM c.crimeType) AS firstYear
+        FROM c)
+SELECT districtName, crimeType, year, count,
+       CASE WHEN firstYear >= year THEN NULL ELSE coalesce(prevSame, 0) END AS previousCount,
+       CASE WHEN firstYear < year AND coalesce(prevSame, 0) <> 0 THEN (count - prevSame) / prevSame END AS changePct
+FROM p
+"""
+
+CRIMES_DEDUPLICATED = f"""
+WITH street AS (
+  SELECT *, {_STREET_D} AS districtName FROM (SELECT DISTINCT * FROM street_reports)
+), outcomes AS (
+  SELECT *, {_STREET_D} AS districtName FROM (SELECT DISTINCT * FROM outcome_reports)
+)
+SELECT s.crime_id AS crimeId, s.districtName, s.latitude, s.longitude, s.crime_type AS crimeType,
+       coalesce(o.outcome_type, s.last_outcome_category) AS lastOutcome
+FROM street s LEFT JOIN outcomes o ON s.crime_id = o.crime_id AND s.districtName = o.districtName
+"""
+
+OUTCOME_HISTORY = FEEDS_CTE + f"""
+, k AS (SELECT DISTINCT crime_id, districtName FROM street WHERE crime_id IS NOT NULL)
+, e AS (SELECT DISTINCT o.crime_id, o.districtName, o.month AS validFrom, o.outcome_type AS outcomeType
+        FROM outcomes o JOIN k USING (crime_id, districtName)
+        WHERE o.outcome_type IS NOT NULL AND {_valid('o.month')})
+, m AS (SELECT crime_id, districtName, validFrom,
+               lead(validFrom) OVER (PARTITION BY crime_id, districtName ORDER BY validFrom) AS validTo
+        FROM (SELECT DISTINCT crime_id, districtName, validFrom FROM e))
+SELECT e.crime_id AS crimeId, e.districtName, e.validFrom, m.validTo, e.outcomeType, m.validTo IS NULL AS isCurrent
+FROM e JOIN m USING (crime_id, districtName, validFrom)
+"""

@@ -25,6 +25,42 @@ CASES = {
     "district_type_rank": (q.district_type_rank, sql.DISTRICT_TYPE_RANK),
     "region_crime_counts": (q.region_crime_counts, sql.REGION_CRIME_COUNTS),
     "fanout_by_district": (q.fanout_by_district, sql.FANOUT_BY_DISTRICT),
+    "repeated_crime_ids": (q.repeated_crime_ids, sql.REPEATED_CRIME_IDS),
+    "cross_district_ids": (q.cross_district_ids, sql.CROSS_DISTRICT_IDS),
+    "orphan_outcomes": (q.orphan_outcomes, sql.ORPHAN_OUTCOMES),
+    "incidents_without_outcome": (q.incidents_without_outcome, sql.INCIDENTS_WITHOUT_OUTCOME),
+    "outcome_change_counts": (q.outcome_change_counts, sql.OUTCOME_CHANGE_COUNTS),
+    "location_text_conflicts": (q.location_text_conflicts, sql.LOCATION_TEXT_CONFLICTS),
+    "outcome_lag_histogram": (q.outcome_lag_histogram, sql.OUTCOME_LAG_HISTOGRAM),
+    "outcome_coverage_by_district": (q.outcome_coverage_by_district, sql.OUTCOME_COVERAGE_BY_DISTRICT),
+    "latest_outcome_per_incident": (q.latest_outcome_per_incident, sql.LATEST_OUTCOME_PER_INCIDENT),
+    "first_outcome_lag_by_district": (q.first_outcome_lag_by_district, sql.FIRST_OUTCOME_LAG_BY_DISTRICT),
+    "monthly_counts": (q.monthly_counts, sql.MONTHLY_COUNTS),
+    "distinct_incident_counts": (q.distinct_incident_counts, sql.DISTINCT_INCIDENT_COUNTS),
+    "count_cube": (q.count_cube, sql.COUNT_CUBE),
+    "top_crime_types_per_district": (q.top_crime_types_per_district, sql.TOP_CRIME_TYPES_PER_DISTRICT),
+    "top_lsoa_hotspots": (q.top_lsoa_hotspots, sql.TOP_LSOA_HOTSPOTS),
+    "lsoa_crime_counts": (q.lsoa_crime_counts, sql.LSOA_CRIME_COUNTS),
+    "unknown_lsoa_codes": (q.unknown_lsoa_codes, sql.UNKNOWN_LSOA_CODES),
+    "lsoa_name_conflicts": (q.lsoa_name_conflicts, sql.LSOA_NAME_CONFLICTS),
+    "crime_type_variants": (q.crime_type_variants, sql.CRIME_TYPE_VARIANTS),
+    "grid_cell_counts": (q.grid_cell_counts, sql.GRID_CELL_COUNTS),
+    "repeat_locations": (q.repeat_locations, sql.REPEAT_LOCATIONS),
+    "validate_street_feed": (q.validate_street_feed, sql.VALIDATE_STREET_FEED),
+    "validate_outcome_feed": (q.validate_outcome_feed, sql.VALIDATE_OUTCOME_FEED),
+    "duplicate_street_rows": (q.duplicate_street_rows, sql.DUPLICATE_STREET_ROWS),
+    "late_street_rows": (q.late_street_rows, sql.LATE_STREET_ROWS),
+    "force_name_mismatch": (q.force_name_mismatch, sql.FORCE_NAME_MISMATCH),
+    "coordinates_outside_force": (q.coordinates_outside_force, sql.COORDINATES_OUTSIDE_FORCE),
+    "feed_file_profile": (q.feed_file_profile, sql.FEED_FILE_PROFILE),
+    "missing_feed_months": (q.missing_feed_months, sql.MISSING_FEED_MONTHS),
+    "force_delivery_delays": (q.force_delivery_delays, sql.FORCE_DELIVERY_DELAYS),
+    "rolling_twelve_month_counts": (q.rolling_twelve_month_counts, sql.ROLLING_TWELVE_MONTH_COUNTS),
+    "anomalous_months": (q.anomalous_months, sql.ANOMALOUS_MONTHS),
+    "month_over_month_change": (q.month_over_month_change, sql.MONTH_OVER_MONTH_CHANGE),
+    "year_over_year_change": (q.year_over_year_change, sql.YEAR_OVER_YEAR_CHANGE),
+    "crimes_deduplicated": (q.crimes_deduplicated, sql.CRIMES_DEDUPLICATED),
+    "outcome_history": (q.outcome_history, sql.OUTCOME_HISTORY),
 }
 
 
