@@ -27,13 +27,30 @@ def feed_glob(root: str, feed: str) -> str:
     return f"{root.rstrip('/')}/*/*-{feed}.csv"
 
 
+# The feed glob resolves to files, one per force and month. Spark re-lists
+# every resolved path, and beyond this many paths it does so in a Spark job
+# with one task per file; listing a few thousand known files on the driver is
+# an order of magnitude faster. The setting is raised only while the file
+# index is built and restored right after.
+_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+_DRIVER_LISTING_MAX_PATHS = 100_000
+
+
 def _read_feed(spark: SparkSession, root: str, feed: str, schema, columns) -> DataFrame:
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .csv(feed_glob(root, feed))
-    )
+    previous = spark.conf.get(_LISTING_THRESHOLD, None)
+    spark.conf.set(_LISTING_THRESHOLD, str(_DRIVER_LISTING_MAX_PATHS))
+    try:
+        raw = (
+            spark.read.schema(schema)
+            .option("header", True)
+            .option("mode", "PERMISSIVE")
+            .csv(feed_glob(root, feed))
+        )
+    finally:
+        if previous is None:
+            spark.conf.unset(_LISTING_THRESHOLD)
+        else:
+            spark.conf.set(_LISTING_THRESHOLD, previous)
     return raw.select(
         *columns, district_from_file_name(F.col("_metadata.file_name")).alias("districtName")
     )
