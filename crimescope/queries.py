@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimescope.functions.district import base_name, district_from_path
-from crimescope.operators import approx, history, linkage, profiles, quality, reports, timeseries
+from crimescope.operators import approx, history, linkage, profiles, quality, reports, spatial, timeseries
 from crimescope.operators.reconcile import build_crimes
 from crimescope.plans import jobs
 from crimescope.plans.workspace import new_work_dir
@@ -332,3 +332,25 @@ def crimes_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     street = read_table(spark, root, STREET_TABLE).distinct()
     outcomes = read_table(spark, root, OUTCOME_TABLE).distinct()
     return build_crimes(street_from_table(street), outcomes_from_table(outcomes))
+
+
+# ------------------------------------------------------------------- spatial
+
+def nearest_lsoa_for_points(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.nearest_lsoa_for_points(read_table(spark, root, STREET_TABLE), read_table(spark, root, LSOA_TABLE))
+
+
+def hot_cell_regions(spark: SparkSession, root: str, min_rows: int = 50) -> DataFrame:
+    return spatial.hot_cell_regions(_street(spark, root), min_rows)
+
+
+def hotspot_density_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.hotspot_density_clusters(_street(spark, root))
+
+
+def kmeans_hotspots(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return spatial.kmeans_hotspots(_street(spark, root), k)
+
+
+def duplicate_incident_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.duplicate_incident_candidates(_street(spark, root))

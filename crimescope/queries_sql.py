@@ -479,3 +479,82 @@ OUTCOME_HISTORY = FEEDS_CTE + f"""
 SELECT e.crime_id AS crimeId, e.districtName, e.validFrom, m.validTo, e.outcomeType, m.validTo IS NULL AS isCurrent
 FROM e JOIN m USING (crime_id, districtName, validFrom)
 """
+
+NEAREST_LSOA_FOR_POINTS = f"""
+WITH p AS (SELECT DISTINCT latitude, longitude FROM street_reports
+           WHERE {_dec('latitude')} AND {_dec('longitude')}
+             AND CAST(latitude AS DOUBLE) BETWEEN -90 AND 90 AND CAST(longitude AS DOUBLE) BETWEEN -180 AND 180),
+d AS (SELECT p.latitude, p.longitude, a.lsoa_code,
+             sqrt((CAST(p.latitude AS DOUBLE) - a.centroid_latitude) ** 2
+                  + (CAST(p.longitude AS DOUBLE) - a.centroid_longitude) ** 2) AS distance
+      FROM p, lsoa_areas a)
+SELECT latitude, longitude, arg_min(lsoa_code, (distance, lsoa_code)) AS lsoaCode, min(distance) AS distance
+FROM d GROUP BY latitude, longitude
+"""
+
+DUPLICATE_INCIDENT_CANDIDATES = FEEDS_CTE + """
+, i AS (SELECT districtName, month, crime_type AS crimeType, latitude, longitude, location, crime_id, count(*) AS n
+        FROM street WHERE crime_id IS NOT NULL AND month IS NOT NULL AND crime_type IS NOT NULL
+          AND latitude IS NOT NULL AND longitude IS NOT NULL AND location IS NOT NULL GROUP BY ALL)
+SELECT a.crime_id AS crimeIdA, b.crime_id AS crimeIdB, a.districtName, a.month, a.crimeType, a.latitude,
+       a.longitude, a.location, a.n * b.n AS matchingRows
+FROM i a JOIN i b USING (districtName, month, crimeType, latitude, longitude, location)
+WHERE a.crime_id < b.crime_id
+"""
+
+HOT_CELL_REGIONS = f"""
+WITH RECURSIVE cells AS (
+  SELECT {_STREET_D} AS districtName,
+         CAST(floor(CAST(latitude AS DECIMAL(38, 12)) * 100) AS BIGINT) AS cellRow,
+         CAST(floor(CAST(longitude AS DECIMAL(38, 12)) * 100) AS BIGINT) AS cellCol, count(*) AS count
+  FROM street_reports WHERE {_dec('latitude')} AND {_dec('longitude')} GROUP BY ALL HAVING count(*) >= 50
+), edges AS (
+  SELECT a.districtName, a.cellRow AS r1, a.cellCol AS c1, b.cellRow AS r2, b.cellCol AS c2
+  FROM cells a JOIN cells b ON a.districtName = b.districtName
+   AND abs(a.cellRow - b.cellRow) <= 1 AND abs(a.cellCol - b.cellCol) <= 1
+), reach(districtName, r1, c1, r2, c2) AS (
+  SELECT districtName, cellRow, cellCol, cellRow, cellCol FROM cells
+  UNION
+  SELECT reach.districtName, reach.r1, reach.c1, e.r2, e.c2
+  FROM reach JOIN edges e ON reach.districtName = e.districtName AND reach.r2 = e.r1 AND reach.c2 = e.c1
+), top AS (
+  SELECT districtName, r1, c1, min(r2) AS rootRow, count(*) AS regionCells FROM reach GROUP BY ALL
+), root AS (
+  SELECT t.districtName, t.r1, t.c1, t.rootRow, min(r.c2) AS rootCol, t.regionCells
+  FROM top t JOIN reach r ON r.districtName = t.districtName AND r.r1 = t.r1 AND r.c1 = t.c1 AND r.r2 = t.rootRow
+  GROUP BY ALL
+)
+SELECT c.districtName, c.cellRow, c.cellCol, c.count, root.rootRow, root.rootCol, root.regionCells
+FROM cells c JOIN root ON root.districtName = c.districtName AND root.r1 = c.cellRow AND root.c1 = c.cellCol
+"""
+
+HOTSPOT_DENSITY_CLUSTERS = f"""
+WITH RECURSIVE pts AS (
+  SELECT {_STREET_D} AS districtName, month, latitude, longitude, count(*) AS weight,
+         CAST(latitude AS DOUBLE) AS y, CAST(longitude AS DOUBLE) AS x, latitude || ',' || longitude AS id
+  FROM street_reports WHERE {_dec('latitude')} AND {_dec('longitude')} GROUP BY ALL
+), nb AS (
+  SELECT a.districtName, a.month, a.id AS src, b.id AS dst, b.weight
+  FROM pts a JOIN pts b ON a.districtName = b.districtName AND a.month IS NOT DISTINCT FROM b.month
+   AND abs(a.y - b.y) <= 0.0021 AND abs(a.x - b.x) <= 0.0021
+  WHERE sqrt((a.y - b.y) * (a.y - b.y) + (a.x - b.x) * (a.x - b.x)) <= 0.002
+), core AS (
+  SELECT p.*, d.neighbourRows FROM pts p
+  JOIN (SELECT districtName, month, src, sum(weight) AS neighbourRows FROM nb GROUP BY ALL) d
+    ON d.districtName = p.districtName AND d.month IS NOT DISTINCT FROM p.month AND d.src = p.id
+  WHERE d.neighbourRows >= 15
+), ce AS (
+  SELECT nb.districtName, nb.month, nb.src, nb.dst FROM nb
+  JOIN core a ON a.districtName = nb.districtName AND a.month IS NOT DISTINCT FROM nb.month AND a.id = nb.src
+  JOIN core b ON b.districtName = nb.districtName AND b.month IS NOT DISTINCT FROM nb.month AND b.id = nb.dst
+), reach(districtName, month, src, dst) AS (
+  SELECT districtName, month, id, id FROM core
+  UNION
+  SELECT reach.districtName, reach.month, reach.src, ce.dst
+  FROM reach JOIN ce ON reach.districtName = ce.districtName AND reach.month IS NOT DISTINCT FROM ce.month
+   AND reach.dst = ce.src
+)
+SELECT c.districtName, c.month, c.latitude, c.longitude, c.weight, c.neighbourRows, min(r.dst) AS clusterKey
+FROM core c JOIN reach r ON r.districtName = c.districtName AND r.month IS NOT DISTINCT FROM c.month AND r.src = c.id
+GROUP BY ALL
+"""

@@ -61,6 +61,10 @@ CASES = {
     "year_over_year_change": (q.year_over_year_change, sql.YEAR_OVER_YEAR_CHANGE),
     "crimes_deduplicated": (q.crimes_deduplicated, sql.CRIMES_DEDUPLICATED),
     "outcome_history": (q.outcome_history, sql.OUTCOME_HISTORY),
+    "nearest_lsoa_for_points": (q.nearest_lsoa_for_points, sql.NEAREST_LSOA_FOR_POINTS),
+    "duplicate_incident_candidates": (q.duplicate_incident_candidates, sql.DUPLICATE_INCIDENT_CANDIDATES),
+    "hot_cell_regions": (q.hot_cell_regions, sql.HOT_CELL_REGIONS),
+    "hotspot_density_clusters": (q.hotspot_density_clusters, sql.HOTSPOT_DENSITY_CLUSTERS),
 }
 
 
