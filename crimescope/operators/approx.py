@@ -74,4 +74,4 @@ def sample_by_district(street: DataFrame, fraction: float = 0.01, seed: int = 17
         F.count(F.lit(1)).over(stratum).alias("_n"),
     )
     kept = ranked.where(F.col("_rank") <= F.round(F.col("_n") * F.lit(fraction)))
-    return kept.drop("_u", "_strata", "_stratum", "_rank", "_n")
+    return kept.select(*street.columns)

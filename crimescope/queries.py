@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimescope.functions.district import base_name, district_from_path
-from crimescope.operators import approx, history, linkage, profiles, quality, reports, spatial, timeseries
+from crimescope.operators import approx, history, learn, linkage, profiles, quality, reports, spatial, timeseries
 from crimescope.operators.reconcile import build_crimes
 from crimescope.plans import jobs
 from crimescope.plans.workspace import new_work_dir
@@ -354,3 +354,17 @@ def kmeans_hotspots(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def duplicate_incident_candidates(spark: SparkSession, root: str) -> DataFrame:
     return spatial.duplicate_incident_candidates(_street(spark, root))
+
+
+# -------------------------------------------------------------------- models
+
+def predict_outcome_category(spark: SparkSession, root: str) -> DataFrame:
+    return learn.predict_outcome_category(_street(spark, root), _outcomes(spark, root))
+
+
+def area_crime_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return learn.area_crime_profile_clusters(read_table(spark, root, STREET_TABLE), read_table(spark, root, LSOA_TABLE))
+
+
+def forecast_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
+    return learn.forecast_monthly_counts(_street(spark, root))
