@@ -6,7 +6,7 @@ The CSV feeds are bound by position, never by header name: the files say
 as text so that values such as ``-2.588930`` survive unchanged.
 """
 
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 
 def _text_schema(names):
@@ -47,3 +47,22 @@ OUTCOME_TABLE_COLUMNS = [
 ]
 STREET_RENAMES = dict(zip(STREET_TABLE_COLUMNS, STREET_COLUMNS))
 OUTCOME_RENAMES = dict(zip(OUTCOME_TABLE_COLUMNS, OUTCOME_COLUMNS))
+
+# The landed tables as stored: every feed field as text, plus the file each
+# row came in and when that file was published.
+
+STREET_TABLE_SCHEMA = StructType(
+    [StructField(n, StringType(), True) for n in STREET_TABLE_COLUMNS]
+    + [StructField("source_file", StringType(), True), StructField("published_at", TimestampType(), True)]
+)
+OUTCOME_TABLE_SCHEMA = StructType(
+    [StructField(n, StringType(), True) for n in OUTCOME_TABLE_COLUMNS]
+    + [StructField("source_file", StringType(), True), StructField("published_at", TimestampType(), True)]
+)
+FEED_FILES_SCHEMA = StructType([
+    StructField("file_path", StringType(), True),
+    StructField("feed", StringType(), True),
+    StructField("period", StringType(), True),
+    StructField("force_slug", StringType(), True),
+    StructField("published_at", TimestampType(), True),
+])
