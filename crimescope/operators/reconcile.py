@@ -31,23 +31,27 @@ def resolve_outcome(feed_outcome, street_outcome):
     return F.coalesce(feed_outcome, street_outcome)
 
 
-def join_outcomes(keyed: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Left outer equi-join on id and district, one row per match, six columns."""
+def join_outcomes(keyed: DataFrame, outcomes: DataFrame, extra=()) -> DataFrame:
+    """Left outer equi-join on id and district, one row per match, six columns
+    (plus any ``extra`` street columns)."""
     right = outcomes.select(*JOIN_KEYS, F.col("lastOutcome").alias("_feedOutcome"))
     joined = keyed.join(right, JOIN_KEYS, "left")
     return joined.select(
         "crimeId", "districtName", "latitude", "longitude", "crimeType",
-        resolve_outcome(F.col("_feedOutcome"), F.col("lastOutcome")).alias("lastOutcome"),
+        resolve_outcome(F.col("_feedOutcome"), F.col("lastOutcome")).alias("lastOutcome"), *extra,
     )
 
 
-def project_crime_columns(df: DataFrame) -> DataFrame:
-    """The six columns of the crimes table, in order."""
-    return df.select(*CRIMES_COLUMNS)
+def project_crime_columns(df: DataFrame, extra=()) -> DataFrame:
+    """The six columns of the crimes table, in order (plus any ``extra``)."""
+    return df.select(*CRIMES_COLUMNS, *extra)
 
 
-def build_crimes(street: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The crimes table for a street feed and an outcomes feed in the feed shape."""
+def build_crimes(street: DataFrame, outcomes: DataFrame, extra=()) -> DataFrame:
+    """The crimes table for a street feed and an outcomes feed in the feed shape.
+
+    ``extra`` names street columns to carry along unchanged (such as ``month``).
+    """
     keyed, unkeyed = split_null_keys(street)
-    joined = join_outcomes(keyed, outcomes)
-    return project_crime_columns(joined).unionByName(project_crime_columns(unkeyed))
+    joined = join_outcomes(keyed, outcomes, extra)
+    return project_crime_columns(joined, extra).unionByName(project_crime_columns(unkeyed, extra))

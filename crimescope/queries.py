@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crimescope.functions.district import base_name, district_from_path
 from crimescope.operators import approx, history, learn, linkage, profiles, quality, reports, spatial, timeseries
 from crimescope.operators.reconcile import build_crimes
-from crimescope.plans import jobs
+from crimescope.plans import jobs, layout, status
 from crimescope.plans.workspace import new_work_dir
 from crimescope.sources.tables import (
     FEED_FILES_TABLE,
@@ -368,3 +368,21 @@ def area_crime_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
     return learn.forecast_monthly_counts(_street(spark, root))
+
+
+# --------------------------------------------------------- stored layouts
+
+def write_crimes_by_month(spark: SparkSession, root: str, out: str = None) -> DataFrame:
+    """Reconciles the feeds with each street row's month, stores the rows
+    partitioned by month and district, and returns the table read back."""
+    out = out or new_work_dir(spark, "crimesByMonth")
+    crimes = build_crimes(load_street(spark, root), load_outcomes(spark, root), extra=["month"])
+    layout.write_crimes_by_month(crimes, out)
+    return layout.read_crimes_by_month(spark, out)
+
+
+def merge_outcome_status(spark: SparkSession, root: str, history_through: str = "2021-12",
+                         out: str = None) -> DataFrame:
+    """Status table built from outcomes up to ``history_through``, then merged month by month."""
+    out = out or new_work_dir(spark, "outcomeStatus")
+    return status.merge_outcome_status(load_outcomes(spark, root), out, history_through).drop("batchId")

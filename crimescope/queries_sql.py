@@ -558,3 +558,21 @@ SELECT c.districtName, c.month, c.latitude, c.longitude, c.weight, c.neighbourRo
 FROM core c JOIN reach r ON r.districtName = c.districtName AND r.month IS NOT DISTINCT FROM c.month AND r.src = c.id
 GROUP BY ALL
 """
+
+WRITE_CRIMES_BY_MONTH = f"""
+WITH street AS (SELECT *, {_STREET_D} AS districtName FROM street_reports),
+outcomes AS (SELECT *, {_STREET_D} AS districtName FROM outcome_reports)
+SELECT s.crime_id AS crimeId, s.districtName, s.latitude, s.longitude, s.crime_type AS crimeType,
+       coalesce(o.outcome_type, s.last_outcome_category) AS lastOutcome, s.month
+FROM street s LEFT JOIN outcomes o ON s.crime_id = o.crime_id AND s.districtName = o.districtName
+"""
+
+MERGE_OUTCOME_STATUS = f"""
+WITH c AS (SELECT crime_id, {_STREET_D} AS districtName, month, outcome_type FROM outcome_reports
+           WHERE crime_id IS NOT NULL AND outcome_type IS NOT NULL AND {_valid('month')}),
+l AS (SELECT crime_id, districtName, max(month) AS latestMonth,
+             count(DISTINCT month) FILTER (WHERE month > '2021-12') AS updates FROM c GROUP BY ALL)
+SELECT l.crime_id AS crimeId, l.districtName, l.latestMonth, max(c.outcome_type) AS latestOutcome, l.updates
+FROM l JOIN c ON c.crime_id = l.crime_id AND c.districtName = l.districtName AND c.month = l.latestMonth
+GROUP BY ALL
+"""
