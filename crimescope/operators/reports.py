@@ -106,20 +106,29 @@ def district_type_rank(crimes: DataFrame) -> DataFrame:
 def district_type_pivot(crimes: DataFrame, crime_type_values: Optional[list] = None) -> DataFrame:
     """One row per district, one count column per crime type (0 where none).
 
-    Pass ``crime_type_values`` to fix the columns; otherwise Spark finds the
-    distinct types first. A null crime type gets the column ``null``.
+    Pass ``crime_type_values`` to fix the columns; otherwise the distinct
+    types are read first (a short list, as for any pivot). Each column is a
+    conditional sum over the aggregated counts. Its name is the type text;
+    types that differ only in case or trailing space would clash as column
+    names in a case-insensitive session, so later ones get a ``#2``, ``#3``
+    suffix, and a null type is the column ``null``.
     """
-    counts = count_by_district_type(crimes).withColumn(
-        "crimeType", F.coalesce(F.col("crimeType"), F.lit("null"))
-    )
-    pivoted = counts.groupBy("districtName").pivot("crimeType", crime_type_values).agg(F.sum("count"))
-    # Types that differ only in case become separate columns, which name-based
-    # helpers such as fillna cannot address; zero-fill by position instead.
-    names = pivoted.columns
-    return pivoted.select(
-        pivoted[0].alias(names[0]),
-        *[F.coalesce(pivoted[i], F.lit(0)).alias(names[i]) for i in range(1, len(names))],
-    )
+    counts = count_by_district_type(crimes)
+    if crime_type_values is None:
+        crime_type_values = sorted(
+            (r[0] for r in counts.select("crimeType").distinct().collect()), key=lambda v: (v is not None, v or "")
+        )
+    seen: dict = {}
+    columns = []
+    for value in crime_type_values:
+        label = "null" if value is None else value
+        key = label.strip().lower()
+        seen[key] = seen.get(key, 0) + 1
+        if seen[key] > 1:
+            label = f"{label}#{seen[key]}"
+        match = F.col("crimeType").eqNullSafe(F.lit(value).cast("string"))
+        columns.append(F.sum(F.when(match, F.col("count")).otherwise(F.lit(0))).alias(label))
+    return counts.groupBy("districtName").agg(*columns)
 
 
 def region_crime_counts(crimes: DataFrame, forces: DataFrame) -> DataFrame:

@@ -576,3 +576,40 @@ SELECT l.crime_id AS crimeId, l.districtName, l.latestMonth, max(c.outcome_type)
 FROM l JOIN c ON c.crime_id = l.crime_id AND c.districtName = l.districtName AND c.month = l.latestMonth
 GROUP BY ALL
 """
+
+INCIDENT_STATUS_AS_OF = FEEDS_CTE + f"""
+, c AS (SELECT crime_id, districtName, month, outcome_type FROM outcomes
+        WHERE crime_id IS NOT NULL AND outcome_type IS NOT NULL AND {_valid('month')} AND month <= '2021-12')
+, l AS (SELECT crime_id, districtName, max(month) AS statusMonth FROM c GROUP BY ALL)
+, st AS (SELECT l.crime_id, l.districtName, l.statusMonth, max(c.outcome_type) AS status
+         FROM l JOIN c ON c.crime_id = l.crime_id AND c.districtName = l.districtName AND c.month = l.statusMonth
+         GROUP BY ALL)
+SELECT s.crime_id AS crimeId, s.districtName, s.month, st.statusMonth,
+       CASE WHEN st.statusMonth IS NOT NULL THEN st.status ELSE s.last_outcome_category END AS status
+FROM street s LEFT JOIN st ON st.crime_id = s.crime_id AND st.districtName = s.districtName
+WHERE s.crime_id IS NOT NULL AND {_valid('s.month')} AND s.month <= '2021-12'
+"""
+
+
+def _null_profile(table, columns, text_columns):
+    parts = []
+    for c in columns:
+        blank = f"count(*) FILTER (WHERE trim({c}, ' \t\n\r') = '')" if c in text_columns else "0"
+        parts.append(
+            f"SELECT '{table}' AS tableName, '{c}' AS columnName, count(*) AS rowCount, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS nullCount, {blank} AS blankCount, "
+            f"count(DISTINCT {c}) AS distinctCount FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+_STREET_TEXT = ["crime_id", "month", "reported_by", "falls_within", "longitude", "latitude", "location",
+                "lsoa_code", "lsoa_name", "crime_type", "last_outcome_category", "context", "source_file"]
+_OUTCOME_TEXT = ["crime_id", "month", "reported_by", "falls_within", "longitude", "latitude", "location",
+                 "lsoa_code", "lsoa_name", "outcome_type", "source_file"]
+
+COLUMN_NULL_PROFILE = (
+    _null_profile("street_reports", _STREET_TEXT + ["published_at"], _STREET_TEXT)
+    + "\nUNION ALL\n"
+    + _null_profile("outcome_reports", _OUTCOME_TEXT + ["published_at"], _OUTCOME_TEXT)
+)

@@ -62,6 +62,10 @@ CASES = {
     "crimes_deduplicated": (q.crimes_deduplicated, sql.CRIMES_DEDUPLICATED),
     "outcome_history": (q.outcome_history, sql.OUTCOME_HISTORY),
     "nearest_lsoa_for_points": (q.nearest_lsoa_for_points, sql.NEAREST_LSOA_FOR_POINTS),
+    "incident_status_as_of": (q.incident_status_as_of, sql.INCIDENT_STATUS_AS_OF),
+    "column_null_profile": (q.column_null_profile, sql.COLUMN_NULL_PROFILE),
+    "write_crimes_by_month": (q.write_crimes_by_month, sql.WRITE_CRIMES_BY_MONTH),
+    "merge_outcome_status": (q.merge_outcome_status, sql.MERGE_OUTCOME_STATUS),
     "duplicate_incident_candidates": (q.duplicate_incident_candidates, sql.DUPLICATE_INCIDENT_CANDIDATES),
     "hot_cell_regions": (q.hot_cell_regions, sql.HOT_CELL_REGIONS),
     "hotspot_density_clusters": (q.hotspot_density_clusters, sql.HOTSPOT_DENSITY_CLUSTERS),
