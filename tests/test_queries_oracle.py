@@ -73,7 +73,7 @@ CASES = {
 
 
 def table_dirs(data_dir):
-    dirs = [os.path.join(data_dir, "sf0.01")]
+    dirs = [os.path.join(data_dir, "sf0.001")]
     odd = os.path.join(data_dir, "odd")
     if os.path.isdir(odd):
         dirs.append(odd)
