@@ -102,10 +102,11 @@ class CrimesStore:
             .unionByName(retired_outcomes.select(*JOIN_KEYS))
             .where(F.col("crimeId").isNotNull())
             .distinct()
-        )
+        ).persist()
+        # Both are used twice below; keeping them saves re-reading the logs.
         keyed_street = street_kept.join(touched, JOIN_KEYS, "left_semi").unionByName(
             street_new.where(F.col("crimeId").isNotNull())
-        )
+        ).persist()
         keyed_outcomes = outcomes_kept.join(touched, JOIN_KEYS, "left_semi").unionByName(
             outcomes_new.where(F.col("crimeId").isNotNull())
         )
@@ -123,8 +124,8 @@ class CrimesStore:
         write_batch(outcomes_new, f"{self.path}/outcomes", batch_id)
         write_batch(rebuilt.unionByName(emptied).unionByName(unkeyed), f"{self.path}/crimes", batch_id)
         write_batch(new_files, f"{self.path}/files", batch_id)
-        street_new.unpersist()
-        outcomes_new.unpersist()
+        for cached in (street_new, outcomes_new, touched, keyed_street):
+            cached.unpersist()
 
     def apply_new_files(self, street: DataFrame, outcomes: DataFrame, batch_id: int) -> None:
         """Delivers only the files of ``street`` and ``outcomes`` that the store does not hold yet."""

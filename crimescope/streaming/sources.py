@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def delivered_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 20) -> DataFrame:
+def delivered_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 50) -> DataFrame:
     """Rows of the Parquet files delivered to ``folder``, oldest file first.
 
     Files are taken in order of modification time, ``files_per_batch`` at a

@@ -34,11 +34,30 @@ def test_district_filter_and_columns_reach_the_scan(spark, data_dir):
     assert "ReadSchema: struct<crime_id:string,crime_type:string,source_file:string>" in plan
 
 
-def test_null_ids_are_not_shuffled(spark, data_dir):
+def test_separate_plan_keeps_null_ids_out_of_the_join(spark, data_dir):
+    from crimescope.operators.reconcile import build_crimes
+    from crimescope.sources.tables import load_outcomes, load_street
+
+    tables = os.path.join(data_dir, "sf0.001")
+    crimes = build_crimes(load_street(spark, tables), load_outcomes(spark, tables), null_ids="separate")
+    text = crimes._jdf.queryExecution().executedPlan().toString()
+    assert "isnull(crime_id" in text
+    assert text.count("street_reports.parquet") == 2
+
+
+def test_salted_plan_scans_street_once(spark, data_dir):
     crimes = q.crimes_from_tables(spark, os.path.join(data_dir, "sf0.001"))
-    plan = crimes._jdf.queryExecution().executedPlan()
-    text = plan.toString()
-    # The null-id branch is a filter over its own scan, outside any exchange.
-    null_branch = [line for line in text.splitlines() if "isnull(crime_id" in line]
-    assert null_branch
-    assert "PushedFilters: [IsNull(crime_id)]" in text
+    text = crimes._jdf.queryExecution().executedPlan().toString()
+    assert text.count("street_reports.parquet") == 1
+    assert "_noId" in text and "_key" in text
+
+
+def test_both_null_id_plans_agree(spark, data_dir):
+    from crimescope.operators.reconcile import build_crimes
+    from crimescope.sources.tables import load_outcomes, load_street
+
+    tables = os.path.join(data_dir, "odd")
+    street, outcomes = load_street(spark, tables), load_outcomes(spark, tables)
+    a = build_crimes(street, outcomes, null_ids="salted")
+    b = build_crimes(street, outcomes, null_ids="separate")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
