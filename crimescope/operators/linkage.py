@@ -57,18 +57,21 @@ def cross_district_ids(street: DataFrame) -> DataFrame:
 
 
 def repeated_crime_ids(street: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Ids repeated within a district and the crimes rows they multiply into."""
+    """Ids repeated within a district and the crimes rows they multiply into.
+
+    Whole rows are counted once (a map-side combined aggregation collapses
+    copies before the shuffle); the per-key totals and distinct-row counts
+    are then summed from those counts.
+    """
     keyed = _keyed(street)
-    per_key = keyed.groupBy(F.col("crime_id").alias("crimeId"), "districtName").agg(
-        F.count(F.lit(1)).alias("streetRows")
+    whole = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = whole.groupBy(F.col("crime_id").alias("crimeId"), "districtName").agg(
+        F.sum("_copies").alias("streetRows"), F.count(F.lit(1)).alias("distinctRows")
     ).where(F.col("streetRows") >= 2)
-    distinct_rows = keyed.distinct().groupBy(F.col("crime_id").alias("crimeId"), "districtName").agg(
-        F.count(F.lit(1)).alias("distinctRows")
-    )
     outs = _keyed(outcomes).groupBy(F.col("crime_id").alias("crimeId"), "districtName").agg(
         F.count(F.lit(1)).alias("outcomeRows")
     )
-    joined = per_key.join(distinct_rows, JOIN_KEYS).join(outs, JOIN_KEYS, "left")
+    joined = per_key.join(outs, JOIN_KEYS, "left")
     outcome_rows = F.coalesce(F.col("outcomeRows"), F.lit(0).cast("long"))
     return joined.select(
         "crimeId", "districtName", "streetRows", "distinctRows", outcome_rows.alias("outcomeRows"),

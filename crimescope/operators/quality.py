@@ -135,14 +135,19 @@ def coordinates_outside_force(street: DataFrame, forces: DataFrame) -> DataFrame
 
 
 def file_profile(feed_rows: DataFrame, feed: str) -> DataFrame:
-    """Per source file of one feed: rows, rows without id, distinct ids, repeated rows."""
-    per_file = feed_rows.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rowCount"),
-        F.count(F.when(F.col("crime_id").isNull(), F.lit(1))).alias("nullIdRows"),
+    """Per source file of one feed: rows, rows without id, distinct ids, repeated rows.
+
+    Whole rows are counted first (copies collapse map-side); every figure is
+    then derived from those counts in one aggregation per file.
+    """
+    whole = feed_rows.groupBy(*feed_rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_file = whole.groupBy("source_file").agg(
+        F.sum("_copies").alias("rowCount"),
+        F.sum(F.when(F.col("crime_id").isNull(), F.col("_copies")).otherwise(0)).alias("nullIdRows"),
         F.count_distinct("crime_id").alias("distinctIds"),
+        F.count(F.lit(1)).alias("distinctRows"),
     )
-    distinct_rows = feed_rows.distinct().groupBy("source_file").agg(F.count(F.lit(1)).alias("distinctRows"))
-    return per_file.join(distinct_rows, "source_file").select(
+    return per_file.select(
         F.col("source_file").alias("filePath"), F.lit(feed).alias("feed"),
         "rowCount", "nullIdRows", "distinctIds",
         (F.col("rowCount") - F.col("distinctRows")).alias("repeatedRows"),

@@ -54,7 +54,9 @@ def merge_month(outcomes: DataFrame, table: str, month: str) -> None:
     incoming = _latest(considered(outcomes).where(F.col("month") == month)).select(
         *JOIN_KEYS, F.col("latestMonth").alias("newMonth"), F.col("latestOutcome").alias("newOutcome")
     )
-    stored = latest_rows(read_log(spark, table, STATUS_SCHEMA).where(F.col(BATCH) < batch), JOIN_KEYS)
+    # Only the stored rows of the incoming keys are resolved, not the whole table.
+    earlier = read_log(spark, table, STATUS_SCHEMA).where(F.col(BATCH) < batch)
+    stored = latest_rows(earlier.join(incoming.select(*JOIN_KEYS), JOIN_KEYS, "left_semi"), JOIN_KEYS)
     merged = incoming.join(stored, JOIN_KEYS, "left")
     take_new = F.col("latestMonth").isNull() | (F.col("newMonth") >= F.col("latestMonth"))
     changed = merged.select(
