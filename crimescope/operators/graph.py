@@ -37,8 +37,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, group_cols, max_
             F.when(F.col("offer") < F.col("label"), F.col("offer")).otherwise(F.col("label")).alias("label"),
             (F.col("offer") < F.col("label")).alias("_changed"),
         ).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
+        settled = updated.where(F.col("_changed")).isEmpty()
         labels = updated.drop("_changed")
-        if changed == 0:
+        if settled:
             return labels
     raise RuntimeError("connected components did not converge")

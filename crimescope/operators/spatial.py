@@ -75,7 +75,7 @@ def nearest_lsoa_for_points(street: DataFrame, areas: DataFrame, first_cell: flo
         ).checkpoint()
         settled.append(found)
         remaining = remaining.join(found.select("latitude", "longitude"), ["latitude", "longitude"], "left_anti").checkpoint()
-        if remaining.limit(1).count() == 0:
+        if remaining.isEmpty():
             break
         cell *= growth
     out = settled[0]

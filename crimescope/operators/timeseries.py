@@ -25,8 +25,9 @@ def filled_monthly_counts(street: DataFrame) -> DataFrame:
     range, with ``monthCount`` (0 for empty months) and month number ``m``."""
     rows = valid_month_rows(street)
     counts = rows.groupBy("districtName", "crimeType", "m").agg(F.count(F.lit(1)).alias("monthCount"))
-    first = rows.select(F.min("m")).scalar()
-    last = rows.select(F.max("m")).scalar()
+    # Read from the counts, so the subqueries reuse the counts' shuffle.
+    first = counts.select(F.min("m")).scalar()
+    last = counts.select(F.max("m")).scalar()
     pairs = counts.select("districtName", "crimeType").distinct()
     grid = pairs.select("districtName", "crimeType", F.explode(F.sequence(first, last)).alias("m"))
     found = counts.select(

@@ -49,7 +49,8 @@ def test_new_files_only_and_redelivery(spark, data_dir, tmp_root):
     target = street.select("source_file").first()[0]
     copy = street.where(F.col("source_file") == target).where(F.col("crimeType").isNotNull())
     copy = copy.withColumn("lastOutcome", F.lit("Republished"))
-    store.apply(copy, outcomes.limit(0), 2)
-    store.apply(copy, outcomes.limit(0), 3)
+    no_outcomes = outcomes.where(F.lit(False))
+    store.apply(copy, no_outcomes, 2)
+    store.apply(copy, no_outcomes, 3)
     changed = street.where(F.col("source_file") != target).unionByName(copy)
     assert bag(store.current()) == bag(build_crimes(changed, outcomes))
