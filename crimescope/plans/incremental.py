@@ -136,6 +136,27 @@ class CrimesStore:
             batch_id,
         )
 
+    def apply_new_csv_files(self, feed_root: str, batch_id: int) -> None:
+        """Reads and delivers only the CSV files below ``feed_root`` that the
+        store does not hold yet; files are matched by their path below the
+        root (``<YYYY-MM>/<file name>``)."""
+        from crimescope.sources.csv_feeds import (
+            OUTCOMES_FEED, STREET_FEED, list_feed_files, read_outcomes_csv, read_street_csv,
+        )
+
+        # The list of held files is metadata, one short row per delivered file.
+        held = {r[0] for r in self.ingested_files().collect()}
+
+        def new(feed):
+            return [p for p in list_feed_files(self.spark, feed_root, feed) if "/".join(p.split("/")[-2:]) not in held]
+
+        empty_street = self.spark.createDataFrame([], STREET_LOG_SCHEMA)
+        empty_outcomes = self.spark.createDataFrame([], OUTCOME_LOG_SCHEMA)
+        street_files, outcome_files = new(STREET_FEED), new(OUTCOMES_FEED)
+        street = read_street_csv(self.spark, feed_root, street_files, True) if street_files else empty_street
+        outcomes = read_outcomes_csv(self.spark, feed_root, outcome_files, True) if outcome_files else empty_outcomes
+        self.apply(street, outcomes, batch_id)
+
     def current(self) -> DataFrame:
         """The crimes table as of the last committed batch."""
         deliveries = self.deliveries()

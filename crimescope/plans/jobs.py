@@ -146,3 +146,20 @@ def refresh_all_reports(spark: SparkSession, feed_root: str, out_dir: str,
     for more in counts[1:]:
         result = result.unionByName(more)
     return result
+
+
+def quarantine_feed(rows: DataFrame, checks, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Checks every row: passing rows go to ``clean_path``, failing rows with
+    their reasons to ``quarantine_path`` (both Parquet, replaced on rerun).
+
+    The checks are native expressions evaluated during each of the two
+    writes (one scan of the input per output table). Returns the quarantine
+    table read back; ``reason_counts`` of it gives the
+    rows per reason.
+    """
+    from crimescope.operators import quality
+
+    checked = quality.with_reasons(rows, checks)
+    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
+    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
+    return rows.sparkSession.read.schema(checked.schema).parquet(quarantine_path)

@@ -36,34 +36,47 @@ _LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 _DRIVER_LISTING_MAX_PATHS = 100_000
 
 
-def _read_feed(spark: SparkSession, root: str, feed: str, schema, columns) -> DataFrame:
+def _csv(spark: SparkSession, schema, paths):
     previous = spark.conf.get(_LISTING_THRESHOLD, None)
     spark.conf.set(_LISTING_THRESHOLD, str(_DRIVER_LISTING_MAX_PATHS))
     try:
-        raw = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .csv(feed_glob(root, feed))
-        )
+        return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(paths)
     finally:
         if previous is None:
             spark.conf.unset(_LISTING_THRESHOLD)
         else:
             spark.conf.set(_LISTING_THRESHOLD, previous)
+
+
+def _read_feed(spark: SparkSession, root: str, feed: str, schema, columns, files=None,
+               with_source: bool = False) -> DataFrame:
+    raw = _csv(spark, schema, files if files is not None else feed_glob(root, feed))
+    extra = []
+    if with_source:
+        # The file's path below the feed root: its month folder and its name.
+        extra.append(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("source_file"))
     return raw.select(
-        *columns, district_from_file_name(F.col("_metadata.file_name")).alias("districtName")
+        *columns, district_from_file_name(F.col("_metadata.file_name")).alias("districtName"), *extra
     )
 
 
-def read_street_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Street feed: the twelve feed columns plus ``districtName``."""
-    return _read_feed(spark, root, STREET_FEED, STREET, STREET_COLUMNS)
+def list_feed_files(spark: SparkSession, root: str, feed: str) -> list:
+    """Full paths of one feed's files below ``root`` (the files a read would take)."""
+    return list(_csv(spark, STREET if feed == STREET_FEED else OUTCOMES, feed_glob(root, feed)).inputFiles())
+
+
+def read_street_csv(spark: SparkSession, root: str, files=None, with_source: bool = False) -> DataFrame:
+    """Street feed: the twelve feed columns plus ``districtName``.
+
+    ``files`` restricts the read to the given file paths; ``with_source``
+    adds ``source_file``, the file's path below the root.
+    """
+    return _read_feed(spark, root, STREET_FEED, STREET, STREET_COLUMNS, files, with_source)
 
 
-def read_outcomes_csv(spark: SparkSession, root: str) -> DataFrame:
+def read_outcomes_csv(spark: SparkSession, root: str, files=None, with_source: bool = False) -> DataFrame:
     """Outcomes feed: the ten feed columns plus ``districtName``.
 
     Raises Spark's ``PATH_NOT_FOUND`` error when the root holds no outcomes file.
     """
-    return _read_feed(spark, root, OUTCOMES_FEED, OUTCOMES, OUTCOME_COLUMNS)
+    return _read_feed(spark, root, OUTCOMES_FEED, OUTCOMES, OUTCOME_COLUMNS, files, with_source)

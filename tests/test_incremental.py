@@ -54,3 +54,22 @@ def test_new_files_only_and_redelivery(spark, data_dir, tmp_root):
     store.apply(copy, no_outcomes, 3)
     changed = street.where(F.col("source_file") != target).unionByName(copy)
     assert bag(store.current()) == bag(build_crimes(changed, outcomes))
+
+
+def test_csv_tree_ingested_in_two_steps(spark, tmp_root):
+    from crimescope.plans import jobs
+    from tests.test_feeds_and_ingest import OUT_HEAD, STREET_HEAD, outcome_line, street_line, write
+
+    root = os.path.join(tmp_root, "feeds")
+    write(root, "2018-01/2018-01-kent-street.csv", [STREET_HEAD, street_line("a", "Drugs", "x"), street_line("", "ASB", "")])
+    write(root, "2018-01/2018-01-kent-outcomes.csv", [OUT_HEAD, outcome_line("a", "y")])
+    store = CrimesStore(spark, os.path.join(tmp_root, "store"))
+    store.apply_new_csv_files(root, 0)
+    # A later month: a new incident, and a later outcome for the old one.
+    write(root, "2018-02/2018-02-kent-street.csv", [STREET_HEAD, street_line("b", "Burglary", "x", month="2018-02")])
+    write(root, "2018-02/2018-02-kent-outcomes.csv", [OUT_HEAD, outcome_line("a", "z", "2018-02")])
+    store.apply_new_csv_files(root, 1)
+    store.apply_new_csv_files(root, 2)  # nothing new: changes nothing
+    full = jobs.ingest_crimes(spark, root, os.path.join(tmp_root, "full"))
+    assert bag(store.current()) == bag(full)
+    assert len(bag(full)) == 4

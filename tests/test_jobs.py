@@ -97,3 +97,18 @@ def test_refresh_all_reports(spark, tmp_root):
     assert again == first
     for name in jobs.REPORT_FILES.values():
         assert len(part_files(os.path.join(out, name))) == 1
+
+
+def test_quarantine_splits_the_input(spark, data_dir, tmp_root):
+    from crimescope.operators import quality
+    from crimescope.sources.tables import STREET_TABLE, read_table
+
+    rows = read_table(spark, os.path.join(data_dir, "odd"), STREET_TABLE)
+    clean, bad = os.path.join(tmp_root, "clean"), os.path.join(tmp_root, "bad")
+    quarantined = jobs.quarantine_feed(rows, quality.street_checks(), clean, bad)
+    kept = spark.read.parquet(clean)
+    assert kept.count() + quarantined.count() == rows.count()
+    assert kept.unionByName(quarantined.drop("reasons")).exceptAll(rows).count() == 0
+    counts = {r[0]: r[1] for r in quality.reason_counts(quarantined).collect()}
+    assert set(counts) <= {"bad_coordinates", "bad_file", "bad_month", "missing_crime_type"}
+    assert all(list(r.reasons) == sorted(set(r.reasons)) for r in quarantined.collect())
