@@ -12,6 +12,7 @@ from crimescope.functions.text import canonical_text
 from crimescope.operators.history import latest_outcome_per_incident
 from crimescope.operators.reconcile import JOIN_KEYS
 from crimescope.operators.timeseries import filled_monthly_counts
+from crimescope.plans.workspace import checkpoint_root
 
 # ------------------------------------------------------- outcome prediction
 
@@ -81,7 +82,10 @@ def predict_outcome_category(street: DataFrame, outcomes: DataFrame, split_month
     """
     labels = latest_outcome_per_incident(street, outcomes).where(F.col("latestOutcome").isNotNull())
     data = incident_features(street).join(labels.select(*JOIN_KEYS, F.col("latestOutcome").alias("label")), JOIN_KEYS)
-    data = data.where(F.col("validMonth"))
+    # The labelled incidents feed five aggregations and the test join: store
+    # them once in the checkpoint folder instead of recomputing both feeds.
+    checkpoint_root(street.sparkSession)
+    data = data.where(F.col("validMonth")).checkpoint()
     train = data.where(F.col("month") < F.lit(split_month))
     test = data.where(F.col("month") >= F.lit(split_month))
     # The overall majority label, read as a scalar subquery.
@@ -144,7 +148,8 @@ def forecast_monthly_counts(street: DataFrame, horizon: int = 3, seasons: int =
     up to ``seasons`` earlier years). Both are conditional sums over the gap-
     filled monthly series of one pair, computed in a single aggregation.
     """
-    filled = filled_monthly_counts(street).where(F.col("crimeType").isNotNull())
+    checkpoint_root(street.sparkSession)
+    filled = filled_monthly_counts(street).where(F.col("crimeType").isNotNull()).checkpoint()
     last = filled.select(F.max("m")).scalar()
     x, m = F.col("monthCount"), F.col("m")
     level = F.avg(F.when(m > last - 12, x))
