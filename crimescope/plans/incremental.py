@@ -17,6 +17,11 @@ The store keeps four batch logs (see ``plans.logtable``):
 Applying a batch reads earlier batches only, so running the same batch again
 after a stop replaces what the first attempt wrote and never doubles rows.
 The result always equals a full reconciliation of all current file copies.
+
+``compact`` rewrites the current state of every log as one batch and records
+it as the base: readers prune all batches before the base by partition, so
+the cost of applying and reading is bounded by the data since the last
+compaction, not by the whole history of deliveries.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +38,7 @@ STREET_LOG_SCHEMA = StructType([StructField(c, _TEXT) for c in (
 OUTCOME_LOG_SCHEMA = StructType([StructField(c, _TEXT) for c in (
     "crimeId", "districtName", "lastOutcome", "source_file")])
 FILES_LOG_SCHEMA = StructType([StructField("source_file", _TEXT), StructField("feed", _TEXT)])
+BASE_LOG_SCHEMA = StructType([StructField("base", BooleanType())])
 CRIMES_LOG_SCHEMA = StructType(
     [StructField(c, _TEXT) for c in CRIMES_COLUMNS]
     + [StructField("source_file", _TEXT), StructField("tombstone", BooleanType())]
@@ -56,8 +62,14 @@ class CrimesStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def base(self) -> int:
+        """The batch of the last compaction (-1 before any)."""
+        found = read_log(self.spark, f"{self.path}/base", BASE_LOG_SCHEMA).agg(F.max(BATCH)).first()[0]
+        return -1 if found is None else found
+
     def _log(self, name, schema):
-        return read_log(self.spark, f"{self.path}/{name}", schema)
+        # A literal bound, so batches before the base are pruned by partition.
+        return read_log(self.spark, f"{self.path}/{name}", schema).where(F.col(BATCH) >= self.base())
 
     def deliveries(self, before_batch=None) -> DataFrame:
         """The latest committed delivery batch of each file."""
@@ -157,11 +169,33 @@ class CrimesStore:
         outcomes = read_outcomes_csv(self.spark, feed_root, outcome_files, True) if outcome_files else empty_outcomes
         self.apply(street, outcomes, batch_id)
 
-    def current(self) -> DataFrame:
-        """The crimes table as of the last committed batch."""
-        deliveries = self.deliveries()
+    def _current_crimes(self, deliveries) -> DataFrame:
         last = deliveries.select(F.max(BATCH)).scalar()
         log = self._log("crimes", CRIMES_LOG_SCHEMA).where(F.col(BATCH) <= last)
         keyed = latest_rows(log.where(F.col("crimeId").isNotNull()), JOIN_KEYS).where(~F.col("tombstone"))
         unkeyed = log.where(F.col("crimeId").isNull()).join(deliveries, ["source_file", BATCH], "left_semi")
-        return keyed.select(*CRIMES_COLUMNS).unionByName(unkeyed.select(*CRIMES_COLUMNS))
+        return keyed.unionByName(unkeyed.drop(BATCH))
+
+    def current(self) -> DataFrame:
+        """The crimes table as of the last committed batch."""
+        return self._current_crimes(self.deliveries()).select(*CRIMES_COLUMNS)
+
+    def compact(self, batch_id: int) -> None:
+        """Rewrites the current state as batch ``batch_id`` and makes it the base.
+
+        ``batch_id`` must be greater than every batch applied so far. The base
+        record is written last: a compaction stopped part-way leaves the
+        store as it was and can be run again.
+        """
+        deliveries = self.deliveries()
+        street = self._current("street", STREET_LOG_SCHEMA, deliveries, batch_id)
+        outcomes = self._current("outcomes", OUTCOME_LOG_SCHEMA, deliveries, batch_id)
+        crimes = self._current_crimes(deliveries).select(*[f.name for f in CRIMES_LOG_SCHEMA.fields])
+        files = self._log("files", FILES_LOG_SCHEMA).where(F.col(BATCH) < batch_id).join(
+            deliveries, ["source_file", BATCH], "left_semi"
+        ).drop(BATCH)
+        write_batch(street, f"{self.path}/street", batch_id)
+        write_batch(outcomes, f"{self.path}/outcomes", batch_id)
+        write_batch(crimes, f"{self.path}/crimes", batch_id)
+        write_batch(files, f"{self.path}/files", batch_id)
+        write_batch(self.spark.range(1).select(F.lit(True).alias("base")), f"{self.path}/base", batch_id)

@@ -73,3 +73,19 @@ def test_csv_tree_ingested_in_two_steps(spark, tmp_root):
     full = jobs.ingest_crimes(spark, root, os.path.join(tmp_root, "full"))
     assert bag(store.current()) == bag(full)
     assert len(bag(full)) == 4
+
+
+def test_compaction_keeps_the_table_and_later_batches(spark, data_dir, tmp_root):
+    street, outcomes = feeds(spark, data_dir)
+    files = sorted(r[0] for r in street.select("source_file").union(outcomes.select("source_file")).distinct().collect())
+    half = len(files) // 2
+    store = CrimesStore(spark, os.path.join(tmp_root, "store"))
+    first = F.col("source_file").isin(files[:half])
+    store.apply(street.where(first), outcomes.where(first), 0)
+    before = bag(store.current())
+    store.compact(1)
+    assert store.base() == 1
+    assert bag(store.current()) == before
+    rest = F.col("source_file").isin(files[half:])
+    store.apply(street.where(rest), outcomes.where(rest), 2)
+    assert bag(store.current()) == bag(build_crimes(street, outcomes))
