@@ -1,11 +1,14 @@
 """Connected components by iterative minimum-label propagation.
 
 Every vertex starts with its own label; in each round a vertex takes the
-smallest label among itself and its neighbours. Rounds are plain joins and
-aggregations, so every round is distributed; the labels are checkpointed to
-the session's checkpoint folder after each round, which bounds the lineage
-and lets a lost executor's work be recomputed from the last round only.
-The number of rounds is the largest component's diameter.
+smallest label among itself and its neighbours, and then the label of its
+label (pointer jumping), which lets labels travel along long chains in far
+fewer rounds than the chain is long. Labels are always ids of vertices of the
+same component and only decrease, so the rounds end with every vertex
+labelled by its component's smallest id. Rounds are plain joins and
+aggregations; the labels are checkpointed to the session's checkpoint folder
+after each round, which bounds the lineage and lets a lost executor's work be
+recomputed from the last round only.
 """
 
 from pyspark.sql import DataFrame
@@ -32,11 +35,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame, group_cols, max_
             both.join(labels.withColumnRenamed("id", "src"), [*group_cols, "src"])
             .groupBy(*group_cols, F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
         )
-        updated = labels.join(offered, [*group_cols, "id"], "left").select(
-            *group_cols, "id",
+        taken = labels.join(offered, [*group_cols, "id"], "left").select(
+            *group_cols, "id", F.col("label").alias("_old"),
             F.when(F.col("offer") < F.col("label"), F.col("offer")).otherwise(F.col("label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        ).checkpoint()
+        )
+        # Pointer jumping: adopt the label of the vertex named by the label.
+        jumps = taken.select(*group_cols, F.col("id").alias("label"), F.col("label").alias("_jump"))
+        updated = taken.join(jumps, [*group_cols, "label"], "left").select(
+            *group_cols, "id", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
+            "_old",
+        )
+        updated = updated.withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint()
         settled = updated.where(F.col("_changed")).isEmpty()
         labels = updated.drop("_changed")
         if settled:

@@ -90,3 +90,11 @@ def test_connected_components_match_brute_force(spark):
     for root, xs in members.items():
         smallest = min(i for _, i in xs)
         assert all(got[x] == smallest for x in xs)
+
+
+def test_connected_components_on_a_long_chain(spark):
+    n = 200
+    v = spark.createDataFrame([("c", i) for i in range(n)], "g string, id int")
+    e = spark.createDataFrame([("c", i + 1, i) for i in range(n - 1)], "g string, src int, dst int")
+    labels = {r.id: r.label for r in connected_components(v, e, ["g"]).collect()}
+    assert set(labels.values()) == {0} and len(labels) == n
