@@ -29,15 +29,24 @@ def located_points(street: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- nearest area
 
-def nearest_lsoa_for_points(street: DataFrame, areas: DataFrame, first_cell: float = 0.02,
-                            growth: int = 4, max_levels: int = 16) -> DataFrame:
+def nearest_lsoa_for_points(street: DataFrame, areas: DataFrame, cell: float = 0.02,
+                            coarse_cell: float = 0.25, max_coarse_cells: int = 20_000) -> DataFrame:
     """Each distinct valid point with the small area whose centre is nearest.
 
-    Search in widening grids: at a level with cell size c, a point is compared
-    with the centroids in the 3 x 3 cells around it. The block holds every
-    centroid within distance c of the point, so when the best one found is
-    closer than c it is the true nearest one (ties to the smaller code) and
-    the point is settled; the rest move to a grid ``growth`` times coarser.
+    Two exact steps, both without pairing points with every centroid:
+
+    1. A grid of ``cell`` degrees: each point meets the centroids of the 3 x 3
+       cells around it. The block holds every centroid within ``cell`` of the
+       point, so when the best one found is closer than that, it is the
+       nearest (ties to the smaller code) and the point is settled.
+    2. The few points left (far from every centroid, such as swapped
+       coordinates) use a summary of the centroids per coarse cell: the box
+       of its centroids. For a point, every box gives a lower and an upper
+       bound on the distance to its centroids; only cells whose lower bound
+       does not exceed the smallest upper bound can hold the nearest centroid,
+       and the point meets the centroids of those cells only. The summary is
+       at most ``max_coarse_cells`` rows (the cell size doubles until it is),
+       read once as a scalar subquery.
     """
     checkpoint_root(street.sparkSession)
     lat, lon = degrees(F.col("latitude")), degrees(F.col("longitude"))
@@ -45,43 +54,63 @@ def nearest_lsoa_for_points(street: DataFrame, areas: DataFrame, first_cell: flo
         located_points(street).select("latitude", "longitude").distinct()
         .where((lat >= -90) & (lat <= 90) & (lon >= -180) & (lon <= 180))
         .withColumn("_lat", lat).withColumn("_lon", lon)
-    )
+    ).checkpoint()
     centres = areas.select(
         F.col("lsoa_code").alias("lsoaCode"), F.col("centroid_latitude").alias("_clat"),
         F.col("centroid_longitude").alias("_clon"),
     )
-    remaining = points.checkpoint()
-    settled = []
-    cell = first_cell
-    for _ in range(max_levels):
-        grid_centres = centres.select(
-            "*", F.floor(F.col("_clat") / cell).alias("_gx"), F.floor(F.col("_clon") / cell).alias("_gy")
-        )
-        probes = remaining.select(
-            "latitude", "longitude", "_lat", "_lon", _block_offsets().alias("_o")
-        ).select(
-            "latitude", "longitude", "_lat", "_lon",
-            (F.floor(F.col("_lat") / cell) + F.col("_o.dr")).alias("_gx"),
-            (F.floor(F.col("_lon") / cell) + F.col("_o.dc")).alias("_gy"),
-        )
-        best = (
-            probes.join(grid_centres, ["_gx", "_gy"])
-            .groupBy("latitude", "longitude")
-            .agg(F.min(F.struct(euclidean(F.col("_lat"), F.col("_lon"), F.col("_clat"), F.col("_clon")).alias("d"),
-                                F.col("lsoaCode").alias("c"))).alias("_best"))
+    nearest = F.min(F.struct(
+        euclidean(F.col("_lat"), F.col("_lon"), F.col("_clat"), F.col("_clon")).alias("d"), F.col("lsoaCode").alias("c")
+    )).alias("_best")
+
+    # Step 1: the 3 x 3 block of fine cells around each point.
+    fine = centres.select("*", F.floor(F.col("_clat") / cell).alias("_gx"), F.floor(F.col("_clon") / cell).alias("_gy"))
+    probes = points.select("latitude", "longitude", "_lat", "_lon", _block_offsets().alias("_o")).select(
+        "latitude", "longitude", "_lat", "_lon",
+        (F.floor(F.col("_lat") / cell) + F.col("_o.dr")).alias("_gx"),
+        (F.floor(F.col("_lon") / cell) + F.col("_o.dc")).alias("_gy"),
+    )
+    best = probes.join(fine, ["_gx", "_gy"]).groupBy("latitude", "longitude").agg(nearest)
+    settled = best.where(F.col("_best.d") < F.lit(cell * (1 - 1e-9))).select(
+        "latitude", "longitude", F.col("_best.c").alias("lsoaCode"), F.col("_best.d").alias("distance")
+    ).checkpoint()
+    rest = points.join(settled.select("latitude", "longitude"), ["latitude", "longitude"], "left_anti")
+
+    # Step 2: branch and bound over coarse cells for the points left.
+    size = coarse_cell
+    while True:
+        boxes = centres.groupBy(
+            F.floor(F.col("_clat") / size).alias("_cx"), F.floor(F.col("_clon") / size).alias("_cy")
+        ).agg(
+            F.min("_clat").alias("y0"), F.max("_clat").alias("y1"), F.min("_clon").alias("x0"), F.max("_clon").alias("x1")
         )
-        found = best.where(F.col("_best.d") < F.lit(cell * (1 - 1e-9))).select(
-            "latitude", "longitude", F.col("_best.c").alias("lsoaCode"), F.col("_best.d").alias("distance")
-        ).checkpoint()
-        settled.append(found)
-        remaining = remaining.join(found.select("latitude", "longitude"), ["latitude", "longitude"], "left_anti").checkpoint()
-        if remaining.isEmpty():
+        if boxes.count() <= max_coarse_cells:
             break
-        cell *= growth
-    out = settled[0]
-    for more in settled[1:]:
-        out = out.unionByName(more)
-    return out
+        size *= 2
+    summary = boxes.select(F.collect_list(F.struct("_cx", "_cy", "y0", "y1", "x0", "x1"))).scalar()
+
+    def lower(c):
+        dy = F.greatest(c["y0"] - F.col("_lat"), F.lit(0.0), F.col("_lat") - c["y1"])
+        dx = F.greatest(c["x0"] - F.col("_lon"), F.lit(0.0), F.col("_lon") - c["x1"])
+        return F.sqrt(dy * dy + dx * dx)
+
+    def upper(c):
+        dy = F.greatest(F.abs(F.col("_lat") - c["y0"]), F.abs(F.col("_lat") - c["y1"]))
+        dx = F.greatest(F.abs(F.col("_lon") - c["x0"]), F.abs(F.col("_lon") - c["x1"]))
+        return F.sqrt(dy * dy + dx * dx)
+
+    # The summary is attached as a column first: higher-order functions
+    # cannot hold a subquery themselves.
+    bounded = rest.withColumn("_cells", summary).withColumn("_ub", F.array_min(F.transform("_cells", upper)))
+    candidates = bounded.select(
+        "latitude", "longitude", "_lat", "_lon",
+        F.explode(F.filter("_cells", lambda c: lower(c) <= F.col("_ub") * (1 + 1e-9) + 1e-12)).alias("_c"),
+    ).select("latitude", "longitude", "_lat", "_lon", F.col("_c._cx").alias("_cx"), F.col("_c._cy").alias("_cy"))
+    coarse = centres.select("*", F.floor(F.col("_clat") / size).alias("_cx"), F.floor(F.col("_clon") / size).alias("_cy"))
+    far = candidates.join(coarse, ["_cx", "_cy"]).groupBy("latitude", "longitude").agg(nearest).select(
+        "latitude", "longitude", F.col("_best.c").alias("lsoaCode"), F.col("_best.d").alias("distance")
+    )
+    return settled.unionByName(far)
 
 
 # -------------------------------------------------------------- hot regions
