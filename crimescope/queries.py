@@ -55,42 +55,52 @@ def district_from_file(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------- crimes reports
 
 def crime_types(spark: SparkSession, root: str) -> DataFrame:
+    """Each crime type once, compared exactly; null is a value of its own."""
     return reports.crime_types(crimes_from_tables(spark, root))
 
 
 def districts(spark: SparkSession, root: str) -> DataFrame:
+    """Each district once, compared exactly."""
     return reports.districts(crimes_from_tables(spark, root))
 
 
 def district_crime_report(spark: SparkSession, root: str, district=None) -> DataFrame:
+    """Crime types by frequency, for one district or for each."""
     return reports.district_crime_report(crimes_from_tables(spark, root), district)
 
 
 def crime_type_report(spark: SparkSession, root: str) -> DataFrame:
+    """Crime types by frequency over all districts."""
     return reports.crime_type_report(crimes_from_tables(spark, root))
 
 
 def outcome_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per resolved outcome, most frequent first."""
     return reports.outcome_category_counts(crimes_from_tables(spark, root))
 
 
 def crime_share_by_district(spark: SparkSession, root: str) -> DataFrame:
+    """Each crime type's share of its district's rows."""
     return reports.crime_share_by_district(crimes_from_tables(spark, root))
 
 
 def outcome_distribution_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """How each crime type's rows split across resolved outcomes."""
     return reports.outcome_distribution_by_type(crimes_from_tables(spark, root))
 
 
 def district_type_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Districts ranked within each crime type by row count (dense rank)."""
     return reports.district_type_rank(crimes_from_tables(spark, root))
 
 
 def district_type_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """One row per district, one count column per crime type (0 where none)."""
     return reports.district_type_pivot(crimes_from_tables(spark, root))
 
 
 def region_crime_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per wider region and crime type."""
     forces = read_table(spark, root, FORCES_TABLE)
     return reports.region_crime_counts(crimes_from_tables(spark, root), forces)
 
@@ -98,26 +108,31 @@ def region_crime_counts(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ exports
 
 def export_crime_types(spark: SparkSession, root: str, out: str = None) -> DataFrame:
+    """Writes the distinct crime types as one JSON Lines file; returns it read back."""
     out = out or new_work_dir(spark, "crimeTypes.json")
     return jobs.export_crime_types(crimes_from_tables(spark, root), out)
 
 
 def export_districts(spark: SparkSession, root: str, out: str = None) -> DataFrame:
+    """Writes the distinct districts as one JSON Lines file; returns it read back."""
     out = out or new_work_dir(spark, "districts.json")
     return jobs.export_districts(crimes_from_tables(spark, root), out)
 
 
 def export_counts_by_district(spark: SparkSession, root: str, out: str = None) -> DataFrame:
+    """Writes counts per district and type, in report order; returns them read back."""
     out = out or new_work_dir(spark, "crimesByDistrict.json")
     return jobs.export_counts_by_district(crimes_from_tables(spark, root), out)
 
 
 def export_counts_by_type(spark: SparkSession, root: str, out: str = None) -> DataFrame:
+    """Writes counts per type, most frequent first; returns them read back."""
     out = out or new_work_dir(spark, "crimesByCrimeType.json")
     return jobs.export_counts_by_type(crimes_from_tables(spark, root), out)
 
 
 def export_district_reports(spark: SparkSession, root: str, out: str = None) -> DataFrame:
+    """Writes each district's counts to its own folder with one part file."""
     out = out or new_work_dir(spark, "districtReports")
     return jobs.export_district_reports(crimes_from_tables(spark, root), out)
 
@@ -125,6 +140,7 @@ def export_district_reports(spark: SparkSession, root: str, out: str = None) ->
 # ------------------------------------------------------------------ linkage
 
 def fanout_by_district(spark: SparkSession, root: str) -> DataFrame:
+    """Street rows, crimes rows and the ratio between them per district."""
     return linkage.fanout_by_district(load_street(spark, root), load_outcomes(spark, root))
 
 
@@ -139,86 +155,106 @@ def _outcomes(spark, root):
 
 
 def repeated_crime_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids repeated within a district and the crimes rows they multiply into."""
     return linkage.repeated_crime_ids(_street(spark, root), _outcomes(spark, root))
 
 
 def cross_district_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids that occur under two or more districts, with those districts and rows."""
     return linkage.cross_district_ids(_street(spark, root))
 
 
 def orphan_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome rows that reach no incident, each with why."""
     return linkage.orphan_outcomes(_street(spark, root), _outcomes(spark, root))
 
 
 def incidents_without_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Street rows with an id whose id and district appear in no outcome row."""
     return linkage.incidents_without_outcome(_street(spark, root), _outcomes(spark, root))
 
 
 def outcome_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs per district, street status and later recorded outcome."""
     return linkage.outcome_change_counts(_street(spark, root), _outcomes(spark, root))
 
 
 def location_text_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per district: pairs whose location texts are equal, equal but for case, or different."""
     return linkage.location_text_conflicts(_street(spark, root), _outcomes(spark, root))
 
 
 def outcome_lag_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs per district and months from incident to outcome (valid months only)."""
     return linkage.outcome_lag_histogram(_street(spark, root), _outcomes(spark, root))
 
 
 def outcome_coverage_by_district(spark: SparkSession, root: str) -> DataFrame:
+    """Per district and month: distinct incidents and those with any outcome."""
     return linkage.outcome_coverage_by_district(_street(spark, root), _outcomes(spark, root))
 
 
 # ------------------------------------------------------------------ history
 
 def latest_outcome_per_incident(spark: SparkSession, root: str) -> DataFrame:
+    """One row per incident key with its most recent recorded outcome."""
     return history.latest_outcome_per_incident(_street(spark, root), _outcomes(spark, root))
 
 
 def incident_status_as_of(spark: SparkSession, root: str, as_of: str = "2021-12") -> DataFrame:
+    """Each incident row's status as known at the end of month ``as_of``."""
     return history.incident_status_as_of(_street(spark, root), _outcomes(spark, root), as_of)
 
 
 def outcome_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity intervals of each incident's recorded outcomes, by month."""
     return history.outcome_history(_street(spark, root), _outcomes(spark, root))
 
 
 def first_outcome_lag_by_district(spark: SparkSession, root: str) -> DataFrame:
+    """Per district: incidents with an outcome, exact median and mean lag in months."""
     return history.first_outcome_lag_by_district(_street(spark, root), _outcomes(spark, root))
 
 
 def approx_outcome_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per district: incidents with an outcome, approximate median and 90th percentile lag."""
     return history.approx_outcome_lag_quantiles(_street(spark, root), _outcomes(spark, root))
 
 
 # ----------------------------------------------------------------- profiles
 
 def monthly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Street rows per district, month and crime type, values as given."""
     return profiles.monthly_counts(_street(spark, root))
 
 
 def distinct_incident_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct incidents per district and crime type."""
     return profiles.distinct_incident_counts(_street(spark, root))
 
 
 def count_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts with subtotals over every subset of district, crime type and year."""
     return profiles.count_cube(_street(spark, root))
 
 
 def top_crime_types_per_district(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The k most frequent non-null crime types of each district, ties kept."""
     return profiles.top_crime_types_per_district(_street(spark, root), k)
 
 
 def top_lsoa_hotspots(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k small areas with most rows of each crime type, ties kept."""
     return profiles.top_lsoa_hotspots(_street(spark, root), k)
 
 
 def lsoa_crime_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per small-area code and crime type, with the code's listed name."""
     return profiles.lsoa_crime_counts(_street(spark, root), read_table(spark, root, LSOA_TABLE))
 
 
 def unknown_lsoa_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows per small-area code that the area list does not hold."""
     return profiles.unknown_lsoa_codes(
         read_table(spark, root, STREET_TABLE), read_table(spark, root, OUTCOME_TABLE),
         read_table(spark, root, LSOA_TABLE),
@@ -226,6 +262,7 @@ def unknown_lsoa_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lsoa_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Small-area codes seen with two or more names in the feeds or the area list."""
     return profiles.lsoa_name_conflicts(
         read_table(spark, root, STREET_TABLE), read_table(spark, root, OUTCOME_TABLE),
         read_table(spark, root, LSOA_TABLE),
@@ -233,10 +270,12 @@ def lsoa_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crime_type_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw crime type spelling with its canonical form and row count."""
     return profiles.crime_type_variants(read_table(spark, root, STREET_TABLE))
 
 
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls, blank texts and distinct values of every column of every table."""
     return profiles.column_null_profile({
         STREET_TABLE: read_table(spark, root, STREET_TABLE),
         OUTCOME_TABLE: read_table(spark, root, OUTCOME_TABLE),
@@ -244,10 +283,12 @@ def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grid_cell_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per district, crime type and 0.01-degree cell of plain decimal points."""
     return profiles.grid_cell_counts(_street(spark, root))
 
 
 def repeat_locations(spark: SparkSession, root: str, min_rows: int = 5) -> DataFrame:
+    """Points with at least ``min_rows`` rows in one month of a district."""
     return profiles.repeat_locations(_street(spark, root), min_rows)
 
 
@@ -268,24 +309,29 @@ def validate_outcome_feed(spark: SparkSession, root: str, out: str = None) -> Da
 
 
 def duplicate_street_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of two or more equal whole rows (nulls equal), with ``copies``."""
     return quality.duplicate_rows(read_table(spark, root, STREET_TABLE))
 
 
 def late_street_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose month is null or differs from the month their file covers."""
     return quality.late_street_rows(read_table(spark, root, STREET_TABLE))
 
 
 def force_name_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per force file and ``falls_within`` value naming another force (or none)."""
     return quality.force_name_mismatch(read_table(spark, root, STREET_TABLE), read_table(spark, root, FORCES_TABLE))
 
 
 def coordinates_outside_force(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose point lies outside the box of the force named in their file."""
     return quality.coordinates_outside_force(
         read_table(spark, root, STREET_TABLE), read_table(spark, root, FORCES_TABLE)
     )
 
 
 def feed_file_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed file and every unlisted file found in a feed, profiled."""
     return quality.feed_file_profile(
         read_table(spark, root, FEED_FILES_TABLE), read_table(spark, root, STREET_TABLE),
         read_table(spark, root, OUTCOME_TABLE),
@@ -293,46 +339,56 @@ def feed_file_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_feed_months(spark: SparkSession, root: str) -> DataFrame:
+    """Force, month and feed combinations for which no file was delivered."""
     return quality.missing_feed_months(read_table(spark, root, FEED_FILES_TABLE), read_table(spark, root, FORCES_TABLE))
 
 
 def force_delivery_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Per force and feed: files, median and largest delay, files later than the limit."""
     return quality.force_delivery_delays(read_table(spark, root, FEED_FILES_TABLE))
 
 
 # --------------------------------------------------------------- time series
 
 def rolling_twelve_month_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly count and trailing twelve-month total per district and type."""
     return timeseries.rolling_twelve_month_counts(_street(spark, root))
 
 
 def month_over_month_change(spark: SparkSession, root: str) -> DataFrame:
+    """Per district, every month from its first to its last: count and change."""
     return timeseries.month_over_month_change(_street(spark, root))
 
 
 def year_over_year_change(spark: SparkSession, root: str) -> DataFrame:
+    """Per district, crime type and year with rows: count and change from the year before."""
     return timeseries.year_over_year_change(_street(spark, root))
 
 
 def anomalous_months(spark: SparkSession, root: str) -> DataFrame:
+    """Months whose count is more than ``threshold`` standard deviations from."""
     return timeseries.anomalous_months(_street(spark, root))
 
 
 # ------------------------------------------------------------------ estimates
 
 def approx_distinct_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct incident ids per district and month, estimated with HyperLogLog++."""
     return approx.approx_distinct_incidents(_street(spark, root))
 
 
 def approx_top_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Locations holding at least ``min_share`` of their district's located rows."""
     return approx.top_locations(_street(spark, root))
 
 
 def sample_incidents_by_district(spark: SparkSession, root: str) -> DataFrame:
+    """About ``fraction`` of each district's rows, drawn at random."""
     return approx.sample_by_district(_street(spark, root))
 
 
 def crimes_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """The crimes table after dropping feed rows delivered twice as exact copies."""
     street = read_table(spark, root, STREET_TABLE).distinct()
     outcomes = read_table(spark, root, OUTCOME_TABLE).distinct()
     return build_crimes(street_from_table(street), outcomes_from_table(outcomes))
@@ -341,36 +397,44 @@ def crimes_deduplicated(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------- spatial
 
 def nearest_lsoa_for_points(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct valid point with the small area whose centre is nearest."""
     return spatial.nearest_lsoa_for_points(read_table(spark, root, STREET_TABLE), read_table(spark, root, LSOA_TABLE))
 
 
 def hot_cell_regions(spark: SparkSession, root: str, min_rows: int = 50) -> DataFrame:
+    """Busy 0.01-degree cells joined into connected regions per district."""
     return spatial.hot_cell_regions(_street(spark, root), min_rows)
 
 
 def hotspot_density_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Density-based clusters of incident points per district and month."""
     return spatial.hotspot_density_clusters(_street(spark, root))
 
 
 def kmeans_hotspots(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """k centres per district that summarise where its incidents happen."""
     return spatial.kmeans_hotspots(_street(spark, root), k)
 
 
 def duplicate_incident_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of different ids reported with the same district, month, type,."""
     return spatial.duplicate_incident_candidates(_street(spark, root))
 
 
 # -------------------------------------------------------------------- models
 
 def predict_outcome_category(spark: SparkSession, root: str) -> DataFrame:
+    """Predicts each test incident's latest outcome from its features."""
     return learn.predict_outcome_category(_street(spark, root), _outcomes(spark, root))
 
 
 def area_crime_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Groups small areas by the mix of their crime types (k-means on shares)."""
     return learn.area_crime_profile_clusters(read_table(spark, root, STREET_TABLE), read_table(spark, root, LSOA_TABLE))
 
 
 def forecast_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of the next ``horizon`` months per district and crime type."""
     return learn.forecast_monthly_counts(_street(spark, root))
 
 
