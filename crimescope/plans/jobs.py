@@ -148,18 +148,31 @@ def refresh_all_reports(spark: SparkSession, feed_root: str, out_dir: str,
     return result
 
 
-def quarantine_feed(rows: DataFrame, checks, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Checks every row: passing rows go to ``clean_path``, failing rows with
-    their reasons to ``quarantine_path`` (both Parquet, replaced on rerun).
-
-    The checks are native expressions evaluated during each of the two
-    writes (one scan of the input per output table). Returns the quarantine
-    table read back; ``reason_counts`` of it gives the
-    rows per reason.
+def quarantine_feed(rows: DataFrame, checks, out: str) -> DataFrame:
+    """Checks every row once and writes passing rows to ``<out>/checked=clean``
+    and failing rows, with their reasons, to ``<out>/checked=quarantine``.
+
+    Both tables come from one scan and one write, partitioned by the check's
+    result; each partition folder reads as a table of its own. Earlier output
+    at ``out`` is replaced. Returns the quarantine read back; ``reason_counts``
+    of it gives the rows per reason.
     """
     from crimescope.operators import quality
 
     checked = quality.with_reasons(rows, checks)
-    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
-    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
-    return rows.sparkSession.read.schema(checked.schema).parquet(quarantine_path)
+    labelled = checked.withColumn(
+        "checked", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
+    )
+    labelled.write.mode("overwrite").partitionBy("checked").parquet(out)
+    return read_checked(rows.sparkSession, out, "quarantine", checked.schema)
+
+
+def read_checked(spark: SparkSession, out: str, part: str, schema: StructType) -> DataFrame:
+    """One side of a checked feed (``clean`` or ``quarantine``); empty if it has no rows."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        df = spark.read.schema(schema).parquet(f"{out}/checked={part}")
+    except AnalysisException:
+        df = spark.createDataFrame([], schema)
+    return df if part == "quarantine" else df.drop("reasons")

@@ -297,15 +297,13 @@ def repeat_locations(spark: SparkSession, root: str, min_rows: int = 5) -> DataF
 def validate_street_feed(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     """Writes clean and quarantined street rows; returns the quarantine."""
     out = out or new_work_dir(spark, "validateStreet")
-    return jobs.quarantine_feed(read_table(spark, root, STREET_TABLE), quality.street_checks(),
-                                f"{out}/clean", f"{out}/quarantine")
+    return jobs.quarantine_feed(read_table(spark, root, STREET_TABLE), quality.street_checks(), out)
 
 
 def validate_outcome_feed(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     """Writes clean and quarantined outcome rows; returns the quarantine."""
     out = out or new_work_dir(spark, "validateOutcomes")
-    return jobs.quarantine_feed(read_table(spark, root, OUTCOME_TABLE), quality.outcome_checks(),
-                                f"{out}/clean", f"{out}/quarantine")
+    return jobs.quarantine_feed(read_table(spark, root, OUTCOME_TABLE), quality.outcome_checks(), out)
 
 
 def duplicate_street_rows(spark: SparkSession, root: str) -> DataFrame:

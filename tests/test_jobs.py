@@ -104,9 +104,10 @@ def test_quarantine_splits_the_input(spark, data_dir, tmp_root):
     from crimescope.sources.tables import STREET_TABLE, read_table
 
     rows = read_table(spark, os.path.join(data_dir, "odd"), STREET_TABLE)
-    clean, bad = os.path.join(tmp_root, "clean"), os.path.join(tmp_root, "bad")
-    quarantined = jobs.quarantine_feed(rows, quality.street_checks(), clean, bad)
-    kept = spark.read.parquet(clean)
+    out = os.path.join(tmp_root, "checked")
+    quarantined = jobs.quarantine_feed(rows, quality.street_checks(), out)
+    kept = jobs.read_checked(spark, out, "clean", quarantined.schema)
+    assert kept.columns == rows.columns
     assert kept.count() + quarantined.count() == rows.count()
     assert kept.unionByName(quarantined.drop("reasons")).exceptAll(rows).count() == 0
     counts = {r[0]: r[1] for r in quality.reason_counts(quarantined).collect()}
