@@ -61,6 +61,7 @@ class CrimesStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._pinned_base = None
 
     def base(self) -> int:
         """The batch of the last compaction (-1 before any)."""
@@ -69,7 +70,8 @@ class CrimesStore:
 
     def _log(self, name, schema):
         # A literal bound, so batches before the base are pruned by partition.
-        return read_log(self.spark, f"{self.path}/{name}", schema).where(F.col(BATCH) >= self.base())
+        base = self._pinned_base if self._pinned_base is not None else self.base()
+        return read_log(self.spark, f"{self.path}/{name}", schema).where(F.col(BATCH) >= base)
 
     def deliveries(self, before_batch=None) -> DataFrame:
         """The latest committed delivery batch of each file."""
@@ -91,6 +93,14 @@ class CrimesStore:
     def apply(self, street_new: DataFrame, outcomes_new: DataFrame, batch_id: int) -> None:
         """Delivers whole files: ``street_new`` and ``outcomes_new`` hold every row
         of each file they contain (feed shape plus ``source_file``)."""
+        # Every read of this batch uses one base, looked up once.
+        self._pinned_base = self.base()
+        try:
+            self._apply(street_new, outcomes_new, batch_id)
+        finally:
+            self._pinned_base = None
+
+    def _apply(self, street_new: DataFrame, outcomes_new: DataFrame, batch_id: int) -> None:
         street_new = street_for_store(street_new).persist()
         outcomes_new = outcomes_for_store(outcomes_new).persist()
         before = self.deliveries(batch_id)
