@@ -178,3 +178,25 @@ def repeat_locations(street: DataFrame, min_rows: int = 5) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rowCount"), F.count_distinct("crime_type").alias("crimeTypes"))
         .where(F.col("rowCount") >= min_rows)
     )
+
+
+def crime_type_first_seen(street: DataFrame) -> DataFrame:
+    """When each crime type spelling appears: first and last valid month,
+    rows and districts, with its canonical form.
+
+    Shows when a new category or a stray spelling entered the feed, and
+    whether a variant is confined to a few districts.
+    """
+    from crimescope.functions.months import is_valid_month
+
+    rows = street.where(F.col("crime_type").isNotNull())
+    valid_month = F.when(is_valid_month(F.col("month")), F.col("month"))
+    return rows.groupBy(F.col("crime_type").alias("crimeType")).agg(
+        F.min(valid_month).alias("firstMonth"),
+        F.max(valid_month).alias("lastMonth"),
+        F.count(F.lit(1)).alias("rowCount"),
+        F.count_distinct("districtName").alias("districts"),
+    ).select(
+        "crimeType", canonical_text(F.col("crimeType")).alias("canonicalType"),
+        "firstMonth", "lastMonth", "rowCount", "districts",
+    )

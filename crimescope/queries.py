@@ -452,3 +452,8 @@ def merge_outcome_status(spark: SparkSession, root: str, history_through: str =
     """Status table built from outcomes up to ``history_through``, then merged month by month."""
     out = out or new_work_dir(spark, "outcomeStatus")
     return status.merge_outcome_status(load_outcomes(spark, root), out, history_through).drop("batchId")
+
+
+def crime_type_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """When each crime type spelling first and last appears, in how many rows and districts."""
+    return profiles.crime_type_first_seen(_street(spark, root))

@@ -613,3 +613,11 @@ COLUMN_NULL_PROFILE = (
     + "\nUNION ALL\n"
     + _null_profile("outcome_reports", _OUTCOME_TEXT + ["published_at"], _OUTCOME_TEXT)
 )
+
+CRIME_TYPE_FIRST_SEEN = FEEDS_CTE + f"""
+SELECT crime_type AS crimeType, lower(trim(regexp_replace(crime_type, '\\s+', ' ', 'g'))) AS canonicalType,
+       min(CASE WHEN {_valid('month')} THEN month END) AS firstMonth,
+       max(CASE WHEN {_valid('month')} THEN month END) AS lastMonth,
+       count(*) AS rowCount, count(DISTINCT districtName) AS districts
+FROM street WHERE crime_type IS NOT NULL GROUP BY crime_type
+"""

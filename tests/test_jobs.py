@@ -17,6 +17,7 @@ def crimes_frame(spark, rows):
     return spark.createDataFrame(rows, CRIMES)
 
 
+# Made-up crimes rows for the test.
 ROWS = [
     ("a", "kent", "51.0", "-1.0", "Drugs", "x"),
     ("b", "kent", "51.0", "-1.0", "Drugs", "y"),
