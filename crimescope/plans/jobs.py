@@ -121,23 +121,29 @@ def refresh_all_reports(spark: SparkSession, feed_root: str, out_dir: str,
                         run_id: Optional[str] = None) -> DataFrame:
     """Rebuilds the crimes table from the feeds, then writes the four reports.
 
-    The table goes to a new folder, ``<out_dir>/crimes/run=<run_id>``, and is
+    The table goes to a new folder, ``<out_dir>/crimes-<run_id>``, and is
     complete before any report is written; the reports read only that table,
-    never the CSV feeds. Each report replaces its earlier file, so a rerun after
-    a stop leaves no duplicate or partial output. Returns one row per report
-    with the number of rows it holds.
+    never the CSV feeds. Each report replaces its earlier file, and the
+    one-row table ``<out_dir>/current`` names the run the reports come from,
+    written last. A rerun after a stop therefore leaves no duplicate or
+    partial output in the reports; a stopped run's table folder is simply
+    never named current. Returns one row per report with the rows it holds.
     """
     import uuid
 
     run_id = run_id or uuid.uuid4().hex[:12]
     out = out_dir.rstrip("/")
-    crimes = ingest_crimes(spark, feed_root, f"{out}/crimes/run={run_id}")
+    crimes_path = f"{out}/crimes-{run_id}"
+    crimes = ingest_crimes(spark, feed_root, crimes_path)
     written = {
         "crimeTypes": export_crime_types(crimes, f"{out}/{REPORT_FILES['crimeTypes']}"),
         "districts": export_districts(crimes, f"{out}/{REPORT_FILES['districts']}"),
         "crimesByDistrict": export_counts_by_district(crimes, f"{out}/{REPORT_FILES['crimesByDistrict']}"),
         "crimesByCrimeType": export_counts_by_type(crimes, f"{out}/{REPORT_FILES['crimesByCrimeType']}"),
     }
+    spark.range(1).select(F.lit(run_id).alias("runId"), F.lit(crimes_path).alias("crimesPath")).coalesce(1).write.mode(
+        "overwrite"
+    ).json(f"{out}/current")
     counts = [
         df.agg(F.count(F.lit(1)).alias("rowCount")).select(F.lit(name).alias("report"), "rowCount")
         for name, df in written.items()
@@ -148,6 +154,12 @@ def refresh_all_reports(spark: SparkSession, feed_root: str, out_dir: str,
     return result
 
 
+def current_crimes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The crimes table of the last completed refresh under ``out_dir``."""
+    pointer = spark.read.schema("runId string, crimesPath string").json(f"{out_dir.rstrip('/')}/current").first()
+    return read_crimes(spark, pointer.crimesPath)
+
+
 def quarantine_feed(rows: DataFrame, checks, out: str) -> DataFrame:
     """Checks every row once and writes passing rows to ``<out>/checked=clean``
     and failing rows, with their reasons, to ``<out>/checked=quarantine``.

@@ -98,6 +98,7 @@ def test_refresh_all_reports(spark, tmp_root):
     assert again == first
     for name in jobs.REPORT_FILES.values():
         assert len(part_files(os.path.join(out, name))) == 1
+    assert jobs.current_crimes(spark, out).count() == 4
 
 
 def test_quarantine_splits_the_input(spark, data_dir, tmp_root):
