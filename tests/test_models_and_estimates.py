@@ -15,9 +15,9 @@ from crimescope.functions.months import month_index
 from crimescope.sources.tables import STREET_TABLE, read_table, with_district
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(data_dir, request):
+    return os.path.join(data_dir, request.param)
 
 
 def test_approx_distinct_incidents(spark, tables):
