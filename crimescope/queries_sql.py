@@ -8,15 +8,15 @@ not speed, and serve as independent checks of the Spark plans.
 
 from crimescope.functions.district import duckdb_district
 
-_STREET_D = duckdb_district("source_file")
+STREET_DISTRICT = duckdb_district("source_file")
 
 # Feeds with their districts, and the crimes table as one plain left join:
 # null ids never compare equal, so they stay unmatched with their own outcome.
 CRIMES_CTE = f"""
 WITH street AS (
-  SELECT *, {_STREET_D} AS districtName FROM street_reports
+  SELECT *, {STREET_DISTRICT} AS districtName FROM street_reports
 ), outcomes AS (
-  SELECT *, {_STREET_D} AS districtName FROM outcome_reports
+  SELECT *, {STREET_DISTRICT} AS districtName FROM outcome_reports
 ), crimes AS (
   SELECT s.crime_id AS crimeId, s.districtName, s.latitude, s.longitude,
          s.crime_type AS crimeType,
@@ -32,14 +32,14 @@ READ_STREET_FEED = f"""
 SELECT crime_id AS crimeId, month, reported_by AS reportedBy, falls_within AS fallsWithin,
        longitude, latitude, location, lsoa_code AS LSOACode, lsoa_name AS LSOAName,
        crime_type AS crimeType, last_outcome_category AS lastOutcome, context,
-       {_STREET_D} AS districtName
+       {STREET_DISTRICT} AS districtName
 FROM street_reports
 """
 
 READ_OUTCOME_FEED = f"""
 SELECT crime_id AS crimeId, month, reported_by AS reportedBy, falls_within AS fallsWithin,
        longitude, latitude, location, lsoa_code AS LSOACode, lsoa_name AS LSOAName,
-       outcome_type AS lastOutcome, {_STREET_D} AS districtName
+       outcome_type AS lastOutcome, {STREET_DISTRICT} AS districtName
 FROM outcome_reports
 """
 
@@ -117,23 +117,26 @@ _IDX = "(CAST(substr({m}, 1, 4) AS INTEGER) * 12 + CAST(substr({m}, 6, 2) AS INT
 _DEC = "coalesce(regexp_full_match({x}, '-?[0-9]+([.][0-9]+)?'), false)"
 
 
-def _valid(m):
+def valid_month_sql(m):
+    """DuckDB: true when ``m`` is a valid ``YYYY-MM`` month text."""
     return _VALID.format(m=m)
 
 
-def _idx(m):
-    return f"CASE WHEN {_valid(m)} THEN {_IDX.format(m=m)} END"
+def month_index_sql(m):
+    """DuckDB: ``year * 12 + month - 1`` for a valid month text, else null."""
+    return f"CASE WHEN {valid_month_sql(m)} THEN {_IDX.format(m=m)} END"
 
 
-def _dec(x):
+def plain_decimal_sql(x):
+    """DuckDB: true when ``x`` is a plain decimal number text."""
     return _DEC.format(x=x)
 
 
 FEEDS_CTE = f"""
 WITH street AS (
-  SELECT *, {_STREET_D} AS districtName FROM street_reports
+  SELECT *, {STREET_DISTRICT} AS districtName FROM street_reports
 ), outcomes AS (
-  SELECT *, {_STREET_D} AS districtName FROM outcome_reports
+  SELECT *, {STREET_DISTRICT} AS districtName FROM outcome_reports
 )
 """
 
@@ -191,9 +194,9 @@ GROUP BY ALL
 """
 
 OUTCOME_LAG_HISTOGRAM = FEEDS_CTE + f"""
-SELECT s.districtName, CAST({_idx('o.month')} - {_idx('s.month')} AS INTEGER) AS lagMonths, count(*) AS pairs
+SELECT s.districtName, CAST({month_index_sql('o.month')} - {month_index_sql('s.month')} AS INTEGER) AS lagMonths, count(*) AS pairs
 FROM street s JOIN outcomes o ON s.crime_id = o.crime_id AND s.districtName = o.districtName
-WHERE {_valid('s.month')} AND {_valid('o.month')}
+WHERE {valid_month_sql('s.month')} AND {valid_month_sql('o.month')}
 GROUP BY ALL
 """
 
@@ -208,7 +211,7 @@ FROM inc GROUP BY ALL
 
 LATEST_OUTCOME_PER_INCIDENT = FEEDS_CTE + f"""
 , k AS (SELECT DISTINCT crime_id, districtName FROM street WHERE crime_id IS NOT NULL)
-, m AS (SELECT * FROM outcomes WHERE crime_id IS NOT NULL AND outcome_type IS NOT NULL AND {_valid('month')})
+, m AS (SELECT * FROM outcomes WHERE crime_id IS NOT NULL AND outcome_type IS NOT NULL AND {valid_month_sql('month')})
 , agg AS (SELECT crime_id, districtName, count(*) AS outcomeRows, max(month) AS latestMonth FROM m GROUP BY ALL)
 SELECT k.crime_id AS crimeId, k.districtName, coalesce(agg.outcomeRows, 0) AS outcomeRows, agg.latestMonth,
        (SELECT max(m.outcome_type) FROM m WHERE m.crime_id = k.crime_id AND m.districtName = k.districtName
@@ -217,11 +220,11 @@ FROM k LEFT JOIN agg USING (crime_id, districtName)
 """
 
 FIRST_OUTCOME_LAG_BY_DISTRICT = FEEDS_CTE + f"""
-, f AS (SELECT crime_id, districtName, min({_idx('month')}) AS firstIdx FROM outcomes
-        WHERE crime_id IS NOT NULL AND {_valid('month')} GROUP BY ALL)
-, lags AS (SELECT s.districtName, f.firstIdx - {_idx('s.month')} AS lag
+, f AS (SELECT crime_id, districtName, min({month_index_sql('month')}) AS firstIdx FROM outcomes
+        WHERE crime_id IS NOT NULL AND {valid_month_sql('month')} GROUP BY ALL)
+, lags AS (SELECT s.districtName, f.firstIdx - {month_index_sql('s.month')} AS lag
            FROM street s JOIN f ON s.crime_id = f.crime_id AND s.districtName = f.districtName
-           WHERE {_valid('s.month')})
+           WHERE {valid_month_sql('s.month')})
 SELECT districtName, count(*) AS incidents,
        CAST(quantile_disc(lag, 0.5) AS INTEGER) AS medianLag, avg(lag) AS meanLag
 FROM lags GROUP BY ALL
@@ -239,7 +242,7 @@ FROM street GROUP BY ALL
 
 COUNT_CUBE = FEEDS_CTE + f"""
 SELECT districtName, crime_type AS crimeType,
-       CASE WHEN {_valid('month')} THEN CAST(substr(month, 1, 4) AS INTEGER) END AS year,
+       CASE WHEN {valid_month_sql('month')} THEN CAST(substr(month, 1, 4) AS INTEGER) END AS year,
        CAST(grouping(districtName, crime_type, year) AS INTEGER) AS groupingId, count(*) AS count
 FROM street GROUP BY CUBE (districtName, crime_type, year)
 """
@@ -295,7 +298,7 @@ GRID_CELL_COUNTS = FEEDS_CTE + f"""
 SELECT districtName, crime_type AS crimeType,
        CAST(floor(CAST(latitude AS DECIMAL(38, 12)) * 100) AS BIGINT) AS cellRow,
        CAST(floor(CAST(longitude AS DECIMAL(38, 12)) * 100) AS BIGINT) AS cellCol, count(*) AS count
-FROM street WHERE {_dec('latitude')} AND {_dec('longitude')} GROUP BY ALL
+FROM street WHERE {plain_decimal_sql('latitude')} AND {plain_decimal_sql('longitude')} GROUP BY ALL
 """
 
 REPEAT_LOCATIONS = FEEDS_CTE + """
@@ -306,17 +309,17 @@ GROUP BY ALL HAVING count(*) >= 5
 
 _BAD_COORDS = f"""(
   ((latitude IS NULL) <> (longitude IS NULL))
-  OR (latitude IS NOT NULL AND NOT {_dec('latitude')})
-  OR (longitude IS NOT NULL AND NOT {_dec('longitude')})
-  OR ({_dec('latitude')} AND abs(CAST(latitude AS DOUBLE)) > 90)
-  OR ({_dec('longitude')} AND abs(CAST(longitude AS DOUBLE)) > 180))"""
+  OR (latitude IS NOT NULL AND NOT {plain_decimal_sql('latitude')})
+  OR (longitude IS NOT NULL AND NOT {plain_decimal_sql('longitude')})
+  OR ({plain_decimal_sql('latitude')} AND abs(CAST(latitude AS DOUBLE)) > 90)
+  OR ({plain_decimal_sql('longitude')} AND abs(CAST(longitude AS DOUBLE)) > 180))"""
 
 VALIDATE_STREET_FEED = f"""
 SELECT * FROM (
   SELECT *, list_filter([
       CASE WHEN {_BAD_COORDS} THEN 'bad_coordinates' END,
-      CASE WHEN {_STREET_D} = '' THEN 'bad_file' END,
-      CASE WHEN NOT {_valid('month')} THEN 'bad_month' END,
+      CASE WHEN {STREET_DISTRICT} = '' THEN 'bad_file' END,
+      CASE WHEN NOT {valid_month_sql('month')} THEN 'bad_month' END,
       CASE WHEN crime_type IS NULL OR trim(crime_type) = '' THEN 'missing_crime_type' END
     ], lambda x: x IS NOT NULL) AS reasons
   FROM street_reports)
@@ -327,8 +330,8 @@ VALIDATE_OUTCOME_FEED = f"""
 SELECT * FROM (
   SELECT *, list_filter([
       CASE WHEN {_BAD_COORDS} THEN 'bad_coordinates' END,
-      CASE WHEN {_STREET_D} = '' THEN 'bad_file' END,
-      CASE WHEN NOT {_valid('month')} THEN 'bad_month' END,
+      CASE WHEN {STREET_DISTRICT} = '' THEN 'bad_file' END,
+      CASE WHEN NOT {valid_month_sql('month')} THEN 'bad_month' END,
       CASE WHEN crime_id IS NULL OR trim(crime_id) = '' THEN 'missing_crime_id' END,
       CASE WHEN outcome_type IS NULL OR trim(outcome_type) = '' THEN 'missing_outcome' END
     ], lambda x: x IS NOT NULL) AS reasons
@@ -343,7 +346,7 @@ SELECT *, count(*) AS copies FROM street_reports GROUP BY ALL HAVING count(*) >=
 LATE_STREET_ROWS = f"""
 WITH r AS (SELECT crime_id AS crimeId, month, substr(regexp_extract(source_file, '[^/]*$', 0), 1, 7) AS filePeriod,
                   source_file AS sourceFile FROM street_reports)
-SELECT crimeId, month, filePeriod, CAST({_idx('filePeriod')} - {_idx('month')} AS INTEGER) AS monthsLate, sourceFile
+SELECT crimeId, month, filePeriod, CAST({month_index_sql('filePeriod')} - {month_index_sql('month')} AS INTEGER) AS monthsLate, sourceFile
 FROM r WHERE month IS NULL OR month <> filePeriod
 """
 
@@ -360,7 +363,7 @@ GROUP BY ALL
 COORDINATES_OUTSIDE_FORCE = f"""
 WITH r AS (SELECT s.*, f.*, CAST(latitude AS DOUBLE) AS y, CAST(longitude AS DOUBLE) AS x
            FROM street_reports s JOIN forces f ON {_SLUG} = f.slug
-           WHERE {_dec('latitude')} AND {_dec('longitude')})
+           WHERE {plain_decimal_sql('latitude')} AND {plain_decimal_sql('longitude')})
 SELECT crime_id AS crimeId, replace(slug, '-', ' ') AS districtName, latitude, longitude, source_file AS sourceFile,
        (x BETWEEN min_latitude AND max_latitude AND y BETWEEN min_longitude AND max_longitude) AS swapped
 FROM r WHERE NOT (y BETWEEN min_latitude AND max_latitude AND x BETWEEN min_longitude AND max_longitude)
@@ -385,7 +388,7 @@ FROM listed l FULL JOIN found f ON l.filePath = f.filePath AND l.feed = f.feed
 """
 
 MISSING_FEED_MONTHS = f"""
-WITH span AS (SELECT min({_idx('period')}) AS lo, max({_idx('period')}) AS hi FROM feed_files),
+WITH span AS (SELECT min({month_index_sql('period')}) AS lo, max({month_index_sql('period')}) AS hi FROM feed_files),
 months AS (SELECT unnest(range(lo, hi + 1)) AS m FROM span),
 grid AS (SELECT slug AS forceSlug, printf('%04d-%02d', m // 12, m % 12 + 1) AS period, feed
          FROM forces, months, (VALUES ('street'), ('outcomes')) v(feed))
@@ -403,7 +406,7 @@ FROM d GROUP BY ALL
 """
 
 _FILLED = FEEDS_CTE + f"""
-, v AS (SELECT districtName, crime_type AS crimeType, {_idx('month')} AS m FROM street WHERE {_valid('month')})
+, v AS (SELECT districtName, crime_type AS crimeType, {month_index_sql('month')} AS m FROM street WHERE {valid_month_sql('month')})
 , c AS (SELECT districtName, crimeType, m, count(*) AS monthCount FROM v GROUP BY ALL)
 , span AS (SELECT min(m) AS lo, max(m) AS hi FROM v)
 , months AS (SELECT unnest(range(lo, hi + 1)) AS m FROM span)
@@ -432,7 +435,7 @@ FROM s WHERE n = 12 AND 12 * s2 - s1 * s1 > 0
 """
 
 MONTH_OVER_MONTH_CHANGE = FEEDS_CTE + f"""
-, v AS (SELECT districtName, {_idx('month')} AS m FROM street WHERE {_valid('month')})
+, v AS (SELECT districtName, {month_index_sql('month')} AS m FROM street WHERE {valid_month_sql('month')})
 , c AS (SELECT districtName, m, count(*) AS cnt FROM v GROUP BY ALL)
 , span AS (SELECT districtName, unnest(range(min(m), max(m) + 1)) AS m FROM v GROUP BY districtName)
 , f AS (SELECT span.districtName, span.m, coalesce(c.cnt, 0) AS count FROM span LEFT JOIN c USING (districtName, m))
@@ -445,7 +448,7 @@ FROM l
 
 YEAR_OVER_YEAR_CHANGE = FEEDS_CTE + f"""
 , c AS (SELECT districtName, crime_type AS crimeType, CAST(substr(month, 1, 4) AS INTEGER) AS year, count(*) AS count
-        FROM street WHERE {_valid('month')} GROUP BY ALL)
+        FROM street WHERE {valid_month_sql('month')} GROUP BY ALL)
 , p AS (SELECT c.*,
           (SELECT p.count FROM c p WHERE p.districtName = c.districtName AND p.crimeType IS NOT DISTINCT FROM c.crimeType
              AND p.year = c.year - 1) AS prevSame,
@@ -459,9 +462,9 @@ FROM p
 
 CRIMES_DEDUPLICATED = f"""
 WITH street AS (
-  SELECT *, {_STREET_D} AS districtName FROM (SELECT DISTINCT * FROM street_reports)
+  SELECT *, {STREET_DISTRICT} AS districtName FROM (SELECT DISTINCT * FROM street_reports)
 ), outcomes AS (
-  SELECT *, {_STREET_D} AS districtName FROM (SELECT DISTINCT * FROM outcome_reports)
+  SELECT *, {STREET_DISTRICT} AS districtName FROM (SELECT DISTINCT * FROM outcome_reports)
 )
 SELECT s.crime_id AS crimeId, s.districtName, s.latitude, s.longitude, s.crime_type AS crimeType,
        coalesce(o.outcome_type, s.last_outcome_category) AS lastOutcome
@@ -472,7 +475,7 @@ OUTCOME_HISTORY = FEEDS_CTE + f"""
 , k AS (SELECT DISTINCT crime_id, districtName FROM street WHERE crime_id IS NOT NULL)
 , e AS (SELECT DISTINCT o.crime_id, o.districtName, o.month AS validFrom, o.outcome_type AS outcomeType
         FROM outcomes o JOIN k USING (crime_id, districtName)
-        WHERE o.outcome_type IS NOT NULL AND {_valid('o.month')})
+        WHERE o.outcome_type IS NOT NULL AND {valid_month_sql('o.month')})
 , m AS (SELECT crime_id, districtName, validFrom,
                lead(validFrom) OVER (PARTITION BY crime_id, districtName ORDER BY validFrom) AS validTo
         FROM (SELECT DISTINCT crime_id, districtName, validFrom FROM e))
@@ -482,7 +485,7 @@ FROM e JOIN m USING (crime_id, districtName, validFrom)
 
 NEAREST_LSOA_FOR_POINTS = f"""
 WITH p AS (SELECT DISTINCT latitude, longitude FROM street_reports
-           WHERE {_dec('latitude')} AND {_dec('longitude')}
+           WHERE {plain_decimal_sql('latitude')} AND {plain_decimal_sql('longitude')}
              AND CAST(latitude AS DOUBLE) BETWEEN -90 AND 90 AND CAST(longitude AS DOUBLE) BETWEEN -180 AND 180),
 d AS (SELECT p.latitude, p.longitude, a.lsoa_code,
              sqrt((CAST(p.latitude AS DOUBLE) - a.centroid_latitude) ** 2
@@ -504,10 +507,10 @@ WHERE a.crime_id < b.crime_id
 
 HOT_CELL_REGIONS = f"""
 WITH RECURSIVE cells AS (
-  SELECT {_STREET_D} AS districtName,
+  SELECT {STREET_DISTRICT} AS districtName,
          CAST(floor(CAST(latitude AS DECIMAL(38, 12)) * 100) AS BIGINT) AS cellRow,
          CAST(floor(CAST(longitude AS DECIMAL(38, 12)) * 100) AS BIGINT) AS cellCol, count(*) AS count
-  FROM street_reports WHERE {_dec('latitude')} AND {_dec('longitude')} GROUP BY ALL HAVING count(*) >= 50
+  FROM street_reports WHERE {plain_decimal_sql('latitude')} AND {plain_decimal_sql('longitude')} GROUP BY ALL HAVING count(*) >= 50
 ), edges AS (
   SELECT a.districtName, a.cellRow AS r1, a.cellCol AS c1, b.cellRow AS r2, b.cellCol AS c2
   FROM cells a JOIN cells b ON a.districtName = b.districtName
@@ -530,9 +533,9 @@ FROM cells c JOIN root ON root.districtName = c.districtName AND root.r1 = c.cel
 
 HOTSPOT_DENSITY_CLUSTERS = f"""
 WITH RECURSIVE pts AS (
-  SELECT {_STREET_D} AS districtName, month, latitude, longitude, count(*) AS weight,
+  SELECT {STREET_DISTRICT} AS districtName, month, latitude, longitude, count(*) AS weight,
          CAST(latitude AS DOUBLE) AS y, CAST(longitude AS DOUBLE) AS x, latitude || ',' || longitude AS id
-  FROM street_reports WHERE {_dec('latitude')} AND {_dec('longitude')} GROUP BY ALL
+  FROM street_reports WHERE {plain_decimal_sql('latitude')} AND {plain_decimal_sql('longitude')} GROUP BY ALL
 ), nb AS (
   SELECT a.districtName, a.month, a.id AS src, b.id AS dst, b.weight
   FROM pts a JOIN pts b ON a.districtName = b.districtName AND a.month IS NOT DISTINCT FROM b.month
@@ -560,16 +563,16 @@ GROUP BY ALL
 """
 
 WRITE_CRIMES_BY_MONTH = f"""
-WITH street AS (SELECT *, {_STREET_D} AS districtName FROM street_reports),
-outcomes AS (SELECT *, {_STREET_D} AS districtName FROM outcome_reports)
+WITH street AS (SELECT *, {STREET_DISTRICT} AS districtName FROM street_reports),
+outcomes AS (SELECT *, {STREET_DISTRICT} AS districtName FROM outcome_reports)
 SELECT s.crime_id AS crimeId, s.districtName, s.latitude, s.longitude, s.crime_type AS crimeType,
        coalesce(o.outcome_type, s.last_outcome_category) AS lastOutcome, s.month
 FROM street s LEFT JOIN outcomes o ON s.crime_id = o.crime_id AND s.districtName = o.districtName
 """
 
 MERGE_OUTCOME_STATUS = f"""
-WITH c AS (SELECT crime_id, {_STREET_D} AS districtName, month, outcome_type FROM outcome_reports
-           WHERE crime_id IS NOT NULL AND outcome_type IS NOT NULL AND {_valid('month')}),
+WITH c AS (SELECT crime_id, {STREET_DISTRICT} AS districtName, month, outcome_type FROM outcome_reports
+           WHERE crime_id IS NOT NULL AND outcome_type IS NOT NULL AND {valid_month_sql('month')}),
 l AS (SELECT crime_id, districtName, max(month) AS latestMonth,
              count(DISTINCT month) FILTER (WHERE month > '2021-12') AS updates FROM c GROUP BY ALL)
 SELECT l.crime_id AS crimeId, l.districtName, l.latestMonth, max(c.outcome_type) AS latestOutcome, l.updates
@@ -579,7 +582,7 @@ GROUP BY ALL
 
 INCIDENT_STATUS_AS_OF = FEEDS_CTE + f"""
 , c AS (SELECT crime_id, districtName, month, outcome_type FROM outcomes
-        WHERE crime_id IS NOT NULL AND outcome_type IS NOT NULL AND {_valid('month')} AND month <= '2021-12')
+        WHERE crime_id IS NOT NULL AND outcome_type IS NOT NULL AND {valid_month_sql('month')} AND month <= '2021-12')
 , l AS (SELECT crime_id, districtName, max(month) AS statusMonth FROM c GROUP BY ALL)
 , st AS (SELECT l.crime_id, l.districtName, l.statusMonth, max(c.outcome_type) AS status
          FROM l JOIN c ON c.crime_id = l.crime_id AND c.districtName = l.districtName AND c.month = l.statusMonth
@@ -587,7 +590,7 @@ INCIDENT_STATUS_AS_OF = FEEDS_CTE + f"""
 SELECT s.crime_id AS crimeId, s.districtName, s.month, st.statusMonth,
        CASE WHEN st.statusMonth IS NOT NULL THEN st.status ELSE s.last_outcome_category END AS status
 FROM street s LEFT JOIN st ON st.crime_id = s.crime_id AND st.districtName = s.districtName
-WHERE s.crime_id IS NOT NULL AND {_valid('s.month')} AND s.month <= '2021-12'
+WHERE s.crime_id IS NOT NULL AND {valid_month_sql('s.month')} AND s.month <= '2021-12'
 """
 
 
@@ -616,8 +619,8 @@ COLUMN_NULL_PROFILE = (
 
 CRIME_TYPE_FIRST_SEEN = FEEDS_CTE + f"""
 SELECT crime_type AS crimeType, lower(trim(regexp_replace(crime_type, '\\s+', ' ', 'g'))) AS canonicalType,
-       min(CASE WHEN {_valid('month')} THEN month END) AS firstMonth,
-       max(CASE WHEN {_valid('month')} THEN month END) AS lastMonth,
+       min(CASE WHEN {valid_month_sql('month')} THEN month END) AS firstMonth,
+       max(CASE WHEN {valid_month_sql('month')} THEN month END) AS lastMonth,
        count(*) AS rowCount, count(DISTINCT districtName) AS districts
 FROM street WHERE crime_type IS NOT NULL GROUP BY crime_type
 """

@@ -1,15 +1,15 @@
 """DuckDB statements that state the final result of each streaming job over
 all delivered rows, for checking the jobs against."""
 
-from crimescope.queries_sql import CRIMES_CTE, VALIDATE_STREET_FEED, _STREET_D, _idx, _valid
+from crimescope.queries_sql import CRIMES_CTE, VALIDATE_STREET_FEED, STREET_DISTRICT, month_index_sql, valid_month_sql
 
 RUNNING_COUNTS = f"""
-SELECT {_STREET_D} AS districtName, crime_type AS crimeType, count(*) AS count FROM street_reports GROUP BY ALL
+SELECT {STREET_DISTRICT} AS districtName, crime_type AS crimeType, count(*) AS count FROM street_reports GROUP BY ALL
 """
 
 MONTHLY_WINDOW_COUNTS = f"""
-WITH r AS (SELECT {_STREET_D} AS districtName, month, crime_type AS crimeType, published_at, {_idx('month')} AS m
-           FROM street_reports WHERE {_valid('month')}),
+WITH r AS (SELECT {STREET_DISTRICT} AS districtName, month, crime_type AS crimeType, published_at, {month_index_sql('month')} AS m
+           FROM street_reports WHERE {valid_month_sql('month')}),
 g AS (SELECT published_at, max(m) AS mx FROM r GROUP BY published_at),
 w AS (SELECT published_at,
              max(mx) OVER (ORDER BY published_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm FROM g)
@@ -18,8 +18,8 @@ FROM r JOIN w USING (published_at) WHERE wm IS NULL OR m >= wm GROUP BY ALL
 """
 
 OUTCOME_STATUS = f"""
-WITH c AS (SELECT crime_id, {_STREET_D} AS districtName, month, outcome_type FROM outcome_reports
-           WHERE crime_id IS NOT NULL AND outcome_type IS NOT NULL AND {_valid('month')}),
+WITH c AS (SELECT crime_id, {STREET_DISTRICT} AS districtName, month, outcome_type FROM outcome_reports
+           WHERE crime_id IS NOT NULL AND outcome_type IS NOT NULL AND {valid_month_sql('month')}),
 l AS (SELECT crime_id, districtName, max(month) AS latestMonth FROM c GROUP BY ALL)
 SELECT l.crime_id AS crimeId, l.districtName, l.latestMonth, max(c.outcome_type) AS latestOutcome
 FROM l JOIN c ON c.crime_id = l.crime_id AND c.districtName = l.districtName AND c.month = l.latestMonth
@@ -48,8 +48,8 @@ VALIDATE_STREET_STREAM = VALIDATE_STREET_FEED
 INGEST_CRIMES_STREAM = CRIMES_CTE + "SELECT * FROM crimes"
 
 BOUNDED_OUTCOME_JOIN = f"""
-WITH street AS (SELECT *, {_STREET_D} AS districtName FROM street_reports),
-outcomes AS (SELECT *, {_STREET_D} AS districtName FROM outcome_reports)
+WITH street AS (SELECT *, {STREET_DISTRICT} AS districtName FROM street_reports),
+outcomes AS (SELECT *, {STREET_DISTRICT} AS districtName FROM outcome_reports)
 SELECT s.crime_id AS crimeId, s.districtName, s.latitude, s.longitude, s.crime_type AS crimeType,
        coalesce(o.outcome_type, s.last_outcome_category) AS lastOutcome
 FROM street s LEFT JOIN outcomes o
