@@ -41,12 +41,17 @@ def top_locations(street: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Locations holding at least ``min_share`` of their district's located rows.
 
     Counts per (district, location) are exact and come from a map-side combined
-    aggregation; the district totals are summed from those counts.
+    aggregation; the district totals are summed from those counts and joined
+    back (one row per district, broadcast after a size check), so no task has
+    to hold all locations of a busy district.
     """
     located = street.where(F.col("location").isNotNull())
     counts = located.groupBy("districtName", "location").agg(F.count(F.lit(1)).alias("approxCount"))
-    total = F.sum("approxCount").over(Window.partitionBy("districtName"))
-    return counts.withColumn("_n", total).where(F.col("approxCount") >= F.lit(min_share) * F.col("_n")).drop("_n")
+    totals = counts.groupBy("districtName").agg(F.sum("approxCount").alias("_n"))
+    joined = counts.join(broadcast_if_small(totals), "districtName")
+    return joined.where(F.col("approxCount") >= F.lit(min_share) * F.col("_n")).select(
+        "districtName", "location", "approxCount"
+    )
 
 
 def sample_by_district(street: DataFrame, fraction: float = 0.01, seed: int = 17,
