@@ -98,3 +98,15 @@ def test_connected_components_on_a_long_chain(spark):
     e = spark.createDataFrame([("c", i + 1, i) for i in range(n - 1)], "g string, src int, dst int")
     labels = {r.id: r.label for r in connected_components(v, e, ["g"]).collect()}
     assert set(labels.values()) == {0} and len(labels) == n
+
+
+def test_scale_settings_size_shuffles_from_input(spark):
+    from crimescope.plans.settings import ADVISORY_PARTITION_BYTES, apply_settings, scale_settings
+
+    big = scale_settings(100 * 10**12, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == math.ceil(100 * 10**12 / ADVISORY_PARTITION_BYTES)
+    small = scale_settings(10**6, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    apply_settings(spark, {"spark.sql.shuffle.partitions": before})
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
