@@ -13,11 +13,11 @@ def is_plain_decimal(text: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    """True for a non-null text that is empty or only white space."""
-    return F.coalesce(F.regexp_replace(text, r"^\s+$", "") == F.lit(""), F.lit(False))
+    """True for a non-null text that is empty or only white space (Unicode)."""
+    return F.coalesce(F.regexp_replace(text, r"(?U)^\s+$", "") == F.lit(""), F.lit(False))
 
 
 def canonical_text(text: Column) -> Column:
-    """White space trimmed at both ends, inner runs made one space, lower-cased."""
-    squeezed = F.regexp_replace(text, r"\s+", " ")
+    """White space (Unicode) trimmed at both ends, inner runs made one space, lower-cased."""
+    squeezed = F.regexp_replace(text, r"(?U)\s+", " ")
     return F.lower(F.regexp_replace(squeezed, r"^ | $", ""))

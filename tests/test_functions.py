@@ -110,3 +110,9 @@ def test_scale_settings_size_shuffles_from_input(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     apply_settings(spark, {"spark.sql.shuffle.partitions": before})
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_text_forms_treat_unicode_space_as_space(spark):
+    assert one(spark, canonical_text, "\u00a0Burglary\u2003 ") == "burglary"
+    assert one(spark, canonical_text, "Theft\u00a0\u00a0(other)") == "theft (other)"
+    assert one(spark, is_blank, "\u00a0\u2003") is True
