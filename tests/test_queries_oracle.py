@@ -87,3 +87,25 @@ def test_query_matches_sql(spark, data_dir, name):
     for tables in table_dirs(data_dir):
         names, rows = duckdb_rows(tables, statement)
         assert_same_bag(fn(spark, tables), names, rows)
+
+
+@pytest.mark.parametrize("district", ["city of brackmoor", "City of Brackmoor", "city-of-brackmoor", ""])
+def test_district_filter_matches_sql(spark, data_dir, district):
+    tables = os.path.join(data_dir, "sf0.01")
+    statement = sql.CRIMES_CTE + """
+    SELECT districtName, crimeType, count(*) AS count FROM crimes WHERE districtName = $district
+    GROUP BY districtName, crimeType
+    """
+    from tests.helpers import duckdb_connection
+
+    con = duckdb_connection(tables)
+    try:
+        cur = con.execute(statement, {"district": district})
+        names, rows = [d[0] for d in cur.description], cur.fetchall()
+    finally:
+        con.close()
+    got = q.district_crime_report(spark, tables, district)
+    assert_same_bag(got, names, rows)
+    assert (len(rows) > 0) == (district == "city of brackmoor")
+    counts = [r["count"] for r in got.collect()]
+    assert counts == sorted(counts, reverse=True)
