@@ -127,6 +127,10 @@ def month_index_sql(m):
     return f"CASE WHEN {valid_month_sql(m)} THEN {_IDX.format(m=m)} END"
 
 
+# Unicode white space for RE2 (DuckDB's regular expressions).
+WHITE_SPACE = r"[\s\x{85}\p{Z}]"
+
+
 def plain_decimal_sql(x):
     """DuckDB: true when ``x`` is a plain decimal number text."""
     return _DEC.format(x=x)
@@ -287,10 +291,10 @@ FROM p WHERE lsoa_code IS NOT NULL AND lsoa_name IS NOT NULL
 GROUP BY lsoa_code HAVING count(*) >= 2
 """
 
-CRIME_TYPE_VARIANTS = """
+CRIME_TYPE_VARIANTS = f"""
 WITH r AS (SELECT crime_type AS crimeType, count(*) AS rowCount FROM street_reports
            WHERE crime_type IS NOT NULL GROUP BY ALL),
-c AS (SELECT *, lower(trim(regexp_replace(crimeType, '\\s+', ' ', 'g'))) AS canonicalType FROM r)
+c AS (SELECT *, lower(trim(regexp_replace(crimeType, '{WHITE_SPACE}+', ' ', 'g'))) AS canonicalType FROM r)
 SELECT crimeType, canonicalType, rowCount, count(*) OVER (PARTITION BY canonicalType) AS variants FROM c
 """
 
@@ -320,7 +324,7 @@ SELECT * FROM (
       CASE WHEN {_BAD_COORDS} THEN 'bad_coordinates' END,
       CASE WHEN {STREET_DISTRICT} = '' THEN 'bad_file' END,
       CASE WHEN NOT {valid_month_sql('month')} THEN 'bad_month' END,
-      CASE WHEN crime_type IS NULL OR trim(crime_type) = '' THEN 'missing_crime_type' END
+      CASE WHEN crime_type IS NULL OR regexp_full_match(crime_type, '{WHITE_SPACE}*') THEN 'missing_crime_type' END
     ], lambda x: x IS NOT NULL) AS reasons
   FROM street_reports)
 WHERE len(reasons) > 0
@@ -332,8 +336,8 @@ SELECT * FROM (
       CASE WHEN {_BAD_COORDS} THEN 'bad_coordinates' END,
       CASE WHEN {STREET_DISTRICT} = '' THEN 'bad_file' END,
       CASE WHEN NOT {valid_month_sql('month')} THEN 'bad_month' END,
-      CASE WHEN crime_id IS NULL OR trim(crime_id) = '' THEN 'missing_crime_id' END,
-      CASE WHEN outcome_type IS NULL OR trim(outcome_type) = '' THEN 'missing_outcome' END
+      CASE WHEN crime_id IS NULL OR regexp_full_match(crime_id, '{WHITE_SPACE}*') THEN 'missing_crime_id' END,
+      CASE WHEN outcome_type IS NULL OR regexp_full_match(outcome_type, '{WHITE_SPACE}*') THEN 'missing_outcome' END
     ], lambda x: x IS NOT NULL) AS reasons
   FROM outcome_reports)
 WHERE len(reasons) > 0
@@ -597,7 +601,7 @@ WHERE s.crime_id IS NOT NULL AND {valid_month_sql('s.month')} AND s.month <= '20
 def _null_profile(table, columns, text_columns):
     parts = []
     for c in columns:
-        blank = f"count(*) FILTER (WHERE trim({c}, ' \t\n\r') = '')" if c in text_columns else "0"
+        blank = f"count(*) FILTER (WHERE regexp_full_match({c}, '{WHITE_SPACE}*'))" if c in text_columns else "0"
         parts.append(
             f"SELECT '{table}' AS tableName, '{c}' AS columnName, count(*) AS rowCount, "
             f"count(*) FILTER (WHERE {c} IS NULL) AS nullCount, {blank} AS blankCount, "
@@ -618,7 +622,7 @@ COLUMN_NULL_PROFILE = (
 )
 
 CRIME_TYPE_FIRST_SEEN = FEEDS_CTE + f"""
-SELECT crime_type AS crimeType, lower(trim(regexp_replace(crime_type, '\\s+', ' ', 'g'))) AS canonicalType,
+SELECT crime_type AS crimeType, lower(trim(regexp_replace(crime_type, '{WHITE_SPACE}+', ' ', 'g'))) AS canonicalType,
        min(CASE WHEN {valid_month_sql('month')} THEN month END) AS firstMonth,
        max(CASE WHEN {valid_month_sql('month')} THEN month END) AS lastMonth,
        count(*) AS rowCount, count(DISTINCT districtName) AS districts
