@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimescope.llm import decontamination, language, mixing, quality, token_counts, url_rules, warc
+from crimescope.llm import decontamination, embeddings, language, mixing, quality, token_counts, url_rules, warc
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -30,6 +30,11 @@ def _fold(id_col: str, folds: int):
     return F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(folds))
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors within each label."""
+    return embeddings.near_duplicates(_table(spark, folder, "embeddings"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labels."""
     documents = _table(spark, folder, "documents")
