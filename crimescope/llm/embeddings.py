@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crimescope.operators.graph import connected_components
+from crimescope.llm.components import star_components
 from crimescope.plans.workspace import checkpoint_root
 
 THRESHOLD = 0.98
@@ -154,8 +154,7 @@ def near_duplicates(
         .sortWithinPartitions("pass", "kind", "code", "id")
     )
     links = _each_length(pairs, _neighbours(window, threshold), "src long, dst long").distinct().checkpoint()
-    linked = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    components = connected_components(linked, links, []).withColumnRenamed("label", "component")
+    components = star_components(links)
 
     # Each block of a component meets each other block, and itself, once.
     blocks = F.ceil(F.col("members") / BLOCK_ROWS)

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimescope.llm import decontamination, embeddings, language, mixing, quality, token_counts, url_rules, warc
+from crimescope.llm import decontamination, embeddings, language, mixing, quality, shingle_join, token_counts, url_rules, warc
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -60,6 +60,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "ambiguous", "runner_up")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.near_duplicates(_table(spark, folder, "documents"), shingle=3, percent=90)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of the URL rules on every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
