@@ -193,3 +193,16 @@ def score(documents: DataFrame, model: QualityModel | None, id_col: str = "doc_i
 
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(predict, f"id {kind}, score double, passages long, top_passage long").withColumnRenamed("id", id_col)
+
+
+def keep_good(documents: DataFrame, model: QualityModel | None, threshold: float, text_col: str = "text") -> DataFrame:
+    """The rows, all columns, whose text scores ``threshold`` or more; all rows
+    if there is no model."""
+    if model is None:
+        return documents
+
+    def good(batches):
+        for part, data, at in text_slices(batches, text_col):
+            yield part.filter(pa.array(model.forward(*passages(data, at))["score"] >= threshold))
+
+    return documents.mapInArrow(good, documents.schema)

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimescope.llm import decontamination, embeddings, language, mixing, quality, shingle_join, token_counts, url_rules, warc
+from crimescope.llm import decontamination, embeddings, language, mixing, quality, repeated_text, shingle_join, token_counts, url_rules, warc
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -80,6 +80,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that repeat 50 bytes or more of an earlier one."""
+    cut = repeated_text.remove_repeats(_table(spark, folder, "documents"), keep_text=False)
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document; the tokenizer's folder defaults to TOKENIZER_DIR."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
