@@ -15,7 +15,6 @@ equal surroundings are reduced inside every task first, so a passage that
 stands in a third of all documents does not pile up in one task.
 """
 
-import gc
 import hashlib
 
 import numpy as np
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crimescope.llm.grams import PrefixHash, text_slices, winnow
+from crimescope.llm.storage import free_shuffles
 from crimescope.plans.workspace import checkpoint_root
 
 SPAN_BYTES = 50
@@ -33,12 +33,6 @@ GRAM_BYTES = 16
 SORTED_ROWS = 1 << 16
 
 
-def free_shuffles(spark) -> None:
-    """Lets Spark delete the shuffle files of steps that are done with."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def _bucketed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row per bucket, each column's values packed."""
     order = np.argsort(bucket, kind="stable")

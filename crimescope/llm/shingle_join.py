@@ -9,8 +9,10 @@ Every candidate is verified on the whole sets.
 
 Large groups of near copies would still give a pair for any two members. Since
 groups are wanted, not pairs, each indexed bucket first compares its members
-with one of them only; buckets whose members are all connected by then have
-nothing left to tell, and only the others go on to the exact comparison.
+with its most typical one only; buckets whose members are all connected by then
+have nothing left to tell, and only the others go on to the exact comparison.
+Nowhere do two texts meet whose sizes, or whose shingles ahead of the first
+shared one, rule out that they are similar enough.
 """
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from crimescope.llm.components import star_components
 from crimescope.llm.grams import WHITE_SPACE, byte_table, gram_hashes, mix, text_slices, word_hashes
+from crimescope.llm.storage import free_shuffles
 from crimescope.plans.workspace import checkpoint_root
 
 # Shingles are counted in so many slots; a shared slot only worsens the order.
@@ -27,8 +30,6 @@ COUNT_SLOTS = 1 << 20
 COUNT_PARTS = 64
 # A shingle in more prefixes than this is frequent.
 FREQUENT = 24
-# Times that each bucket is compared with one of its members.
-STAR_ROUNDS = 3
 
 
 def shingle_sets(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +118,7 @@ def _sets(texts: DataFrame, size: int, kind: str) -> DataFrame:
     return texts.mapInArrow(sets, f"id {kind}, shingles binary")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int, kind: str) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int, kind: str) -> DataFrame:
     """Pairs (src, dst) whose whole sets are similar enough."""
 
     def similar(batches):
@@ -132,6 +133,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int, kind: str) -> Dat
                 [batch.column(k).filter(pa.array(good, pa.bool_())) for k in (0, 1)], names=["src", "dst"]
             )
 
+    pairs = pairs.checkpoint()
+    paired = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    sets = _sets(texts.join(paired, "id"), size, kind).checkpoint()
+    free_shuffles(texts.sparkSession)
     one = sets.select(F.col("id").alias("src"), F.col("shingles").alias("a"))
     other = sets.select(F.col("id").alias("dst"), F.col("shingles").alias("b"))
     return pairs.join(one, "src").join(other, "dst").select("src", "dst", "a", "b").mapInArrow(similar, f"src {kind}, dst {kind}")
@@ -159,51 +164,71 @@ def near_duplicates(
     read = _prefixes(texts, shingle, percent, kind).checkpoint()
     equal = ["n", "mark", "mark2"]
     groups = read.where("n > 0").groupBy(*equal).agg(F.min("id").alias("rep"), F.min_by("prefix", "id").alias("prefix"))
-    entries = groups.select(F.col("rep").alias("id"), "n", F.explode("prefix").alias("token"))
+    entries = groups.select(F.col("rep").alias("id"), "n", F.posexplode("prefix").alias("at", "token"))
     shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     index = entries.join(shared, "token").checkpoint()
-    involved = index.select("id").distinct().checkpoint()
-    sets = _sets(texts.join(involved, "id"), shingle, kind).checkpoint()
-
-    close = f"least(n, n2) * 100 >= greatest(n, n2) * {percent}"
-    links = None
-    components = involved.withColumn("component", F.col("id"))
-    for turn in range(STAR_ROUNDS + 1):
-        placed = index.join(components, "id")
-        open_tokens = placed.groupBy("token").agg(
-            F.min("component").alias("_low"), F.max("component").alias("_high"), F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "n", "component")).alias("_centre"),
-        ).where("_low <> _high")
-        if turn < STAR_ROUNDS:
-            candidates = placed.join(open_tokens, "token").select(
-                "id", "n", "component", F.col("_centre.id").alias("id2"), F.col("_centre.n").alias("n2"), F.col("_centre.component").alias("component2"),
-            )
-        else:
-            candidates = _all_candidates(placed.join(open_tokens.select("token"), "token"))
-        pairs = candidates.where(f"component <> component2 and {close}").select(F.least("id", "id2").alias("src"), F.greatest("id", "id2").alias("dst")).distinct()
-        found = _verified(pairs, sets, percent, kind).checkpoint()
-        if found.isEmpty():
-            continue
-        links = found if links is None else links.unionByName(found)
-        linked = star_components(links)
-        components = involved.join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component")).checkpoint()
+    free_shuffles(documents.sparkSession)
+
+    placed = index.withColumn("component", F.col("id"))
+    # The fewer rarer shingles a text has before this one, the more typical it is.
+    typical = placed.groupBy("token").agg(F.min(F.struct("at", "id", "n")).alias("_typical"))
+    centres = typical.select("token", *(F.col("_typical")[c].alias(f"{c}2") for c in ("id", "n", "at")))
+    links = _verified(_pairs(_meet(placed, centres, ["token"], percent)), texts, shingle, percent, kind).checkpoint()
+    components = _components(index, links)
+    placed = index.join(components, "id")
+    more = _verified(_all_pairs(placed, percent), texts, shingle, percent, kind).checkpoint()
+    if not more.isEmpty():
+        components = _components(index, links.unionByName(more))
+    free_shuffles(documents.sparkSession)
     known = groups.select(*equal, "rep").join(components.withColumnRenamed("id", "rep"), "rep", "left").select(*equal, F.coalesce("component", "rep").alias("component"))
     return read.join(known, equal, "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
 
 
-def _all_candidates(placed: DataFrame) -> DataFrame:
+def _components(index: DataFrame, links: DataFrame) -> DataFrame:
+    """The component of every text in the index."""
+    found = index.select("id").distinct().join(star_components(links), "id", "left")
+    return found.select("id", F.coalesce("component", "id").alias("component")).checkpoint()
+
+
+def _meet(one: DataFrame, other: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """Joins entries (id, n, at) with others (id2, n2, at2) of equal keys that can
+    be similar enough: if the key is the first shingle that two sets share, they
+    share none of those before it."""
+    other = other.select(*(F.col(k).alias(f"_{k}") for k in keys), *(c for c in other.columns if c not in keys))
+    most = F.least(F.col("n") - F.col("at"), F.col("n2") - F.col("at2"))
+    rule = (F.col("id") != F.col("id2")) & (most * 100 >= (F.col("n") + F.col("n2") - most) * percent)
+    if "component2" in other.columns:
+        rule &= (F.col("component") != F.col("component2")) & (F.col("id") < F.col("id2"))
+    for k in keys:
+        rule &= F.col(k) == F.col(f"_{k}")
+    return one.join(other, rule)
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.least("id", "id2").alias("src"), F.greatest("id", "id2").alias("dst")).distinct()
+
+
+def _mixed(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Entries whose bucket holds texts of several components."""
+    several = entries.groupBy(*keys).agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high")
+    return entries.join(several.select(*keys), keys)
+
+
+def _all_pairs(placed: DataFrame, percent: int) -> DataFrame:
     """All pairs of texts in different components that share a rare shingle or
-    two frequent ones."""
-    columns = ["id", "n", "component"]
+    two frequent ones and can be similar enough."""
+    columns = ["id", "n", "component", "at"]
+    placed = _mixed(placed, ["token"])
     rare = placed.where(F.col("texts") <= FREQUENT).select("token", F.lit(0).cast("long").alias("token2"), *columns)
-    frequent = placed.where(F.col("texts") > FREQUENT).groupBy(*columns).agg(F.array_sort(F.collect_list("token")).alias("tokens"))
-    combined = (
-        frequent.select(*columns, "tokens", F.posexplode("tokens").alias("at", "token"))
-        .select("token", F.explode(F.slice("tokens", F.col("at") + 2, F.size("tokens"))).alias("token2"), *columns)
+    frequent = placed.where(F.col("texts") > FREQUENT).groupBy("id", "n", "component").agg(
+        F.array_sort(F.collect_list(F.struct("at", "token"))).alias("tokens")
+    )
+    combined = frequent.select("id", "n", "component", "tokens", F.posexplode("tokens").alias("place", "first")).select(
+        F.col("first.token").alias("token"), F.explode(F.slice("tokens", F.col("place") + 2, F.size("tokens"))).alias("second"),
+        "id", "n", "component", F.col("first.at").alias("at"),
     )
-    both = rare.unionByName(combined)
-    mixed = both.groupBy("token", "token2").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high").select("token", "token2")
-    both = both.join(mixed, ["token", "token2"])
-    other = both.select("token", "token2", *(F.col(c).alias(f"{c}2") for c in columns))
-    return both.join(other, ["token", "token2"]).where("id < id2").select(*columns, "id2", "n2", "component2")
+    keys = ["token", "token2"]
+    entries = _mixed(rare.unionByName(combined.select("token", F.col("second.token").alias("token2"), *columns)), keys)
+    return _pairs(_meet(entries, entries.select(*keys, *(F.col(c).alias(f"{c}2") for c in columns)), keys, percent))
