@@ -89,7 +89,7 @@ def _anchors(span: int, gram: int, buckets: int):
     return anchors
 
 
-def _shared(batches):
+def _shared(batches, buckets: int):
     found = _gathered(batches, {"prints": np.uint64, "ids": np.int64, "places": np.uint32, "states": np.uint8})
     if not len(found["ids"]):
         return
@@ -102,11 +102,17 @@ def _shared(batches):
         ids = found["ids"][open_]
         several = _spread(ids[cuts[:-1]] != ids[cuts[1:] - 1], cuts)
         shared[open_] = several | (found["states"][open_] == 1)
-    yield from _per_id(found["ids"][shared], {"places": found["places"][shared]})
+    yield _by_id(found["ids"][shared], {"places": found["places"][shared]}, buckets)
 
 
-def _per_id(ids: np.ndarray, columns: dict[str, np.ndarray]):
-    """One row per id with its values packed."""
+def _by_id(ids: np.ndarray, columns: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
+    return _bucketed(ids.astype(np.uint64) % np.uint64(buckets), {"ids": ids, **columns})
+
+
+def _per_id(batches, kinds: dict):
+    """One row per id with its values packed, from all packed values of a partition."""
+    columns = _gathered(batches, {"ids": np.int64, **kinds})
+    ids = columns.pop("ids")
     order = np.argsort(ids, kind="stable")
     cuts = _groups(ids[order])
     for a in range(0, len(cuts) - 1, 10_000):
@@ -119,15 +125,15 @@ def _per_id(ids: np.ndarray, columns: dict[str, np.ndarray]):
 
 
 def _around(span: int, gram: int, buckets: int):
-    """The bytes around every shared anchor: all strings of ``span`` bytes that
-    hold it. Of equal surroundings in a slice, only that of the least id is
+    """The bytes around every shared anchor: all strings of ``span`` bytes whose
+    first least gram it is. Of equal surroundings in a slice, only that of the least id is
     sent on to be sorted; the others are repeats of it (state 2)."""
     side = span - gram
     width = span + side
 
     def around(batches):
         for part, data, at in text_slices(batches, "text"):
-            lists = [np.unique(np.frombuffer(b"".join(x), np.uint32)) for x in part.column(2).to_pylist()]
+            lists = [np.unique(np.frombuffer(x, np.uint32)) for x in part.column(2).to_pylist()]
             row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
             if not len(row):
                 continue
@@ -135,6 +141,13 @@ def _around(span: int, gram: int, buckets: int):
             inside = place + gram <= np.diff(at)[row]
             row, place = row[inside], place[inside]
             before, after = np.minimum(place, side), np.minimum(np.diff(at)[row] - place, span)
+            grams = PrefixHash(data).windows(gram)
+            here = at[row] + place
+            for step in range(side, 0, -1):
+                lesser = grams[np.maximum(here - step, 0)] <= grams[here]
+                before = np.where(lesser & (step <= place), np.minimum(before, step - 1), before)
+                lesser = grams[np.minimum(here + step, len(grams) - 1)] < grams[here]
+                after = np.where(lesser & (place + step + gram <= np.diff(at)[row]), np.minimum(after, step + gram - 1), after)
             padded = np.concatenate([np.zeros(side, np.uint8), data, np.zeros(span, np.uint8)])
             text = np.lib.stride_tricks.sliding_window_view(padded, width)[at[row] + place].copy()
             column = np.arange(width)
@@ -190,7 +203,7 @@ def _sorted_suffixes(text: np.ndarray, ids: np.ndarray, before: np.ndarray, afte
     return first, last
 
 
-def _repeats(span: int, gram: int):
+def _repeats(span: int, gram: int, buckets: int):
     side = span - gram
     kinds = {"prints": np.uint64, "ids": np.int64, "places": np.uint32, "edges": np.uint16, "texts": np.uint8}
 
@@ -215,7 +228,7 @@ def _repeats(span: int, gram: int):
             start[rows], end[rows] = place[rows] - side + first, place[rows] - side + last + span
             a = b
         found = end > start
-        yield from _per_id(held["ids"][found], {"starts": start[found].astype(np.uint32), "ends": end[found].astype(np.uint32)})
+        yield _by_id(held["ids"][found], {"starts": start[found].astype(np.uint32), "ends": end[found].astype(np.uint32)}, buckets)
 
     return repeats
 
@@ -251,14 +264,15 @@ def remove_repeats(
     sent = "bucket int, prints binary, ids binary, places binary"
     shared = (
         named.mapInArrow(_anchors(span, GRAM_BYTES, buckets), f"{sent}, states binary").repartition(buckets, "bucket")
-        .mapInArrow(_shared, "id long, places binary").groupBy("id").agg(F.collect_list("places").alias("places")).checkpoint()
+        .mapInArrow(lambda x: _shared(x, buckets), "bucket int, ids binary, places binary").repartition(buckets, "bucket")
+        .mapInArrow(lambda x: _per_id(x, {"places": np.uint32}), "id long, places binary").checkpoint()
     )
     free_shuffles(spark)
     removed = (
         named.join(shared, "id").select("id", "text", "places")
         .mapInArrow(_around(span, GRAM_BYTES, buckets), f"{sent}, edges binary, texts binary").repartition(buckets, "bucket")
-        .mapInArrow(_repeats(span, GRAM_BYTES), "id long, starts binary, ends binary")
-        .groupBy("id").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends")).checkpoint()
+        .mapInArrow(_repeats(span, GRAM_BYTES, buckets), "bucket int, ids binary, starts binary, ends binary").repartition(buckets, "bucket")
+        .mapInArrow(lambda x: _per_id(x, {"starts": np.uint32, "ends": np.uint32}), "id long, starts binary, ends binary").checkpoint()
     )
     free_shuffles(spark)
 
@@ -268,7 +282,7 @@ def remove_repeats(
             for text, starts, ends in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 text, spans = text.encode(), []
                 if starts:
-                    spans = _merged(*(np.frombuffer(b"".join(x), np.uint32).astype(np.int64) for x in (starts, ends)))
+                    spans = _merged(*(np.frombuffer(x, np.uint32).astype(np.int64) for x in (starts, ends)))
                     spans = [(a, min(b, len(text))) for a, b in spans if a < len(text)]
                 edges = [0, *(x for s in spans for x in s), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
