@@ -8,7 +8,7 @@ Feed months are kept as text. Arithmetic on them goes through a month index,
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-VALID_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+VALID_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def is_valid_month(month: Column) -> Column:

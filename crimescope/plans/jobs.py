@@ -121,7 +121,7 @@ def refresh_all_reports(spark: SparkSession, feed_root: str, out_dir: str,
                         run_id: Optional[str] = None) -> DataFrame:
     """Rebuilds the crimes table from the feeds, then writes the four reports.
 
-    The table goes to a new folder, ``<out_dir>/crimes-<run_id>``, and is
+    The table goes to a new folder, ``<out_dir>/crimes-<run_id>-<attempt>``, and is
     complete before any report is written; the reports read only that table,
     never the CSV feeds. Each report replaces its earlier file, and the
     one-row table ``<out_dir>/current`` names the run the reports come from,
@@ -133,7 +133,8 @@ def refresh_all_reports(spark: SparkSession, feed_root: str, out_dir: str,
 
     run_id = run_id or uuid.uuid4().hex[:12]
     out = out_dir.rstrip("/")
-    crimes_path = f"{out}/crimes-{run_id}"
+    # A name of its own per attempt, so a stopped run can start again under its id.
+    crimes_path = f"{out}/crimes-{run_id}-{uuid.uuid4().hex[:6]}"
     crimes = ingest_crimes(spark, feed_root, crimes_path)
     written = {
         "crimeTypes": export_crime_types(crimes, f"{out}/{REPORT_FILES['crimeTypes']}"),
@@ -166,8 +167,8 @@ def quarantine_feed(rows: DataFrame, checks, out: str) -> DataFrame:
 
     Both tables come from one scan and one write, partitioned by the check's
     result; each partition folder reads as a table of its own. Earlier output
-    at ``out`` is replaced. Returns the quarantine read back; ``reason_counts``
-    of it gives the rows per reason.
+    at ``out`` is replaced. The rows per reason go to ``<out>/reason_counts``.
+    Returns the quarantine read back.
     """
     from crimescope.operators import quality
 
@@ -176,7 +177,9 @@ def quarantine_feed(rows: DataFrame, checks, out: str) -> DataFrame:
         "checked", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
     )
     labelled.write.mode("overwrite").partitionBy("checked").parquet(out)
-    return read_checked(rows.sparkSession, out, "quarantine", checked.schema)
+    quarantine = read_checked(rows.sparkSession, out, "quarantine", checked.schema)
+    quality.reason_counts(quarantine).coalesce(1).write.mode("overwrite").parquet(f"{out}/reason_counts")
+    return quarantine
 
 
 def read_checked(spark: SparkSession, out: str, part: str, schema: StructType) -> DataFrame:
@@ -185,6 +188,8 @@ def read_checked(spark: SparkSession, out: str, part: str, schema: StructType) -
 
     try:
         df = spark.read.schema(schema).parquet(f"{out}/checked={part}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         df = spark.createDataFrame([], schema)
     return df if part == "quarantine" else df.drop("reasons")

@@ -32,7 +32,9 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     full = StructType(list(schema.fields) + [StructField(BATCH, LongType(), True)])
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 

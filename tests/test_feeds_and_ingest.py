@@ -31,36 +31,34 @@ def outcome_line(cid, outcome, month="2018-01"):
     return ",".join([cid, month, "Force", "Force", "-2.0", "51.0", "On or near X", "E01", "Area 001A", outcome])
 
 
-# Made-up incident ids and coordinates rebuilding the two-district sample feed:
-# (id, district, latitude, longitude, type, street outcome, outcome-feed value or None).
+# Invented for these tests: two districts with matched and unmatched incidents
+# and outcomes that differ from the incident's own status.
+# (id, district, latitude, longitude, type, own status, outcome recorded or None)
 SAMPLE = [
-    ("b50f13e7", "avon-and-somerset", "51.128914", "-3.002232", "Public order", "Court result unavailable", "Offender sent to prison"),
-    ("fe3a7f94", "avon-and-somerset", "51.494095", "-2.580475", "Violence and sexual offences", "Court result unavailable", "Offender fined"),
-    ("bb6612b9", "avon-and-somerset", "51.457338", "-2.584125", "Violence and sexual offences", "Offender given community sentence", "Offender given community sentence"),
-    ("83b2c53d", "avon-and-somerset", "51.448187", "-2.588930", "Criminal damage and arson", "Status update unavailable", None),
-    ("ff3898c3", "avon-and-somerset", "51.452224", "-2.588924", "Other theft", "Status update unavailable", None),
-    ("768fbb0c", "avon-and-somerset", "51.451790", "-2.587609", "Other theft", "Status update unavailable", None),
-    ("3c050f58", "bedfordshire", "51.874705", "-0.514586", "Drugs", "Offender given a caution", "Offender given a caution"),
-    ("fad8a5e7", "bedfordshire", "51.875922", "-0.512004", "Vehicle crime", "Investigation complete; no suspect identified", "Investigation complete; no suspect identified"),
-    ("6bde364a", "bedfordshire", "51.875240", "-0.514961", "Vehicle crime", "Investigation complete; no suspect identified", "Investigation complete; no suspect identified"),
-    ("8262ecc0", "bedfordshire", "51.871828", "-0.515335", "Vehicle crime", "Investigation complete; no suspect identified", "Investigation complete; no suspect identified"),
-    ("1f35bac7", "bedfordshire", "51.877104", "-0.512313", "Violence and sexual offences", "Unable to prosecute suspect", None),
-    ("c7ff3991", "bedfordshire", "51.874705", "-0.514586", "Violence and sexual offences", "Unable to prosecute suspect", "Unable to prosecute suspect"),
+    ("inc-a1", "north-fenmoor", "50.100000", "-1.250000", "Robbery", "Under investigation", "Suspect charged"),
+    ("inc-a2", "north-fenmoor", "50.110500", "-1.260000", "Burglary", "Under investigation", None),
+    ("inc-a3", "north-fenmoor", "50.120000", "-1.270000", "Burglary", "Awaiting court outcome", "Awaiting court outcome"),
+    ("inc-a4", "north-fenmoor", "50.130000", "-1.280500", "Shoplifting", "Under investigation", "Local resolution"),
+    ("inc-b1", "oxmere", "52.400000", "0.300000", "Drugs", "Formal action not in the public interest", None),
+    ("inc-b2", "oxmere", "52.410000", "0.310000", "Drugs", "Under investigation", "Offender given a drugs possession warning"),
+    ("inc-b3", "oxmere", "52.420000", "0.320000", "Drugs", "Local resolution", "Local resolution"),
+    ("inc-b4", "oxmere", "52.430000", "0.330000", "Burglary", "Under investigation", None),
+    ("inc-b5", "oxmere", "52.440000", "0.340000", "Bicycle theft", "Under investigation", "Suspect charged"),
 ]
 
 
 @pytest.fixture()
 def sample_tree(tmp_root):
     root = os.path.join(tmp_root, "feeds")
-    for slug in ("avon-and-somerset", "bedfordshire"):
+    for slug in ("north-fenmoor", "oxmere"):
         rows = [r for r in SAMPLE if r[1] == slug]
         lines = [STREET_HEAD]
         for i, (cid, _, lat, lon, ctype, own, _) in enumerate(rows):
             lines.append(street_line(cid, ctype, own, lat, lon, fields=11 if i == len(rows) - 1 else 12))
         write(root, f"2018-01/2018-01-{slug}-street.csv", lines)
         outs = [OUT_HEAD] + [outcome_line(r[0], r[6]) for r in rows if r[6] is not None]
-        if slug == "avon-and-somerset":
-            outs += [outcome_line("00000001", "Offender fined"), outcome_line("00000002", "Offender fined")]
+        if slug == "oxmere":
+            outs += [outcome_line("no-incident-1", "Suspect charged"), outcome_line("no-incident-2", "")]
         write(root, f"2018-01/2018-01-{slug}-outcomes.csv", outs)
     return root
 
@@ -80,26 +78,22 @@ def test_sample_reports(spark, sample_tree, tmp_root):
     crimes = jobs.ingest_crimes(spark, sample_tree, os.path.join(tmp_root, "crimes"))
     counts = [tuple(r) for r in reports.district_crime_report(crimes).collect()]
     assert sorted(counts) == sorted([
-        ("avon and somerset", "Other theft", 2), ("avon and somerset", "Violence and sexual offences", 2),
-        ("avon and somerset", "Public order", 1), ("avon and somerset", "Criminal damage and arson", 1),
-        ("bedfordshire", "Vehicle crime", 3), ("bedfordshire", "Violence and sexual offences", 2),
-        ("bedfordshire", "Drugs", 1),
+        ("north fenmoor", "Burglary", 2), ("north fenmoor", "Robbery", 1), ("north fenmoor", "Shoplifting", 1),
+        ("oxmere", "Drugs", 3), ("oxmere", "Burglary", 1), ("oxmere", "Bicycle theft", 1),
     ])
     # Order: district ascending, count descending.
     keys = [(d, -c) for d, _, c in counts]
     assert keys == sorted(keys)
-    beds = [tuple(r) for r in reports.district_crime_report(crimes, "bedfordshire").collect()]
-    assert beds == [("bedfordshire", "Vehicle crime", 3), ("bedfordshire", "Violence and sexual offences", 2),
-                    ("bedfordshire", "Drugs", 1)]
-    for value in ("Bedfordshire", "avon-and-somerset", "", "nowhere"):
+    one = [tuple(r) for r in reports.district_crime_report(crimes, "oxmere").collect()]
+    assert one == [("oxmere", "Drugs", 3), ("oxmere", "Bicycle theft", 1), ("oxmere", "Burglary", 1)]
+    for value in ("Oxmere", "north-fenmoor", "", "nowhere"):
         assert reports.district_crime_report(crimes, value).count() == 0
-    assert {r[0] for r in reports.crime_types(crimes).collect()} == {
-        "Public order", "Violence and sexual offences", "Criminal damage and arson", "Other theft", "Drugs", "Vehicle crime"}
-    assert {r[0] for r in reports.districts(crimes).collect()} == {"avon and somerset", "bedfordshire"}
+    types = {"Burglary": 3, "Drugs": 3, "Robbery": 1, "Shoplifting": 1, "Bicycle theft": 1}
+    assert {r[0] for r in reports.crime_types(crimes).collect()} == set(types)
+    assert {r[0] for r in reports.districts(crimes).collect()} == {"north fenmoor", "oxmere"}
     by_type = [tuple(r) for r in reports.crime_type_report(crimes).collect()]
-    assert by_type[0] == ("Violence and sexual offences", 4)
-    assert dict(by_type) == {"Violence and sexual offences": 4, "Vehicle crime": 3, "Other theft": 2,
-                             "Criminal damage and arson": 1, "Drugs": 1, "Public order": 1}
+    assert [n for _, n in by_type] == [3, 3, 1, 1, 1]
+    assert dict(by_type) == types
 
 
 def test_file_selection(spark, tmp_root):
@@ -184,5 +178,5 @@ def test_second_ingest_fails(spark, sample_tree, tmp_root):
 
 def test_text_kept_as_given(spark, sample_tree, tmp_root):
     crimes = jobs.ingest_crimes(spark, sample_tree, os.path.join(tmp_root, "crimes"))
-    row = crimes.where("crimeId = '83b2c53d'").first()
-    assert row.longitude == "-2.588930"
+    row = crimes.where("crimeId = 'inc-a4'").first()
+    assert row.longitude == "-1.280500"

@@ -116,3 +116,13 @@ def test_text_forms_treat_unicode_space_as_space(spark):
     assert one(spark, canonical_text, "\u00a0Burglary\u2003 ") == "burglary"
     assert one(spark, canonical_text, "Theft\u00a0\u00a0(other)") == "theft (other)"
     assert one(spark, is_blank, "\u00a0\u2003") is True
+
+
+def test_patterns_take_no_trailing_line_break_and_long_numbers_are_null(spark):
+    from crimescope.functions.geo import cell_index
+    from crimescope.functions.months import is_valid_month
+    from crimescope.functions.text import is_plain_decimal
+
+    row = spark.createDataFrame([("2021-03\n", "51.0\n", "9" * 30 + ".5")], "m string, d string, n string")
+    got = row.select(is_valid_month(row.m), is_plain_decimal(row.d), cell_index(row.n)).first()
+    assert tuple(got) == (False, False, None)

@@ -89,3 +89,15 @@ def test_compaction_keeps_the_table_and_later_batches(spark, data_dir, tmp_root)
     rest = F.col("source_file").isin(files[half:])
     store.apply(street.where(rest), outcomes.where(rest), 2)
     assert bag(store.current()) == bag(build_crimes(street, outcomes))
+
+
+def test_redelivered_file_without_rows_takes_its_rows_away(spark, tmp_root):
+    store = CrimesStore(spark, os.path.join(tmp_root, "emptied"))
+    # Made up for the test.
+    columns = "crimeId string, districtName string, latitude string, longitude string, crimeType string, lastOutcome string, source_file string"
+    street = spark.createDataFrame([("a", "kent", "1", "2", "Drugs", None, "f1"), (None, "kent", "1", "2", "ASB", None, "f1"), ("b", "kent", "1", "2", "Drugs", None, "f2")], columns)
+    none = street.where("false")
+    store.apply(street, none, 0)
+    store.apply(none, none, 1, spark.createDataFrame([("f1", "street")], "source_file string, feed string"))
+    assert [r.crimeId for r in store.current().collect()] == ["b"]
+    assert {r[0] for r in store.ingested_files().collect()} == {"f1", "f2"}
