@@ -118,8 +118,9 @@ def _sets(texts: DataFrame, size: int, kind: str) -> DataFrame:
     return texts.mapInArrow(sets, f"id {kind}, shingles binary")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int, kind: str) -> DataFrame:
-    """Pairs (src, dst) whose whole sets are similar enough."""
+def _verified(pairs: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int, kind: str) -> DataFrame:
+    """Pairs (src, dst) whose whole sets are similar enough. Only pairs that
+    share two shingles in their prefixes, as all similar ones do, get that far."""
 
     def similar(batches):
         for batch in batches:
@@ -133,7 +134,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int, kind:
                 [batch.column(k).filter(pa.array(good, pa.bool_())) for k in (0, 1)], names=["src", "dst"]
             )
 
-    pairs = pairs.checkpoint()
+    prefix = lambda end, name: groups.select(F.col("rep").alias(end), F.col("prefix").alias(name))
+    both = pairs.join(prefix("src", "a"), "src").join(prefix("dst", "b"), "dst")
+    pairs = both.where(F.size(F.array_intersect("a", "b")) >= 2).select("src", "dst").checkpoint()
     free_shuffles(texts.sparkSession)
     paired = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     sets = _sets(texts.join(paired, "id"), size, kind).checkpoint()
@@ -164,7 +167,7 @@ def near_duplicates(
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     read = _prefixes(texts, shingle, percent, kind).checkpoint()
     equal = ["n", "mark", "mark2"]
-    groups = read.where("n > 0").groupBy(*equal).agg(F.min("id").alias("rep"), F.min_by("prefix", "id").alias("prefix"))
+    groups = read.where("n > 0").groupBy(*equal).agg(F.min("id").alias("rep"), F.min_by("prefix", "id").alias("prefix")).checkpoint()
     entries = groups.select(F.col("rep").alias("id"), "n", F.posexplode("prefix").alias("at", "token"))
     shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     index = entries.join(shared, "token").checkpoint()
@@ -174,10 +177,10 @@ def near_duplicates(
     # The fewer rarer shingles a text has before this one, the more typical it is.
     typical = placed.groupBy("token").agg(F.min(F.struct("at", "id", "n")).alias("_typical"))
     centres = typical.select("token", *(F.col("_typical")[c].alias(f"{c}2") for c in ("id", "n", "at")))
-    links = _verified(_pairs(_meet(placed, centres, ["token"], percent)), texts, shingle, percent, kind).checkpoint()
+    links = _verified(_pairs(_meet(placed, centres, ["token"], percent)), groups, texts, shingle, percent, kind).checkpoint()
     components = _components(index, links)
     placed = index.join(components, "id")
-    more = _verified(_all_pairs(placed, percent), texts, shingle, percent, kind).checkpoint()
+    more = _verified(_all_pairs(placed, percent), groups, texts, shingle, percent, kind).checkpoint()
     if not more.isEmpty():
         components = _components(index, links.unionByName(more))
     free_shuffles(documents.sparkSession)
