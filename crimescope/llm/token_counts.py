@@ -8,10 +8,17 @@ count up to a boundary that the next chunk has too, and that is far enough from
 the cut that no cut pretoken or special string can have moved it. If an overlap
 holds no such boundary (one unbroken run of letters, say), it is widened, in
 the extreme to the whole rest of the text.
+
+Other texts are cut before every space that something visible follows, where a
+pretoken always begins. Most pieces are frequent words, which are encoded once
+for a whole batch of texts.
 """
 
 import os
+import re
+from collections import Counter
 from functools import lru_cache
+from itertools import chain, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +26,10 @@ from pyspark.sql import functions as F
 
 CHUNK_CHARS = 1 << 18
 OVERLAP_CHARS = 1 << 10
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 22
+# Pieces that occur so often in a batch are encoded by themselves.
+FREQUENT = 4
+PIECE_START = re.compile(r"(?= \S)")
 
 
 @lru_cache(maxsize=4)
@@ -42,7 +52,22 @@ def _load(name: str, definition: bytes):
 
 def _can_splice(tokenizer) -> bool:
     """Whether pretokens are all that tokens depend on, and keep their offsets."""
-    return tokenizer.normalizer is None and type(tokenizer.pre_tokenizer).__name__ == "ByteLevel"
+    split = tokenizer.pre_tokenizer
+    if tokenizer.normalizer is not None or type(split).__name__ != "ByteLevel" or split.add_prefix_space or not split.use_regex:
+        return False
+    added = tokenizer.get_added_tokens_decoder().values()
+    return not any(x.lstrip or x.rstrip or x.single_word or " " in x.content for x in added)
+
+
+def count_by_piece(tokenizer, texts: list[str]) -> list[int]:
+    """Tokens of every text. Frequent pieces are encoded once; the rest of each
+    text, put together, still splits where its pieces begin."""
+    sizes = lambda x: [len(e.ids) for e in tokenizer.encode_batch_fast(x, add_special_tokens=False)]
+    pieces = [PIECE_START.split(text) for text in texts]
+    frequent = [piece for piece, n in Counter(chain.from_iterable(pieces)).items() if n >= FREQUENT]
+    tokens = dict(zip(frequent, sizes(frequent), strict=True))
+    rest = sizes(["".join(piece for piece in x if piece not in tokens) for x in pieces])
+    return [n + sum(map(tokens.get, x, repeat(0))) for n, x in zip(rest, pieces, strict=True)]
 
 
 def _starts(encoding, at: int) -> dict[int, int]:
@@ -109,6 +134,8 @@ def count_tokens(
         tokenizer = _load(name, definition)
         if name.endswith(".model"):
             return [len(x) for x in tokenizer.encode(texts, num_threads=1)]
+        if _can_splice(tokenizer):
+            return count_by_piece(tokenizer, texts)
         return [len(x.ids) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def counts(batches):

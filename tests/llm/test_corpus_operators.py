@@ -236,3 +236,15 @@ def test_pipeline_keeps_clean_documents(spark, tmp_root):
     mix = corpus_pipeline.run(spark, tmp_root)
     assert sorted(r.doc_id for r in mix.collect()) == list(range(30))
     assert abs(mix.agg(F.sum("taken")).first()[0] - 9000) <= 20
+
+
+def test_token_counts_by_piece_are_exact():
+    """Made-up strings of odd white space, joined signs and special strings."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(file, "rb") as f:
+        tokenizer = token_counts._load("byte_bpe_50k.json", f.read())
+    parts = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", "　", "​", "a", "b's", "'ll", "é", "12", "!", "<|endoftext|>", "́"]
+    r = random.Random(3)
+    texts = ["", *("".join(r.choices(parts, k=r.randint(0, 14))) for _ in range(20_000))]
+    plain = [len(x.ids) for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert token_counts.count_by_piece(tokenizer, texts) == plain
