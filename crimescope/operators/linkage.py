@@ -8,7 +8,7 @@ per-district counts instead of feed rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crimescope.functions.months import month_index
+from crimescope.functions.months import is_valid_month, month_index
 from crimescope.operators.reconcile import JOIN_KEYS
 
 
@@ -174,3 +174,29 @@ def outcome_coverage_by_district(street: DataFrame, outcomes: DataFrame) -> Data
     return flagged.groupBy("districtName", "month").agg(
         F.count(F.lit(1)).alias("incidents"), F.count("_covered").alias("covered")
     ).withColumn("share", F.col("covered") / F.col("incidents"))
+
+
+def stale_incident_status(street: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per district: incidents whose printed status was overtaken by an outcome.
+
+    An incident is stale if all its street rows print one status (or none) and
+    its latest outcome is of a later month than any of them and says something
+    else. Of several outcomes in that month the greatest text counts. Rows
+    without an id or a valid month are left out.
+    """
+    key = [F.col("crime_id"), F.col("districtName")]
+    valid = is_valid_month(F.col("month"))
+    status = F.struct(F.col("last_outcome_category").alias("s"))
+    printed = _keyed(street).where(valid).groupBy(*key).agg(
+        F.max("month").alias("_seen"), F.min(status).alias("_low"), F.max(status).alias("_high")
+    )
+    latest = _keyed(outcomes).where(valid & F.col("outcome_type").isNotNull()).groupBy(*key).agg(
+        F.max(F.struct("month", "outcome_type")).alias("_last")
+    )
+    stale = (
+        (F.col("_low") == F.col("_high")) & (F.col("_last.month") > F.col("_seen"))
+        & ~F.col("_last.outcome_type").eqNullSafe(F.col("_low.s"))
+    )
+    return printed.join(latest, ["crime_id", "districtName"], "left").groupBy("districtName").agg(
+        F.count(F.lit(1)).alias("incidents"), F.count_if(F.coalesce(stale, F.lit(False))).alias("staleIncidents")
+    ).withColumn("share", F.col("staleIncidents") / F.col("incidents"))

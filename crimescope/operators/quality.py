@@ -134,6 +134,40 @@ def coordinates_outside_force(street: DataFrame, forces: DataFrame) -> DataFrame
     )
 
 
+def force_boundary_report(street: DataFrame, forces: DataFrame) -> DataFrame:
+    """Per force named in the file: points inside its own box, inside only
+    another force's box, and inside none, with the share inside its own.
+
+    Boxes are cut into cells of a tenth of a degree, so points meet only the
+    boxes near them. Equal points are counted first. Bounds are inclusive;
+    rows without plain decimal coordinates are left out.
+    """
+    cell = lambda c: F.floor(c * 10)
+    point = ["forceSlug", "lat", "lon"]
+    located = street.where(is_plain_decimal(F.col("latitude")) & is_plain_decimal(F.col("longitude")))
+    points = located.groupBy(
+        slug_from_path(F.col("source_file")).alias("forceSlug"),
+        degrees(F.col("latitude")).alias("lat"), degrees(F.col("longitude")).alias("lon"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    boxes = forces.select(
+        F.col("slug").alias("_box"), "min_latitude", "max_latitude", "min_longitude", "max_longitude",
+        F.explode(F.sequence(cell(F.col("min_latitude")), cell(F.col("max_latitude")))).alias("_y"),
+    ).withColumn("_x", F.explode(F.sequence(cell(F.col("min_longitude")), cell(F.col("max_longitude")))))
+    inside = (
+        (F.col("_y") == cell(F.col("lat"))) & (F.col("_x") == cell(F.col("lon")))
+        & F.col("lat").between(F.col("min_latitude"), F.col("max_latitude"))
+        & F.col("lon").between(F.col("min_longitude"), F.col("max_longitude"))
+    )
+    own = F.coalesce(F.max(F.col("_box") == F.col("forceSlug")), F.lit(False))
+    placed = points.join(boxes, inside, "left").groupBy(*point, "n").agg(own.alias("own"), F.count("_box").alias("boxes"))
+    named = placed.join(forces.select(F.col("slug").alias("forceSlug")), "forceSlug")
+    total = lambda rule: F.sum(F.when(rule, F.col("n")).otherwise(0))
+    return named.groupBy("forceSlug").agg(
+        F.sum("n").alias("points"), total(F.col("own")).alias("ownBox"),
+        total(~F.col("own") & (F.col("boxes") > 0)).alias("otherBox"), total(F.col("boxes") == 0).alias("noBox"),
+    ).withColumn("ownShare", F.col("ownBox") / F.col("points"))
+
+
 def file_profile(feed_rows: DataFrame, feed: str) -> DataFrame:
     """Per source file of one feed: rows, rows without id, distinct ids, repeated rows.
 

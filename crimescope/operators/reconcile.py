@@ -62,11 +62,14 @@ def union_unkeyed(joined: DataFrame, unkeyed: DataFrame, extra=()) -> DataFrame:
 
 
 def join_outcomes_salted(street: DataFrame, outcomes: DataFrame, extra=()) -> DataFrame:
-    """The whole reconciliation as one left join over one scan of the street feed."""
+    """The whole reconciliation as one left join over one scan of the street feed.
+
+    Rows without an id are spread by a hash of the row, which a retried task
+    computes alike."""
     left = street.select(
         "*",
         F.col("crimeId").isNull().alias("_noId"),
-        F.coalesce(F.col("crimeId"), F.monotonically_increasing_id().cast("string")).alias("_key"),
+        F.coalesce(F.col("crimeId"), F.xxhash64(*street.columns).cast("string")).alias("_key"),
     )
     right = outcomes.where(F.col("crimeId").isNotNull()).select(
         F.lit(False).alias("_noId"), F.col("crimeId").alias("_key"), "districtName",

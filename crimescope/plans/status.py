@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from crimescope.functions.months import is_valid_month, month_index
+from crimescope.functions.months import is_valid_month
 from crimescope.operators.reconcile import JOIN_KEYS
 from crimescope.plans.logtable import BATCH, latest_rows, read_log, write_batch
 
@@ -74,11 +74,9 @@ def read_status(spark: SparkSession, table: str) -> DataFrame:
 
 def merge_outcome_status(outcomes: DataFrame, table: str, history_through: str) -> DataFrame:
     """Builds the status table from outcomes up to ``history_through``, then
-    merges every later month in order; returns the final table."""
+    merges every later month that has outcomes, in order; returns the final table."""
     load_history(outcomes, table, history_through)
     later = considered(outcomes).where(F.col("month") > history_through)
-    lo_hi = later.agg(F.min(month_index(F.col("month"))), F.max(month_index(F.col("month")))).first()
-    if lo_hi[0] is not None:
-        for m in range(lo_hi[0], lo_hi[1] + 1):
-            merge_month(outcomes, table, f"{m // 12:04d}-{m % 12 + 1:02d}")
+    for row in later.select("month").distinct().orderBy("month").collect():
+        merge_month(outcomes, table, row.month)
     return read_status(outcomes.sparkSession, table)

@@ -364,7 +364,7 @@ def year_over_year_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anomalous_months(spark: SparkSession, root: str) -> DataFrame:
-    """Months whose count is more than ``threshold`` standard deviations from."""
+    """Months whose count lies more than ``threshold`` standard deviations from the mean."""
     return timeseries.anomalous_months(_street(spark, root))
 
 
@@ -415,7 +415,7 @@ def kmeans_hotspots(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def duplicate_incident_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs of different ids reported with the same district, month, type,."""
+    """Pairs of different ids whose reports look like the same event."""
     return spatial.duplicate_incident_candidates(_street(spark, root))
 
 
@@ -457,3 +457,13 @@ def merge_outcome_status(spark: SparkSession, root: str, history_through: str =
 def crime_type_first_seen(spark: SparkSession, root: str) -> DataFrame:
     """When each crime type spelling first and last appears, in how many rows and districts."""
     return profiles.crime_type_first_seen(_street(spark, root))
+
+
+def stale_incident_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per district, incidents whose printed status a later outcome contradicts."""
+    return linkage.stale_incident_status(_street(spark, root), _outcomes(spark, root))
+
+
+def force_boundary_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per force, how many points lie in its own box, in another's or in none."""
+    return quality.force_boundary_report(read_table(spark, root, STREET_TABLE), read_table(spark, root, FORCES_TABLE))

@@ -628,3 +628,29 @@ SELECT crime_type AS crimeType, lower(trim(regexp_replace(crime_type, '{WHITE_SP
        count(*) AS rowCount, count(DISTINCT districtName) AS districts
 FROM street WHERE crime_type IS NOT NULL GROUP BY crime_type
 """
+
+STALE_INCIDENT_STATUS = FEEDS_CTE + f"""
+, s AS (SELECT crime_id, districtName, max(month) AS seen, min(last_outcome_category) AS printed,
+               count(DISTINCT coalesce('=' || last_outcome_category, '')) AS statuses
+        FROM street WHERE crime_id IS NOT NULL AND {valid_month_sql('month')} GROUP BY ALL)
+, m AS (SELECT crime_id, districtName, month, max(outcome_type) AS outcome
+        FROM outcomes WHERE crime_id IS NOT NULL AND outcome_type IS NOT NULL AND {valid_month_sql('month')} GROUP BY ALL)
+, o AS (SELECT * FROM m QUALIFY month = max(month) OVER (PARTITION BY crime_id, districtName))
+SELECT districtName, count(*) AS incidents,
+       count(*) FILTER (WHERE statuses = 1 AND month > seen AND outcome IS DISTINCT FROM printed) AS staleIncidents,
+       staleIncidents / count(*) AS share
+FROM s LEFT JOIN o USING (crime_id, districtName) GROUP BY districtName
+"""
+
+FORCE_BOUNDARY_REPORT = f"""
+WITH r AS (SELECT {_SLUG} AS forceSlug, CAST(latitude AS DOUBLE) AS y, CAST(longitude AS DOUBLE) AS x
+           FROM street_reports WHERE {plain_decimal_sql('latitude')} AND {plain_decimal_sql('longitude')})
+, p AS (SELECT forceSlug, y, x, count(*) AS n FROM r WHERE forceSlug IN (SELECT slug FROM forces) GROUP BY ALL)
+, b AS (SELECT p.forceSlug, p.n, coalesce(bool_or(f.slug = p.forceSlug), false) AS own, count(f.slug) AS boxes
+        FROM p LEFT JOIN forces f ON y BETWEEN min_latitude AND max_latitude AND x BETWEEN min_longitude AND max_longitude
+        GROUP BY p.forceSlug, p.y, p.x, p.n)
+SELECT forceSlug, sum(n) AS points, coalesce(sum(n) FILTER (WHERE own), 0) AS ownBox,
+       coalesce(sum(n) FILTER (WHERE NOT own AND boxes > 0), 0) AS otherBox,
+       coalesce(sum(n) FILTER (WHERE boxes = 0), 0) AS noBox, ownBox / points AS ownShare
+FROM b GROUP BY forceSlug
+"""

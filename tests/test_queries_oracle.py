@@ -64,6 +64,8 @@ CASES = {
     "nearest_lsoa_for_points": (q.nearest_lsoa_for_points, sql.NEAREST_LSOA_FOR_POINTS),
     "incident_status_as_of": (q.incident_status_as_of, sql.INCIDENT_STATUS_AS_OF),
     "crime_type_first_seen": (q.crime_type_first_seen, sql.CRIME_TYPE_FIRST_SEEN),
+    "stale_incident_status": (q.stale_incident_status, sql.STALE_INCIDENT_STATUS),
+    "force_boundary_report": (q.force_boundary_report, sql.FORCE_BOUNDARY_REPORT),
     "column_null_profile": (q.column_null_profile, sql.COLUMN_NULL_PROFILE),
     "write_crimes_by_month": (q.write_crimes_by_month, sql.WRITE_CRIMES_BY_MONTH),
     "merge_outcome_status": (q.merge_outcome_status, sql.MERGE_OUTCOME_STATUS),
