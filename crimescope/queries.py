@@ -389,7 +389,8 @@ def crimes_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     """The crimes table after dropping feed rows delivered twice as exact copies."""
     street = read_table(spark, root, STREET_TABLE).distinct()
     outcomes = read_table(spark, root, OUTCOME_TABLE).distinct()
-    return build_crimes(street_from_table(street), outcomes_from_table(outcomes))
+    # Row numbers could change if a task after this shuffle is run again, so they salt nothing here.
+    return build_crimes(street_from_table(street), outcomes_from_table(outcomes), null_ids="separate")
 
 
 # ------------------------------------------------------------------- spatial
