@@ -16,13 +16,12 @@ from crimescope.plans.workspace import checkpoint_root
 
 # ------------------------------------------------------- outcome prediction
 
-# Feature sets from most to least specific, with the training incidents a key
-# needs before it is considered at all.
+# Feature sets from most to least specific.
 BACKOFF_LEVELS = [
-    (("crimeType", "lsoaCode"), 20),
-    (("crimeType", "districtName", "monthOfYear"), 20),
-    (("crimeType", "districtName"), 20),
-    (("crimeType",), 20),
+    ["crimeType", "lsoaCode"],
+    ["crimeType", "districtName", "monthOfYear"],
+    ["crimeType", "districtName"],
+    ["crimeType"],
 ]
 
 # How many standard deviations a key's own most frequent label must lead the
@@ -48,7 +47,7 @@ def incident_features(street: DataFrame) -> DataFrame:
     )
 
 
-def _overrides(train: DataFrame, keys, overall, min_support: int) -> DataFrame:
+def _overrides(train: DataFrame, keys, overall) -> DataFrame:
     """Keys whose most frequent label clearly beats the overall majority label.
 
     Within a key, the best label's count b and the majority label's count a
@@ -60,13 +59,11 @@ def _overrides(train: DataFrame, keys, overall, min_support: int) -> DataFrame:
     counts = train.groupBy(*keys, "label").agg(F.count(F.lit(1)).alias("n"))
     per_key = counts.groupBy(*keys).agg(
         F.max(F.struct("n", "label")).alias("_best"),
-        F.sum("n").alias("support"),
         F.sum(F.when(F.col("label") == overall, F.col("n")).otherwise(0)).alias("_a"),
     )
     b, a = F.col("_best.n"), F.col("_a")
     return per_key.where(
-        (F.col("support") >= min_support) & (F.col("_best.label") != overall)
-        & ((b - a) > F.lit(EVIDENCE_SIGMAS) * F.sqrt(a + b))
+        (F.col("_best.label") != overall) & ((b - a) > F.lit(EVIDENCE_SIGMAS) * F.sqrt(a + b))
     ).select(*keys, F.col("_best.label").alias("label"))
 
 
@@ -94,9 +91,9 @@ def predict_outcome_category(street: DataFrame, outcomes: DataFrame, split_month
     ).scalar()
     predicted = test
     choices = []
-    for i, (keys, min_support) in enumerate(BACKOFF_LEVELS):
-        table = _overrides(train, list(keys), overall, min_support).withColumnRenamed("label", f"_p{i}")
-        predicted = predicted.join(table, list(keys), "left")
+    for i, keys in enumerate(BACKOFF_LEVELS):
+        table = _overrides(train, keys, overall).withColumnRenamed("label", f"_p{i}")
+        predicted = predicted.join(table, keys, "left")
         choices.append(F.col(f"_p{i}"))
     return predicted.select(
         *JOIN_KEYS, F.coalesce(*choices, overall).alias("predictedOutcome"),

@@ -82,9 +82,8 @@ def repeated_crime_ids(street: DataFrame, outcomes: DataFrame) -> DataFrame:
 def orphan_outcomes(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Outcome rows that reach no incident, each with why.
 
-    ``null_id`` rows never enter a join. The others are checked against the
-    distinct street keys and the distinct street ids, so the street side of
-    each join is one row per key.
+    ``null_id`` rows never enter a join. The others meet one row per street id,
+    which holds the districts it was reported in.
     """
     cols = [
         F.col("crime_id").alias("crimeId"), "districtName", "month",
@@ -92,12 +91,12 @@ def orphan_outcomes(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     ]
     null_ids = outcomes.where(F.col("crime_id").isNull()).select(*cols, F.lit("null_id").alias("reason"))
     keyed = _keyed(outcomes).select(*cols)
-    street_keys = _keyed(street).select(F.col("crime_id").alias("crimeId"), "districtName").distinct()
-    street_ids = street_keys.select("crimeId").distinct().withColumn("_known", F.lit(True))
-    unmatched = keyed.join(street_keys, JOIN_KEYS, "left_anti")
-    reasoned = unmatched.join(street_ids, "crimeId", "left").select(
+    known = _keyed(street).groupBy(F.col("crime_id").alias("crimeId")).agg(F.collect_set("districtName").alias("_districts"))
+    reasoned = keyed.join(known, "crimeId", "left").where(
+        F.col("_districts").isNull() | ~F.array_contains("_districts", F.col("districtName"))
+    ).select(
         "crimeId", "districtName", "month", "outcomeType", "sourceFile",
-        F.when(F.col("_known"), F.lit("other_district")).otherwise(F.lit("no_incident")).alias("reason"),
+        F.when(F.col("_districts").isNull(), F.lit("no_incident")).otherwise(F.lit("other_district")).alias("reason"),
     )
     return reasoned.unionByName(null_ids)
 

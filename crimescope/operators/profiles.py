@@ -13,7 +13,6 @@ from crimescope.functions.geo import cell_index
 from crimescope.functions.months import is_valid_month
 from crimescope.functions.text import canonical_text, is_blank, is_plain_decimal
 from crimescope.operators.topk import top_k_with_ties
-from crimescope.plans.sizing import broadcast_if_small
 
 
 
@@ -43,9 +42,10 @@ def count_cube(street: DataFrame) -> DataFrame:
     for year, so a subtotal's null is told apart from a real null.
     """
     year = F.when(is_valid_month(F.col("month")), F.substring("month", 1, 4).cast("int"))
-    base = street.select("districtName", F.col("crime_type").alias("crimeType"), year.alias("year"))
+    # Counted first, so that only counts are repeated for each subtotal.
+    base = street.groupBy("districtName", F.col("crime_type").alias("crimeType"), year.alias("year")).agg(F.count(F.lit(1)).alias("n"))
     return base.cube("districtName", "crimeType", "year").agg(
-        F.grouping_id().cast("int").alias("groupingId"), F.count(F.lit(1)).alias("count")
+        F.grouping_id().cast("int").alias("groupingId"), F.sum("n").alias("count")
     ).select("districtName", "crimeType", "year", "groupingId", "count")
 
 
@@ -79,14 +79,14 @@ def lsoa_crime_counts(street: DataFrame, areas: DataFrame) -> DataFrame:
     )
     names = areas.select(F.col("lsoa_code").alias("lsoaCode"), F.col("lsoa_name").alias("listedName"))
     names = names.dropDuplicates(["lsoaCode"])
-    return counts.join(broadcast_if_small(names), "lsoaCode", "left").select(
+    return counts.join(names, "lsoaCode", "left").select(
         "lsoaCode", "crimeType", "count", "listedName"
     )
 
 
 def unknown_lsoa_codes(street: DataFrame, outcomes: DataFrame, areas: DataFrame) -> DataFrame:
     """Feed rows per small-area code that the area list does not hold."""
-    known = broadcast_if_small(areas.select(F.col("lsoa_code").alias("lsoaCode")).distinct())
+    known = areas.select(F.col("lsoa_code").alias("lsoaCode")).distinct()
 
     def per_feed(df, feed):
         return (

@@ -10,7 +10,6 @@ from crimescope.functions.geo import degrees
 from crimescope.functions.months import is_valid_month, month_index
 from crimescope.functions.stats import lower_median
 from crimescope.functions.text import is_blank, is_plain_decimal
-from crimescope.plans.sizing import broadcast_if_small
 
 
 
@@ -90,10 +89,10 @@ def late_street_rows(street: DataFrame) -> DataFrame:
 
 
 def _force_lookup(forces: DataFrame) -> DataFrame:
-    return broadcast_if_small(forces.select(
+    return forces.select(
         F.col("slug").alias("forceSlug"), "force_name", "min_latitude", "max_latitude",
         "min_longitude", "max_longitude",
-    ).dropDuplicates(["forceSlug"]))
+    ).dropDuplicates(["forceSlug"])
 
 
 def force_name_mismatch(street: DataFrame, forces: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import Optional
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crimescope.plans.sizing import broadcast_if_small
+from crimescope.plans.workspace import stored
 
 
 def crime_types(crimes: DataFrame) -> DataFrame:
@@ -106,8 +106,9 @@ def district_type_rank(crimes: DataFrame) -> DataFrame:
 def district_type_pivot(crimes: DataFrame, crime_type_values: Optional[list] = None) -> DataFrame:
     """One row per district, one count column per crime type (0 where none).
 
-    Pass ``crime_type_values`` to fix the columns; otherwise the distinct
-    types are read first (a short list, as for any pivot). Each column is a
+    Pass ``crime_type_values`` to fix the columns; otherwise the counts are
+    stored and the distinct types are read from them first (a short list, as
+    for any pivot), so that the crimes are read once. Each column is a
     conditional sum over the aggregated counts. Its name is the type text;
     types that differ only in case or trailing space would clash as column
     names in a case-insensitive session, so later ones get a ``#2``, ``#3``
@@ -115,6 +116,7 @@ def district_type_pivot(crimes: DataFrame, crime_type_values: Optional[list] = N
     """
     counts = count_by_district_type(crimes)
     if crime_type_values is None:
+        counts = stored(counts, "typeCounts")
         crime_type_values = sorted(
             (r[0] for r in counts.select("crimeType").distinct().collect()), key=lambda v: (v is not None, v or "")
         )
@@ -136,12 +138,11 @@ def region_crime_counts(crimes: DataFrame, forces: DataFrame) -> DataFrame:
 
     A row's force is the one whose slug, hyphens turned into spaces, equals its
     district. The crimes rows are aggregated per district and type before the
-    join, so the join sees districts x types rows whatever the feed's size, and
-    the force lookup is broadcast only after its size has been checked.
+    join, so the join sees districts x types rows whatever the feed's size.
     """
     lookup = forces.select(
         F.translate("slug", "-", " ").alias("districtName"), F.col("region_name").alias("regionName")
     ).dropDuplicates(["districtName"])
     counts = count_by_district_type(crimes)
-    joined = counts.join(broadcast_if_small(lookup), "districtName", "left")
+    joined = counts.join(lookup, "districtName", "left")
     return joined.groupBy("regionName", "crimeType").agg(F.sum("count").alias("count"))

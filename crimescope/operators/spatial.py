@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from crimescope.functions.geo import cell_index, degrees, euclidean
 from crimescope.functions.text import is_plain_decimal
 from crimescope.operators.graph import connected_components
-from crimescope.plans.sizing import broadcast_if_small
-from crimescope.plans.workspace import checkpoint_root
+from crimescope.plans.workspace import checkpoint_root, stored
 
 # The 3 x 3 block of grid cells around a cell, the cell itself included.
 _BLOCK = [(dr, dc) for dr in (-1, 0, 1) for dc in (-1, 0, 1)]
@@ -155,9 +154,13 @@ def hotspot_density_clusters(street: DataFrame, eps: float = 0.002, min_rows: in
     linked, and each cluster is named by its smallest ``lat,lon`` text.
     Neighbours are found through a grid slightly coarser than ``eps``, so two
     points within ``eps`` always lie in adjacent cells.
+
+    Pairs of neighbours are summed as they are found, never stored. Core points
+    in one small cell, whose diagonal is just below ``eps``, are all linked, so
+    clusters are found by linking such cells instead of points.
     """
     checkpoint_root(street.sparkSession)
-    cell = eps * (1 + 1e-9)
+    cell, small = eps * (1 + 1e-9), eps * (1 - 1e-9) / 2**0.5
     # Null months are a group of their own: the group key is never null.
     group = F.struct(F.col("month").isNull().alias("n"), F.coalesce(F.col("month"), F.lit("")).alias("m"))
     keys = ["districtName", "_g"]
@@ -167,50 +170,48 @@ def hotspot_density_clusters(street: DataFrame, eps: float = 0.002, min_rows: in
         .withColumn("_g", group)
         .withColumn("_lat", degrees(F.col("latitude"))).withColumn("_lon", degrees(F.col("longitude")))
         .withColumn("_gx", F.floor(F.col("_lat") / cell)).withColumn("_gy", F.floor(F.col("_lon") / cell))
+        .withColumn("_cell", F.struct(F.floor(F.col("_lat") / small).alias("x"), F.floor(F.col("_lon") / small).alias("y")))
         .withColumn("id", F.concat_ws(",", "latitude", "longitude"))
     ).checkpoint()
-    probes = points.select(
-        *keys, F.col("id").alias("src"), F.col("_lat").alias("_plat"), F.col("_lon").alias("_plon"),
-        "_gx", "_gy", _block_offsets().alias("_o"),
-    ).select(
-        *keys, "src", "_plat", "_plon",
-        (F.col("_gx") + F.col("_o.dr")).alias("_gx"), (F.col("_gy") + F.col("_o.dc")).alias("_gy"),
-    )
-    targets = points.select(*keys, "_gx", "_gy", F.col("id").alias("dst"), "_lat", "_lon", "weight")
-    pairs = (
-        probes.join(targets, [*keys, "_gx", "_gy"])
-        .where(euclidean(F.col("_plat"), F.col("_plon"), F.col("_lat"), F.col("_lon")) <= F.lit(eps))
-        .select(*keys, "src", "dst", "weight")
-    ).checkpoint()
-    density = pairs.groupBy(*keys, F.col("src").alias("id")).agg(F.sum("weight").alias("neighbourRows"))
-    core = (
-        points.join(density, [*keys, "id"]).where(F.col("neighbourRows") >= min_rows)
-        .select(*keys, "month", "latitude", "longitude", "weight", "neighbourRows", "id")
-    ).checkpoint()
-    core_ids = core.select(*keys, "id")
-    core_edges = (
-        pairs.where(F.col("src") != F.col("dst"))
-        .join(core_ids.withColumnRenamed("id", "src"), [*keys, "src"], "left_semi")
-        .join(core_ids.withColumnRenamed("id", "dst"), [*keys, "dst"], "left_semi")
-        .select(*keys, "src", "dst")
-    )
-    labels = connected_components(core_ids, core_edges, keys)
-    return core.join(labels, [*keys, "id"]).select(
-        "districtName", "month", "latitude", "longitude", "weight", "neighbourRows", F.col("label").alias("clusterKey")
+
+    def neighbours(of: DataFrame) -> DataFrame:
+        """Pairs of rows of ``of`` within ``eps``: id and _cell of one, _cell and weight of the other."""
+        probes = of.select(
+            *keys, "id", "_cell", F.col("_lat").alias("_plat"), F.col("_lon").alias("_plon"),
+            "_gx", "_gy", _block_offsets().alias("_o"),
+        ).select(
+            *keys, "id", "_cell", "_plat", "_plon",
+            (F.col("_gx") + F.col("_o.dr")).alias("_gx"), (F.col("_gy") + F.col("_o.dc")).alias("_gy"),
+        )
+        others = of.select(*keys, "_gx", "_gy", F.col("_cell").alias("_other"), "_lat", "_lon", "weight")
+        return probes.join(others, [*keys, "_gx", "_gy"]).where(
+            euclidean(F.col("_plat"), F.col("_plon"), F.col("_lat"), F.col("_lon")) <= F.lit(eps)
+        )
+
+    density = neighbours(points).groupBy(*keys, "id").agg(F.sum("weight").alias("neighbourRows"))
+    core = points.join(density, [*keys, "id"]).where(F.col("neighbourRows") >= min_rows).checkpoint()
+    edges = neighbours(core).where(F.col("_cell") != F.col("_other")).select(
+        *keys, F.col("_cell").alias("src"), F.col("_other").alias("dst")
+    ).distinct()
+    labels = connected_components(core.select(*keys, F.col("_cell").alias("id")).distinct(), edges, keys)
+    labelled = core.join(labels.select(*keys, F.col("id").alias("_cell"), "label"), [*keys, "_cell"])
+    names = labelled.groupBy(*keys, "label").agg(F.min("id").alias("clusterKey"))
+    return labelled.join(names, [*keys, "label"]).select(
+        "districtName", "month", "latitude", "longitude", "weight", "neighbourRows", "clusterKey"
     )
 
 
 # ---------------------------------------------------------------- k-means
 
-def kmeans_hotspots(street: DataFrame, k: int = 5, rounds: int = 10, tolerance: float = 1e-6) -> DataFrame:
+def kmeans_hotspots(street: DataFrame, k: int = 5, tolerance: float = 1e-5) -> DataFrame:
     """k centres per district that summarise where its incidents happen.
 
     Weighted Lloyd iterations over distinct points. Start: the centres of the
-    k busiest 0.01-degree cells of each district. Each round broadcasts the
-    current centres (districts x k rows, size-checked), assigns every point
-    to its nearest centre with array functions inside the scan, and moves
-    each centre to the weighted mean of its points; only the per-centre sums
-    are shuffled.
+    k busiest 0.01-degree cells of each district. Each round assigns every
+    point to its nearest centre with array functions and moves each centre to
+    the weighted mean of its points, until none moves by more than
+    ``tolerance`` degrees (about a metre). Only the per-centre sums are
+    shuffled as long as the centres are small enough to broadcast.
     """
     checkpoint_root(street.sparkSession)
     lat, lon = degrees(F.col("latitude")), degrees(F.col("longitude"))
@@ -227,13 +228,14 @@ def kmeans_hotspots(street: DataFrame, k: int = 5, rounds: int = 10, tolerance:
     busiest = Window.partitionBy("districtName").orderBy(F.col("cw").desc(), "cy", "cx")
     centres = cells.withColumn("centre", F.row_number().over(busiest) - 1).where(F.col("centre") < k).select(
         "districtName", "centre", "y", "x"
-    ).checkpoint()
+    )
+    centres = stored(centres, "centres")
 
     def assign(current):
         table = current.groupBy("districtName").agg(
             F.collect_list(F.struct("centre", "y", "x")).alias("_cs")
         )
-        joined = points.join(broadcast_if_small(table), "districtName")
+        joined = points.join(table, "districtName")
         nearest = F.array_min(F.transform(
             "_cs",
             lambda c: F.struct(
@@ -243,7 +245,7 @@ def kmeans_hotspots(street: DataFrame, k: int = 5, rounds: int = 10, tolerance:
         ))
         return joined.withColumn("centre", nearest["centre"])
 
-    for _ in range(rounds):
+    while True:
         assigned = assign(centres)
         moved = assigned.groupBy("districtName", "centre").agg(
             (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("y"),
@@ -255,11 +257,12 @@ def kmeans_hotspots(street: DataFrame, k: int = 5, rounds: int = 10, tolerance:
             F.coalesce(F.col("n.y"), F.col("o.y")).alias("y"), F.coalesce(F.col("n.x"), F.col("o.x")).alias("x"),
             F.greatest(F.abs(F.coalesce(F.col("n.y"), F.col("o.y")) - F.col("o.y")),
                        F.abs(F.coalesce(F.col("n.x"), F.col("o.x")) - F.col("o.x"))).alias("_shift"),
-        ).checkpoint()
+        )
+        updated = stored(updated, "centres")
         shift = updated.agg(F.max("_shift")).first()[0]
-        centres = updated.drop("_shift")
         if shift is None or shift <= tolerance:
             break
+        centres = updated.drop("_shift")
     summary = assign(centres).groupBy("districtName", "centre").agg(
         F.count(F.lit(1)).alias("points"), F.sum("w").alias("rows")
     )

@@ -49,28 +49,30 @@ def ingest_crimes(spark: SparkSession, feed_root: str, crimes_path: str,
     return read_crimes(spark, crimes_path)
 
 
+def _export(report: DataFrame, path: str, schema: StructType) -> DataFrame:
+    """Writes a report as one JSON Lines file; returns it read back."""
+    write_single_json(report, path)
+    return read_single_json(report.sparkSession, path, schema)
+
+
 def export_crime_types(crimes: DataFrame, path: str) -> DataFrame:
     """Writes the distinct crime types as one JSON Lines file; returns it read back."""
-    write_single_json(reports.crime_types(crimes), path)
-    return read_single_json(crimes.sparkSession, path, CRIME_TYPES_SCHEMA)
+    return _export(reports.crime_types(crimes), path, CRIME_TYPES_SCHEMA)
 
 
 def export_districts(crimes: DataFrame, path: str) -> DataFrame:
     """Writes the distinct districts as one JSON Lines file; returns it read back."""
-    write_single_json(reports.districts(crimes), path)
-    return read_single_json(crimes.sparkSession, path, DISTRICTS_SCHEMA)
+    return _export(reports.districts(crimes), path, DISTRICTS_SCHEMA)
 
 
 def export_counts_by_district(crimes: DataFrame, path: str) -> DataFrame:
     """Writes counts per district and type, in report order; returns them read back."""
-    write_single_json(reports.district_crime_report(crimes), path)
-    return read_single_json(crimes.sparkSession, path, COUNTS_BY_DISTRICT_SCHEMA)
+    return _export(reports.district_crime_report(crimes), path, COUNTS_BY_DISTRICT_SCHEMA)
 
 
 def export_counts_by_type(crimes: DataFrame, path: str) -> DataFrame:
     """Writes counts per type, most frequent first; returns them read back."""
-    write_single_json(reports.crime_type_report(crimes), path)
-    return read_single_json(crimes.sparkSession, path, COUNTS_BY_TYPE_SCHEMA)
+    return _export(reports.crime_type_report(crimes), path, COUNTS_BY_TYPE_SCHEMA)
 
 
 def export_district_reports(crimes: DataFrame, path: str) -> DataFrame:
@@ -122,8 +124,8 @@ def refresh_all_reports(spark: SparkSession, feed_root: str, out_dir: str,
     """Rebuilds the crimes table from the feeds, then writes the four reports.
 
     The table goes to a new folder, ``<out_dir>/crimes-<run_id>-<attempt>``, and is
-    complete before any report is written; the reports read only that table,
-    never the CSV feeds. Each report replaces its earlier file, and the
+    complete before any report is written; the reports come from one scan of that
+    table, never from the CSV feeds. Each report replaces its earlier file, and the
     one-row table ``<out_dir>/current`` names the run the reports come from,
     written last. A rerun after a stop therefore leaves no duplicate or
     partial output in the reports; a stopped run's table folder is simply
@@ -136,21 +138,27 @@ def refresh_all_reports(spark: SparkSession, feed_root: str, out_dir: str,
     # A name of its own per attempt, so a stopped run can start again under its id.
     crimes_path = f"{out}/crimes-{run_id}-{uuid.uuid4().hex[:6]}"
     crimes = ingest_crimes(spark, feed_root, crimes_path)
-    written = {
-        "crimeTypes": export_crime_types(crimes, f"{out}/{REPORT_FILES['crimeTypes']}"),
-        "districts": export_districts(crimes, f"{out}/{REPORT_FILES['districts']}"),
-        "crimesByDistrict": export_counts_by_district(crimes, f"{out}/{REPORT_FILES['crimesByDistrict']}"),
-        "crimesByCrimeType": export_counts_by_type(crimes, f"{out}/{REPORT_FILES['crimesByCrimeType']}"),
+    # Every report follows from the counts per district and type.
+    counts_path = f"{crimes_path}-counts"
+    reports.count_by_district_type(crimes).write.parquet(counts_path)
+    counts = spark.read.schema(COUNTS_BY_DISTRICT_SCHEMA).parquet(counts_path)
+    by_type = counts.groupBy("crimeType").agg(F.sum("count").alias("count"))
+    made = {
+        "crimeTypes": (reports.crime_types(counts), CRIME_TYPES_SCHEMA),
+        "districts": (reports.districts(counts), DISTRICTS_SCHEMA),
+        "crimesByDistrict": (reports.sort_district_counts(counts), COUNTS_BY_DISTRICT_SCHEMA),
+        "crimesByCrimeType": (reports.sort_type_counts(by_type), COUNTS_BY_TYPE_SCHEMA),
     }
+    written = {name: _export(report, f"{out}/{REPORT_FILES[name]}", schema) for name, (report, schema) in made.items()}
     spark.range(1).select(F.lit(run_id).alias("runId"), F.lit(crimes_path).alias("crimesPath")).coalesce(1).write.mode(
         "overwrite"
     ).json(f"{out}/current")
-    counts = [
+    sizes = [
         df.agg(F.count(F.lit(1)).alias("rowCount")).select(F.lit(name).alias("report"), "rowCount")
         for name, df in written.items()
     ]
-    result = counts[0]
-    for more in counts[1:]:
+    result = sizes[0]
+    for more in sizes[1:]:
         result = result.unionByName(more)
     return result
 

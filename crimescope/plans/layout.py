@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from crimescope.plans.sizing import broadcast_if_small
 from crimescope.schemas import CRIMES_COLUMNS
 
 CRIMES_BY_MONTH_COLUMNS = CRIMES_COLUMNS + ["month"]
@@ -23,32 +22,21 @@ CRIMES_BY_MONTH_SCHEMA = StructType(
 )
 
 
-def write_crimes_by_month(crimes: DataFrame, path: str, rows_per_file: int = 2_000_000) -> None:
+def write_crimes_by_month(crimes: DataFrame, path: str) -> None:
     """Stores crimes rows (with ``month``) partitioned by month and district.
 
     Rows are clustered by their partition before writing, so each task writes
-    few partitions and each partition gets few files. A partition larger than
-    ``rows_per_file`` (a busy district's month) is spread over proportionally
-    many tasks by a hash of the row, so no task writes more than about that
-    many rows; the per-partition sizes come from one aggregation and are
-    broadcast after a size check.
+    few partitions and each partition gets few files. Adaptive execution cuts
+    large partitions (a busy district's month) and merges small ones to its
+    advisory size, from the sizes of the shuffle itself: the crimes are computed
+    once.
     """
     laid = crimes.select(
         *CRIMES_BY_MONTH_COLUMNS,
         F.col("month").alias("monthPartition"), F.col("districtName").alias("districtPartition"),
     )
-    sizes = laid.groupBy(*PARTITIONS).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("_slices")
-    )
-    # Null months form a partition of their own: match the sizes null-safely.
-    sizes = sizes.select(F.col("monthPartition").alias("_m"), F.col("districtPartition").alias("_d"), "_slices")
-    sliced = laid.join(
-        broadcast_if_small(sizes),
-        F.col("monthPartition").eqNullSafe(F.col("_m")) & F.col("districtPartition").eqNullSafe(F.col("_d")),
-    ).withColumn("_slice", F.pmod(F.xxhash64(*CRIMES_BY_MONTH_COLUMNS), F.col("_slices")))
     (
-        sliced.repartition(*PARTITIONS, "_slice")
-        .drop("_m", "_d", "_slices", "_slice")
+        laid.hint("rebalance", *PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)

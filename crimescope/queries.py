@@ -31,7 +31,7 @@ from crimescope.sources.tables import (
 
 def crimes_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """The crimes table computed from the landed feeds."""
-    return build_crimes(load_street(spark, root), load_outcomes(spark, root))
+    return build_crimes(load_street(spark, root), load_outcomes(spark, root), null_ids="separate")
 
 
 # ---------------------------------------------------------------- file names
@@ -371,7 +371,7 @@ def anomalous_months(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ estimates
 
 def approx_distinct_incidents(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct incident ids per district and month, estimated with HyperLogLog++."""
+    """Distinct incident ids per district and month, estimated with theta sketches."""
     return approx.approx_distinct_incidents(_street(spark, root))
 
 

@@ -5,13 +5,18 @@ Each is checked against the law it promises, computed here by brute force.
 
 import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from crimescope import queries as q
 from crimescope.functions.months import month_index
+from crimescope.operators.approx import approx_distinct_incidents
+from crimescope.operators.learn import area_crime_profile_clusters, predict_outcome_category
+from crimescope.operators.reports import district_type_pivot
+from crimescope.operators.spatial import located_points
 from crimescope.sources.tables import STREET_TABLE, read_table, with_district
 
 
@@ -134,11 +139,75 @@ def test_forecast_shape(spark, tables):
     assert all(r.crimeType is not None and r.forecast >= 0 for r in rows)
 
 
-def test_kmeans_centres_are_fixed_points(spark, tables):
-    centres = q.kmeans_hotspots(spark, tables).collect()
-    per_district = Counter(r.districtName for r in centres)
-    assert max(per_district.values()) <= 5
-    assert all(r.points >= 0 and r.rows >= 0 for r in centres)
+def test_kmeans_centres_are_the_means_of_their_points(spark, tables):
+    centres = defaultdict(list)
+    for r in q.kmeans_hotspots(spark, tables).collect():
+        centres[r.districtName].append(r)
+    street = located_points(with_district(read_table(spark, tables, STREET_TABLE))).select("districtName", "latitude", "longitude")
+    rows = defaultdict(list)
+    for d, y, x in street.collect():
+        if abs(float(y)) <= 90 and abs(float(x)) <= 180:
+            rows[d].append((float(y), float(x)))
+    assert centres.keys() == rows.keys()
+    for d, found in centres.items():
+        assert len(found) <= 5
+        at = np.array([(c.latitude, c.longitude) for c in found])
+        points = np.array(rows[d])
+        nearest = ((points[:, None] - at[None]) ** 2).sum(axis=2).argmin(axis=1)
+        for k, c in enumerate(found):
+            own = points[nearest == k]
+            assert abs(len(own) - c.rows) <= 1
+            assert not len(own) or np.abs(own.mean(axis=0) - at[k]).max() <= 2e-5
+
+
+def test_sample_does_not_depend_on_file_splits(spark, tables):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    whole = Counter(q.sample_incidents_by_district(spark, tables).collect())
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        assert Counter(q.sample_incidents_by_district(spark, tables).collect()) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_estimate_counts_an_empty_id(spark):
+    rows = spark.createDataFrame([("x", "2021-01", i) for i in ("", "a", "a", None)], "districtName string, month string, crime_id string")
+    assert approx_distinct_incidents(rows).collect() == [("x", "2021-01", 2)]
+
+
+def test_pivot_has_a_column_per_type(spark):
+    rows = [("x", "Drugs"), ("x", "Drugs"), ("x", None), ("y", "drugs"), ("", "Drugs")]
+    crimes = spark.createDataFrame(rows, "districtName string, crimeType string")
+    wide = district_type_pivot(crimes)
+    assert wide.columns == ["districtName", "null", "Drugs", "drugs#2"]
+    assert {tuple(r) for r in wide.collect()} == {("x", 1, 2, 0), ("y", 0, 0, 1), ("", 0, 1, 0)}
+
+
+def test_prediction_learns_what_a_crime_type_leads_to(spark):
+    # Made-up incidents: drugs end in a caution, all other types in no suspect.
+    street, outcomes = [], []
+    for month in ("2022-05", "2022-08"):
+        for n in range(90):
+            kind = ("Drugs", "Burglary", "Robbery")[n % 3]
+            street.append((f"{month}/{n}", month, kind, f"area {n % 7}", "x"))
+            outcomes.append((f"{month}/{n}", month, "caution" if kind == "Drugs" else "no suspect", "x"))
+    street = spark.createDataFrame(street, "crime_id string, month string, crime_type string, lsoa_code string, districtName string")
+    outcomes = spark.createDataFrame(outcomes, "crime_id string, month string, outcome_type string, districtName string")
+    found = predict_outcome_category(street, outcomes).collect()
+    assert len(found) == 90
+    assert all(r.predictedOutcome == r.actualOutcome for r in found)
+
+
+def test_areas_with_the_same_mix_share_a_cluster(spark):
+    # Made-up areas: six have mostly drugs, six mostly burglaries.
+    rows = [(f"area {a}", ("Drugs", "Burglary")[(a % 2) ^ (n == 0)]) for a in range(12) for n in range(10 + a)]
+    street = spark.createDataFrame(rows, "lsoa_code string, crime_type string")
+    names = spark.createDataFrame([(f"area {a}", f"name {a}") for a in range(12)], "lsoa_code string, lsoa_name string")
+    found = {int(r.lsoaCode[5:]): r for r in area_crime_profile_clusters(street, names, k=2).collect()}
+    assert len(found) == 12
+    assert len({found[a].cluster for a in range(0, 12, 2)}) == len({found[a].cluster for a in range(1, 12, 2)}) == 1
+    assert found[0].cluster != found[1].cluster
+    assert all(r.rows == 10 + a and r.listedName == f"name {a}" for a, r in found.items())
 
 
 def test_area_profile_clusters(spark, tables):

@@ -46,7 +46,11 @@ def test_separate_plan_keeps_null_ids_out_of_the_join(spark, data_dir):
 
 
 def test_salted_plan_scans_street_once(spark, data_dir):
-    crimes = q.crimes_from_tables(spark, os.path.join(data_dir, "sf0.001"))
+    from crimescope.operators.reconcile import build_crimes
+    from crimescope.sources.tables import load_outcomes, load_street
+
+    tables = os.path.join(data_dir, "sf0.001")
+    crimes = build_crimes(load_street(spark, tables), load_outcomes(spark, tables), null_ids="salted")
     text = crimes._jdf.queryExecution().executedPlan().toString()
     assert text.count("street_reports.parquet") == 1
     assert "_noId" in text and "_key" in text
@@ -61,3 +65,8 @@ def test_both_null_id_plans_agree(spark, data_dir):
     a = build_crimes(street, outcomes, null_ids="salted")
     b = build_crimes(street, outcomes, null_ids="separate")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_sampling_never_shuffles_whole_rows(spark, data_dir):
+    text = plan_text(q.sample_incidents_by_district(spark, os.path.join(data_dir, "sf0.001")))
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
