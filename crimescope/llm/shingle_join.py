@@ -17,7 +17,7 @@ shared one, rule out that they are similar enough.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crimescope.llm.components import star_components
@@ -177,7 +177,7 @@ def near_duplicates(
     # The fewer rarer shingles a text has before this one, the more typical it is.
     typical = placed.groupBy("token").agg(F.min(F.struct("at", "id", "n")).alias("_typical"))
     centres = typical.select("token", *(F.col("_typical")[c].alias(f"{c}2") for c in ("id", "n", "at")))
-    links = _verified(_pairs(_meet(placed, centres, ["token"], percent)), groups, texts, shingle, percent, kind).checkpoint()
+    links = _verified(_pairs(_meet(placed, centres, ["token"], percent, F.lit(0))), groups, texts, shingle, percent, kind).checkpoint()
     components = _components(index, links)
     placed = index.join(components, "id")
     more = _verified(_all_pairs(placed, percent), groups, texts, shingle, percent, kind).checkpoint()
@@ -196,12 +196,12 @@ def _components(index: DataFrame, links: DataFrame) -> DataFrame:
     return found.select("id", F.coalesce("component", "id").alias("component")).checkpoint()
 
 
-def _meet(one: DataFrame, other: DataFrame, keys: list[str], percent: int) -> DataFrame:
+def _meet(one: DataFrame, other: DataFrame, keys: list[str], percent: int, earlier: Column) -> DataFrame:
     """Joins entries (id, n, at) with others (id2, n2, at2) of equal keys that can
-    be similar enough: if the key is the first shingle that two sets share, they
-    share none of those before it."""
+    be similar enough if two sets share at most ``earlier`` of the shingles
+    before the key."""
     other = other.select(*(F.col(k).alias(f"_{k}") for k in keys), *(c for c in other.columns if c not in keys))
-    most = F.least(F.col("n") - F.col("at"), F.col("n2") - F.col("at2"))
+    most = F.least(F.col("n") - F.col("at"), F.col("n2") - F.col("at2")) + F.least("at", "at2", earlier)
     rule = (F.col("id") != F.col("id2")) & (most * 100 >= (F.col("n") + F.col("n2") - most) * percent)
     if "component2" in other.columns:
         rule &= (F.col("component") != F.col("component2")) & (F.col("id") < F.col("id2"))
@@ -222,7 +222,11 @@ def _mixed(entries: DataFrame, keys: list[str]) -> DataFrame:
 
 def _all_pairs(placed: DataFrame, percent: int) -> DataFrame:
     """All pairs of texts in different components that share a rare shingle or
-    two frequent ones and can be similar enough."""
+    two frequent ones and can be similar enough.
+
+    Of the first two shingles that a pair shares, either both are frequent or
+    one is rare. So a combination need only count from the first on, but a rare
+    shingle may have one shared shingle, a frequent one, before it."""
     columns = ["id", "n", "component", "at"]
     placed = _mixed(placed, ["token"])
     rare = placed.where(F.col("texts") <= FREQUENT).select("token", F.lit(0).cast("long").alias("token2"), *columns)
@@ -235,4 +239,5 @@ def _all_pairs(placed: DataFrame, percent: int) -> DataFrame:
     )
     keys = ["token", "token2"]
     entries = _mixed(rare.unionByName(combined.select("token", F.col("second.token").alias("token2"), *columns)), keys)
-    return _pairs(_meet(entries, entries.select(*keys, *(F.col(c).alias(f"{c}2") for c in columns)), keys, percent))
+    earlier = F.when(F.col("token2") == 0, 1).otherwise(0)
+    return _pairs(_meet(entries, entries.select(*keys, *(F.col(c).alias(f"{c}2") for c in columns)), keys, percent, earlier))

@@ -66,6 +66,21 @@ def test_shingle_join_finds_groups_of_frequent_shingles(spark):
     assert all(r.component_id == r.doc_id for r in found if r.doc_id >= 60)
 
 
+def test_shingle_join_links_texts_whose_first_shared_shingle_is_frequent(spark):
+    """Two texts of 20 words that differ in one, as far apart as 90 percent
+    allows. The first word they share begins many texts; the others come after
+    rarer words in long texts, so that few prefixes hold them."""
+    shared = " ".join(f"s{k}" for k in range(18))
+    texts = [f"common only{k}" for k in range(26)]
+    texts += [shared + "".join(f" own{k}x{j}" for j in range(400)) for k in range(40)]
+    texts += [f"common {shared} one", f"common {shared} two"]
+    sets = [set(t.split()) for t in texts]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    assert links == [(67, 66)]
+    found = shingle_join.near_duplicates(documents(spark, texts), shingle=1, percent=90).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups(links, range(len(texts)))
+
+
 def test_repeats_match_brute_force(spark):
     passage = "A passage of well over fifty bytes, with an é, that several texts hold. "
     texts = [None, "", passage, "short", "x" + passage + "y", prose(3, 60), prose(3, 60)[40:200] + passage * 2, "ab" * 200, "ab" * 90, "é" * 40, passage[:49], "z" * 5000]
