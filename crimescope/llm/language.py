@@ -103,18 +103,21 @@ def fit(shares: np.ndarray, languages: list[str], steps: int = 200) -> LanguageM
     return LanguageModel(names, codes, weights, b - mean @ weights, np.maximum(2 * right - 1, 0.01))
 
 
-def train(labelled: DataFrame, text_col: str, lang_col: str, rows_per_language: int = TRAINING_ROWS) -> LanguageModel | None:
+def train(
+    labelled: DataFrame, text_col: str, lang_col: str, rows_per_language: int = TRAINING_ROWS, id_col: str = "doc_id",
+) -> LanguageModel | None:
     """Learns from about ``rows_per_language`` whole texts of each language.
 
-    Rows without text or language teach nothing; None if no row is left."""
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(F.length("text") > 0)
+    Rows without text or language teach nothing; None if no row is left. Copies
+    of a text are chosen one by one, by their ids."""
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.col(id_col).alias("id")).where(F.length("text") > 0)
 
     def shares(batches):
         for part, data, at in text_slices(batches, "text", max_rows=SLICE_ROWS):
             found = gram_shares(data, at).astype(np.float32)
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found]), part.column(1)], names=["shares", "lang"])
 
-    sample = per_label_sample(rows, "lang", "text", rows_per_language).mapInArrow(shares, "shares binary, lang string").toArrow()
+    sample = per_label_sample(rows, "lang", ["id", "text"], rows_per_language).mapInArrow(shares, "shares binary, lang string").toArrow()
     if not sample.num_rows:
         return None
     x = np.frombuffer(b"".join(sample["shares"].to_pylist()), np.float32).reshape(sample.num_rows, -1)

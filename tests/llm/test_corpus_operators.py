@@ -185,6 +185,15 @@ def test_languages_on_held_out_texts(spark):
     assert language.identify(documents(spark, ["x"]), None).first().lang_pred == "und"
 
 
+def test_language_sample_takes_few_copies_of_a_text(spark, monkeypatch):
+    """Whichever text fills a language, about as many rows as asked for are learned from."""
+    sizes = []
+    monkeypatch.setattr(language, "fit", lambda shares, languages: sizes.append(len(languages)))
+    for k in range(4):
+        language.train(documents(spark, [f"copied text {k}"] * 2000, lang=["aa"] * 2000), "text", "lang", 500)
+    assert len(sizes) == 4 and all(400 < n < 600 for n in sizes)
+
+
 def test_codewords_differ_in_half_their_bits():
     for n in (2, 4, 9):
         codes = language.codewords(n)
