@@ -6,7 +6,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimescope.llm import decontamination, embeddings, language, mixing, quality, repeated_text, shingle_join, token_counts, url_rules, warc
+from crimescope.llm import (
+    conversation_repair, decontamination, embeddings, language, mixing, periodic_runs, quality, repeated_text, shingle_join, token_counts,
+    token_files, url_rules, warc,
+)
+from crimescope.plans.workspace import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -97,3 +101,43 @@ def page_derivatives(spark: SparkSession, folder: str) -> DataFrame:
     """WARC metadata and plain-text records of every page."""
     pages = warc.responses_from_pages(_table(spark, folder, "pages"), "page_id", "url", "html")
     return warc.derivatives(pages, "page_id")
+
+
+def document_token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes the token ids of all documents to files and reads them back:
+    place, number and CRC of each document's ids."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    path = new_work_dir(spark, "tokens")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, file)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the run that repeats most
+    (of equal ones the first), and hashes of all runs and of the text with one
+    period of each left."""
+    found = periodic_runs.collapse_runs(documents)
+    most = F.expr("aggregate(runs, runs[0], (a, b) -> if(b.length * a.period > a.length * b.period, b, a))")
+    lines = F.expr(r"array_join(transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n'), '')")
+    return found.withColumn("_most", F.when(F.size("runs") > 0, most)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "_most.start", "_most.length", "_most.period",
+        F.expr("1000 * _most.length div _most.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation id in ``conversations``,
+    with a hash of the repaired turns. One without ``turns`` has no faults."""
+    summaries, repaired = conversation_repair.repair_conversations(turns)
+    hashes = conversation_repair.conversation_hashes(repaired)
+    ids = conversations.select(F.col("conv_id").alias("id")).distinct()
+    joined = (
+        ids.join(summaries, F.col("id").eqNullSafe(F.col("conv_id")), "left").drop("conv_id")
+        .join(hashes, F.col("id").eqNullSafe(F.col("conv_id")), "left").drop("conv_id")
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return joined.select(
+        F.col("id").alias("conv_id"), *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
