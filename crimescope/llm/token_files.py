@@ -18,6 +18,7 @@ import hashlib
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -72,36 +73,40 @@ class Encoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _encode_new(self, pieces: list[str]) -> None:
-        """Encodes pieces in one go and cuts the ids where pieces end. Pieces
-        that begin with a space split off from whatever is before them."""
-        for piece in pieces:
-            if not piece.startswith(" "):
-                self.held[piece] = self._ids(piece).tobytes()
-        spaced = [piece for piece in pieces if piece.startswith(" ")]
-        if spaced:
-            ids = self._ids("".join(spaced))
-            ends = np.cumsum([len(piece.encode()) for piece in spaced])
-            cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
-            packed, begin = ids.tobytes(), 0
-            for piece, end in zip(spaced, (4 * cuts).tolist(), strict=True):
-                self.held[piece] = packed[begin:end]
-                begin = end
+    def _learn(self, pieces: list[str]) -> None:
+        """Encodes pieces that begin with a space in one go, since each splits
+        off from what is before it, and cuts the ids where pieces end."""
+        text = "".join(pieces)
+        ids = self._ids(text)
+        ends = np.cumsum(list(map(len, pieces if text.isascii() else map(str.encode, pieces))))
+        cuts = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 4).tolist()
+        packed = ids.tobytes()
+        self.held.update(zip(pieces, [packed[a:b] for a, b in zip([0, *cuts], cuts, strict=False)], strict=True))
 
     def encode(self, text: str) -> bytes:
         if not self.pieces:
             return self._ids(text).tobytes()
         parts = []
         for block in _blocks(text):
-            pieces = PIECE_START.split(block)
-            new = [x for x in dict.fromkeys(pieces) if x not in self.held]
+            first, *pieces = PIECE_START.split(block)
+            new = set(pieces).difference(self.held)
             if len(self.held) + len(new) > HELD_PIECES:
-                self.held, new = {}, list(dict.fromkeys(pieces))
-            self._encode_new(new)
+                self.held, new = {}, set(pieces)
+            if new:
+                self._learn(list(new))
+            if first not in self.held:
+                self.held[first] = self._ids(first).tobytes()
+            parts.append(self.held[first])
             parts += map(self.held.__getitem__, pieces)
         return b"".join(parts)
 
 
+@lru_cache(maxsize=1)
+def _encoder(name: str, definition: bytes) -> Encoder:
+    """One per worker process, so that tasks profit from what earlier ones encoded."""
+    return Encoder(name, definition)
+
+
 def _train(samples: list[bytes], size: int) -> bytes:
     """A dictionary of at most ``size`` bytes; of too few samples, the samples themselves."""
     try:
@@ -114,12 +119,13 @@ def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
 
-def train_dictionary(texts: DataFrame, encode, size: int = DICTIONARY_BYTES, documents: int = SAMPLE_DOCUMENTS) -> bytes:
+def train_dictionary(texts: DataFrame, task_encoder, size: int = DICTIONARY_BYTES, documents: int = SAMPLE_DOCUMENTS) -> bytes:
     """Trains on the ids of about ``documents`` short texts, chosen by a hash of their id."""
     share = min(1.0, documents / max(texts.count(), 1))
     chosen = texts.where((F.pmod(F.xxhash64("id", F.lit(41)), F.lit(1 << 30)) < share * (1 << 30)) & (F.octet_length("text") <= SAMPLE_BYTES))
 
     def ids(batches):
+        encode = task_encoder()
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(encode, batch.column(1).to_pylist()), pa.binary())], names=["id", "ids"])
 
@@ -143,22 +149,19 @@ def write_token_files(
     with open(tokenizer_file, "rb") as f:
         definition = f.read()
     name, end = os.path.basename(tokenizer_file), array("I", [end_id]).tobytes()
-    held: list[Encoder] = []
 
-    def encode(text: str) -> bytes:
-        if not held:
-            held.append(Encoder(name, definition))
-        return held[0].encode(text) + end
+    def task_encoder():
+        encode = _encoder(name, definition).encode
+        return lambda text: encode(text) + end
 
     texts = _texts(documents, id_col, text_col)
-    dictionary = train_dictionary(texts, encode)
-    held.clear()
+    dictionary = train_dictionary(texts, task_encoder)
     digest = hashlib.sha256(dictionary).hexdigest()
     spark = documents.sparkSession
     spark.createDataFrame([(digest, dictionary)], "sha256 string, dictionary binary").coalesce(1).write.parquet(f"{path}/dictionary")
 
     def packs(batches):
-        shared = zstandard.ZstdCompressionDict(dictionary)
+        encode, shared = task_encoder(), zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(dict_data=shared, write_content_size=True)
         shard, before = TaskContext.get().partitionId(), 0
         ids, tokens, frames, size = [], [], [], 0
