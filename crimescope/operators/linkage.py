@@ -8,6 +8,7 @@ per-district counts instead of feed rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crimescope.functions.district import base_name
 from crimescope.functions.months import is_valid_month, month_index
 from crimescope.operators.reconcile import JOIN_KEYS
 
@@ -176,26 +177,32 @@ def outcome_coverage_by_district(street: DataFrame, outcomes: DataFrame) -> Data
 
 
 def stale_incident_status(street: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per district: incidents whose printed status was overtaken by an outcome.
+    """Incidents whose street-feed status never changed although outcomes were
+    recorded after the last file that holds them.
 
-    An incident is stale if all its street rows print one status (or none) and
-    its latest outcome is of a later month than any of them and says something
-    else. Of several outcomes in that month the greatest text counts. Rows
-    without an id or a valid month are left out.
+    A street row counts from the month in its file's name. Returns crimeId,
+    districtName, status (the one value that all its rows print, null included),
+    laterOutcomes, latestMonth and contradicted (some later outcome differs
+    from the status). Rows without an id or a valid month are left out.
     """
-    key = [F.col("crime_id"), F.col("districtName")]
-    valid = is_valid_month(F.col("month"))
+    key = [F.col("crime_id").alias("crimeId"), "districtName"]
+    file_month = F.substring(base_name(F.col("source_file")), 1, 7)
     status = F.struct(F.col("last_outcome_category").alias("s"))
-    printed = _keyed(street).where(valid).groupBy(*key).agg(
-        F.max("month").alias("_seen"), F.min(status).alias("_low"), F.max(status).alias("_high")
+    printed = _keyed(street).where(is_valid_month(file_month)).groupBy(*key).agg(
+        F.max(file_month).alias("_seen"), F.min(status).alias("_low"), F.max(status).alias("_high")
+    ).where(F.col("_low") == F.col("_high")).select("crimeId", "districtName", "_seen", F.col("_low.s").alias("status"))
+    # Equal outcomes of a month are counted before the join.
+    later = _keyed(outcomes).where(is_valid_month(F.col("month")) & F.col("outcome_type").isNotNull()).groupBy(
+        *key, "month", "outcome_type"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    return printed.join(later, ["crimeId", "districtName"]).where(F.col("month") > F.col("_seen")).groupBy(
+        "crimeId", "districtName", "status"
+    ).agg(
+        F.sum("_n").alias("laterOutcomes"), F.max("month").alias("latestMonth"),
+        F.max(~F.col("outcome_type").eqNullSafe(F.col("status"))).alias("contradicted"),
     )
-    latest = _keyed(outcomes).where(valid & F.col("outcome_type").isNotNull()).groupBy(*key).agg(
-        F.max(F.struct("month", "outcome_type")).alias("_last")
-    )
-    stale = (
-        (F.col("_low") == F.col("_high")) & (F.col("_last.month") > F.col("_seen"))
-        & ~F.col("_last.outcome_type").eqNullSafe(F.col("_low.s"))
-    )
-    return printed.join(latest, ["crime_id", "districtName"], "left").groupBy("districtName").agg(
-        F.count(F.lit(1)).alias("incidents"), F.count_if(F.coalesce(stale, F.lit(False))).alias("staleIncidents")
-    ).withColumn("share", F.col("staleIncidents") / F.col("incidents"))
+
+
+def stale_incident_counts(stale: DataFrame) -> DataFrame:
+    """Incidents with a stale status per district."""
+    return stale.groupBy("districtName").agg(F.count(F.lit(1)).alias("incidents"))

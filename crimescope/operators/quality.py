@@ -133,38 +133,58 @@ def coordinates_outside_force(street: DataFrame, forces: DataFrame) -> DataFrame
     )
 
 
+def neighbouring_boxes(forces: DataFrame) -> DataFrame:
+    """For every force, the boxes of other forces that share a point with its own.
+
+    Boxes are cut into cells of a tenth of a degree, and only boxes with a cell
+    in common are compared."""
+    cells = lambda low, high: F.explode(F.sequence(F.floor(F.col(low) * 10), F.floor(F.col(high) * 10)))
+    box = F.struct("min_latitude", "max_latitude", "min_longitude", "max_longitude").alias("_box")
+    placed = forces.select("force_id", box, cells("min_latitude", "max_latitude").alias("_y"), "min_longitude", "max_longitude").select(
+        "force_id", "_box", "_y", cells("min_longitude", "max_longitude").alias("_x")
+    )
+    other = placed.withColumnsRenamed({"force_id": "_other", "_box": "_near"})
+    a, b = F.col("_box"), F.col("_near")
+    touching = (
+        (F.col("force_id") != F.col("_other")) & (a.min_latitude <= b.max_latitude) & (b.min_latitude <= a.max_latitude)
+        & (a.min_longitude <= b.max_longitude) & (b.min_longitude <= a.max_longitude)
+    )
+    pairs = placed.join(other, ["_y", "_x"]).where(touching).select("force_id", "_other", "_near").distinct()
+    return pairs.groupBy("force_id").agg(F.collect_list("_near").alias("_neighbours"))
+
+
 def force_boundary_report(street: DataFrame, forces: DataFrame) -> DataFrame:
-    """Per force named in the file: points inside its own box, inside only
-    another force's box, and inside none, with the share inside its own.
+    """Per force, where its incidents lie: only in its own box, also in a
+    neighbour's, only in a neighbour's, or elsewhere.
 
-    Boxes are cut into cells of a tenth of a degree, so points meet only the
-    boxes near them. Equal points are counted first. Bounds are inclusive;
-    rows without plain decimal coordinates are left out.
+    Neighbours are forces whose box shares a point with its own; bounds are
+    inclusive. Incidents belong to the force named in their file and need plain
+    decimal coordinates. Equal points are counted first. Forces without
+    incidents have counts of 0 and null shares.
     """
-    cell = lambda c: F.floor(c * 10)
-    point = ["forceSlug", "lat", "lon"]
     located = street.where(is_plain_decimal(F.col("latitude")) & is_plain_decimal(F.col("longitude")))
     points = located.groupBy(
-        slug_from_path(F.col("source_file")).alias("forceSlug"),
-        degrees(F.col("latitude")).alias("lat"), degrees(F.col("longitude")).alias("lon"),
-    ).agg(F.count(F.lit(1)).alias("n"))
-    boxes = forces.select(
-        F.col("slug").alias("_box"), "min_latitude", "max_latitude", "min_longitude", "max_longitude",
-        F.explode(F.sequence(cell(F.col("min_latitude")), cell(F.col("max_latitude")))).alias("_y"),
-    ).withColumn("_x", F.explode(F.sequence(cell(F.col("min_longitude")), cell(F.col("max_longitude")))))
-    inside = (
-        (F.col("_y") == cell(F.col("lat"))) & (F.col("_x") == cell(F.col("lon")))
-        & F.col("lat").between(F.col("min_latitude"), F.col("max_latitude"))
-        & F.col("lon").between(F.col("min_longitude"), F.col("max_longitude"))
-    )
-    own = F.coalesce(F.max(F.col("_box") == F.col("forceSlug")), F.lit(False))
-    placed = points.join(boxes, inside, "left").groupBy(*point, "n").agg(own.alias("own"), F.count("_box").alias("boxes"))
-    named = placed.join(forces.select(F.col("slug").alias("forceSlug")), "forceSlug")
-    total = lambda rule: F.sum(F.when(rule, F.col("n")).otherwise(0))
-    return named.groupBy("forceSlug").agg(
-        F.sum("n").alias("points"), total(F.col("own")).alias("ownBox"),
-        total(~F.col("own") & (F.col("boxes") > 0)).alias("otherBox"), total(F.col("boxes") == 0).alias("noBox"),
-    ).withColumn("ownShare", F.col("ownBox") / F.col("points"))
+        slug_from_path(F.col("source_file")).alias("slug"),
+        degrees(F.col("latitude")).alias("_lat"), degrees(F.col("longitude")).alias("_lon"),
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    inside = lambda b: F.col("_lat").between(b.min_latitude, b.max_latitude) & F.col("_lon").between(b.min_longitude, b.max_longitude)
+    known = forces.join(neighbouring_boxes(forces), "force_id", "left")
+    placed = points.join(known, "slug").select(
+        "force_id", "_n", (F.col("_lat").between(F.col("min_latitude"), F.col("max_latitude"))
+                           & F.col("_lon").between(F.col("min_longitude"), F.col("max_longitude"))).alias("_own"),
+        F.coalesce(F.exists("_neighbours", inside), F.lit(False)).alias("_near"),
+    )
+    own, near = F.col("_own"), F.col("_near")
+    parts = {"ownOnly": own & ~near, "shared": own & near, "neighbourOnly": ~own & near, "elsewhere": ~own & ~near}
+    counts = placed.groupBy("force_id").agg(
+        F.sum("_n").alias("incidents"), *[F.sum(F.when(rule, F.col("_n")).otherwise(0)).alias(name) for name, rule in parts.items()]
+    )
+    return forces.select("force_id", "slug").join(counts, "force_id", "left").select(
+        F.col("force_id").alias("forceId"), F.col("slug").alias("forceSlug"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("incidents", *parts)],
+        ((F.col("ownOnly") + F.col("shared")) / F.col("incidents")).alias("ownShare"),
+        ((F.col("neighbourOnly") + F.col("shared")) / F.col("incidents")).alias("neighbourShare"),
+    )
 
 
 def file_profile(feed_rows: DataFrame, feed: str) -> DataFrame:

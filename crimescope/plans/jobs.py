@@ -201,3 +201,25 @@ def read_checked(spark: SparkSession, out: str, part: str, schema: StructType) -
             raise
         df = spark.createDataFrame([], schema)
     return df if part == "quarantine" else df.drop("reasons")
+
+
+def repair_street_feed(street: DataFrame, forces: DataFrame, out: str) -> DataFrame:
+    """Writes a repaired copy of the street feed to ``<out>/rows`` and the rows
+    per repair to ``<out>/counts``; returns the copy. The feed itself stays."""
+    from crimescope.operators import repair
+
+    repaired = repair.repair_street(street, forces)
+    repaired.write.mode("overwrite").parquet(f"{out}/rows")
+    written = street.sparkSession.read.schema(repaired.schema).parquet(f"{out}/rows")
+    repair.repair_counts(written).coalesce(1).write.mode("overwrite").parquet(f"{out}/counts")
+    return written
+
+
+def export_case_files(street: DataFrame, outcomes: DataFrame, path: str) -> DataFrame:
+    """Writes one JSON document per incident and line, in place of earlier ones
+    at ``path``; returns them read back."""
+    from crimescope.operators.case_files import incident_case_files
+
+    documents = incident_case_files(street, outcomes)
+    documents.write.mode("overwrite").json(path)
+    return street.sparkSession.read.schema(documents.schema).json(path)

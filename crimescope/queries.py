@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimescope.functions.district import base_name, district_from_path
-from crimescope.operators import approx, history, learn, linkage, profiles, quality, reports, spatial, timeseries
+from crimescope.operators import (
+    approx, changes, history, learn, linkage, name_variants, near_repeats, profiles, quality, reports, segments, spatial, surface,
+    timeseries, waiting,
+)
 from crimescope.operators.reconcile import build_crimes
 from crimescope.plans import jobs, layout, status
-from crimescope.plans.workspace import new_work_dir
+from crimescope.plans.workspace import new_work_dir, stored
 from crimescope.sources.tables import (
     FEED_FILES_TABLE,
     FORCES_TABLE,
@@ -461,10 +464,53 @@ def crime_type_first_seen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stale_incident_status(spark: SparkSession, root: str) -> DataFrame:
-    """Per district, incidents whose printed status a later outcome contradicts."""
+    """Incidents whose printed status never changed although outcomes followed."""
     return linkage.stale_incident_status(_street(spark, root), _outcomes(spark, root))
 
 
 def force_boundary_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per force, how many points lie in its own box, in another's or in none."""
+    """Per force, the share of its incidents in its own and in a neighbour's box."""
     return quality.force_boundary_report(read_table(spark, root, STREET_TABLE), read_table(spark, root, FORCES_TABLE))
+
+
+def outcome_waiting_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of incidents still without an outcome after each number of months."""
+    return waiting.outcome_waiting_curve(_street(spark, root), _outcomes(spark, root))
+
+
+def near_repeat_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Whether incidents close in place also cluster in time."""
+    return near_repeats.near_repeat_ratios(_street(spark, root))
+
+
+def density_surface(spark: SparkSession, root: str) -> DataFrame:
+    """Smoothed density of incidents per crime type."""
+    return surface.density_surface(read_table(spark, root, STREET_TABLE))
+
+
+def location_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Place names of one district that differ by one character."""
+    return name_variants.location_name_variants(_street(spark, root), _outcomes(spark, root))
+
+
+def count_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of steady monthly counts per district and crime type."""
+    return segments.count_change_points(_street(spark, root), read_table(spark, root, FEED_FILES_TABLE))
+
+
+def crimes_change_feed(spark: SparkSession, root: str, cutoff: str = "2022-01-01 00:00:00+00:00") -> DataFrame:
+    """Rows that the crimes table gained or lost since ``cutoff``, from the table they are written to."""
+    street = street_from_table(read_table(spark, root, STREET_TABLE), keep_source=True)
+    outcomes = outcomes_from_table(read_table(spark, root, OUTCOME_TABLE), keep_source=True)
+    return stored(changes.crimes_changes(street, outcomes, cutoff), "crimes-changes")
+
+
+def repair_street_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The street feed with repairable faults put right, from the table it is written to."""
+    street, forces = read_table(spark, root, STREET_TABLE), read_table(spark, root, FORCES_TABLE)
+    return jobs.repair_street_feed(street, forces, new_work_dir(spark, "repaired-street"))
+
+
+def incident_case_files(spark: SparkSession, root: str) -> DataFrame:
+    """One nested document per incident, from the JSON Lines they are written to."""
+    return jobs.export_case_files(_street(spark, root), _outcomes(spark, root), new_work_dir(spark, "case-files"))

@@ -630,27 +630,121 @@ FROM street WHERE crime_type IS NOT NULL GROUP BY crime_type
 """
 
 STALE_INCIDENT_STATUS = FEEDS_CTE + f"""
-, s AS (SELECT crime_id, districtName, max(month) AS seen, min(last_outcome_category) AS printed,
-               count(DISTINCT coalesce('=' || last_outcome_category, '')) AS statuses
-        FROM street WHERE crime_id IS NOT NULL AND {valid_month_sql('month')} GROUP BY ALL)
-, m AS (SELECT crime_id, districtName, month, max(outcome_type) AS outcome
-        FROM outcomes WHERE crime_id IS NOT NULL AND outcome_type IS NOT NULL AND {valid_month_sql('month')} GROUP BY ALL)
-, o AS (SELECT * FROM m QUALIFY month = max(month) OVER (PARTITION BY crime_id, districtName))
-SELECT districtName, count(*) AS incidents,
-       count(*) FILTER (WHERE statuses = 1 AND month > seen AND outcome IS DISTINCT FROM printed) AS staleIncidents,
-       staleIncidents / count(*) AS share
-FROM s LEFT JOIN o USING (crime_id, districtName) GROUP BY districtName
+, s AS (SELECT *, left(regexp_extract(source_file, '[^/]*$', 0), 7) AS seen FROM street WHERE crime_id IS NOT NULL)
+, i AS (SELECT crime_id, districtName, max(seen) AS seen, any_value(last_outcome_category) AS status
+        FROM s WHERE {valid_month_sql('seen')} GROUP BY crime_id, districtName
+        HAVING count(DISTINCT last_outcome_category) + max(CAST(last_outcome_category IS NULL AS INT)) = 1)
+SELECT i.crime_id AS crimeId, i.districtName, status, count(*) AS laterOutcomes, max(o.month) AS latestMonth,
+       bool_or(o.outcome_type IS DISTINCT FROM status) AS contradicted
+FROM i JOIN outcomes o ON o.crime_id = i.crime_id AND o.districtName = i.districtName AND o.month > seen
+WHERE o.outcome_type IS NOT NULL AND {valid_month_sql('o.month')} GROUP BY i.crime_id, i.districtName, status
 """
 
 FORCE_BOUNDARY_REPORT = f"""
-WITH r AS (SELECT {_SLUG} AS forceSlug, CAST(latitude AS DOUBLE) AS y, CAST(longitude AS DOUBLE) AS x
+WITH r AS (SELECT {_SLUG} AS slug, CAST(latitude AS DOUBLE) AS y, CAST(longitude AS DOUBLE) AS x
            FROM street_reports WHERE {plain_decimal_sql('latitude')} AND {plain_decimal_sql('longitude')})
-, p AS (SELECT forceSlug, y, x, count(*) AS n FROM r WHERE forceSlug IN (SELECT slug FROM forces) GROUP BY ALL)
-, b AS (SELECT p.forceSlug, p.n, coalesce(bool_or(f.slug = p.forceSlug), false) AS own, count(f.slug) AS boxes
-        FROM p LEFT JOIN forces f ON y BETWEEN min_latitude AND max_latitude AND x BETWEEN min_longitude AND max_longitude
-        GROUP BY p.forceSlug, p.y, p.x, p.n)
-SELECT forceSlug, sum(n) AS points, coalesce(sum(n) FILTER (WHERE own), 0) AS ownBox,
-       coalesce(sum(n) FILTER (WHERE NOT own AND boxes > 0), 0) AS otherBox,
-       coalesce(sum(n) FILTER (WHERE boxes = 0), 0) AS noBox, ownBox / points AS ownShare
-FROM b GROUP BY forceSlug
+, p AS (SELECT f.force_id, y BETWEEN f.min_latitude AND f.max_latitude AND x BETWEEN f.min_longitude AND f.max_longitude AS own,
+        EXISTS (SELECT 1 FROM forces g WHERE g.force_id <> f.force_id
+                AND g.min_latitude <= f.max_latitude AND f.min_latitude <= g.max_latitude
+                AND g.min_longitude <= f.max_longitude AND f.min_longitude <= g.max_longitude
+                AND y BETWEEN g.min_latitude AND g.max_latitude AND x BETWEEN g.min_longitude AND g.max_longitude) AS near
+        FROM r JOIN forces f USING (slug))
+, c AS (SELECT force_id, count(*) AS n, count(*) FILTER (WHERE own AND NOT near) AS a, count(*) FILTER (WHERE own AND near) AS b,
+        count(*) FILTER (WHERE near AND NOT own) AS c, count(*) FILTER (WHERE NOT near AND NOT own) AS d FROM p GROUP BY force_id)
+SELECT force_id AS forceId, slug AS forceSlug, coalesce(n, 0) AS incidents, coalesce(a, 0) AS ownOnly, coalesce(b, 0) AS shared,
+       coalesce(c, 0) AS neighbourOnly, coalesce(d, 0) AS elsewhere, (a + b) / n AS ownShare, (b + c) / n AS neighbourShare
+FROM forces LEFT JOIN c USING (force_id)
+"""
+
+CRIMES_CHANGE_FEED = f"""
+WITH street AS (SELECT *, {STREET_DISTRICT} AS d FROM street_reports)
+, outcomes AS (SELECT *, {STREET_DISTRICT} AS d FROM outcome_reports)
+, states AS (SELECT 1 AS sign, TIMESTAMPTZ '9999-01-01 00:00:00+00' AS until UNION ALL SELECT -1, TIMESTAMPTZ '2022-01-01 00:00:00+00')
+, crimes AS (
+  SELECT sign, s.crime_id AS crimeId, s.d AS districtName, s.latitude, s.longitude, s.crime_type AS crimeType,
+         coalesce(o.outcome_type, s.last_outcome_category) AS lastOutcome
+  FROM states JOIN street s ON s.published_at < until
+  LEFT JOIN outcomes o ON o.crime_id = s.crime_id AND o.d = s.d AND o.published_at < until)
+SELECT * EXCLUDE (sign), CASE WHEN sum(sign) > 0 THEN 'added' ELSE 'removed' END AS change, CAST(abs(sum(sign)) AS BIGINT) AS copies
+FROM crimes GROUP BY ALL HAVING sum(sign) <> 0
+"""
+
+_MONTH_NUMBER = "(CAST(left({m}, 4) AS INT) * 12 + CAST(right({m}, 2) AS INT))"
+
+OUTCOME_WAITING_CURVE = FEEDS_CTE + f"""
+, s AS (SELECT crime_id, districtName, crime_type, min(month) AS first FROM street
+        WHERE crime_id IS NOT NULL AND {valid_month_sql('month')} GROUP BY ALL)
+, o AS (SELECT * FROM outcomes WHERE {valid_month_sql('month')})
+, c AS (SELECT crime_type, {_MONTH_NUMBER.format(m='first')} AS a,
+        (SELECT min({_MONTH_NUMBER.format(m='o.month')}) FROM o WHERE o.crime_id = s.crime_id AND o.districtName = s.districtName
+         AND outcome_type IS NOT NULL) AS b,
+        (SELECT max({_MONTH_NUMBER.format(m='o.month')}) FROM o WHERE o.districtName = s.districtName) AS z FROM s)
+, w AS (SELECT crime_type AS crimeType, b IS NOT NULL AS done, CAST(CASE WHEN b IS NULL THEN z - a ELSE greatest(b - a, 0) END AS INT) AS months FROM c)
+, g AS (SELECT crimeType, months, count(*) AS n, count(*) FILTER (WHERE done) AS resolved FROM w WHERE months >= 0 GROUP BY ALL)
+, k AS (SELECT *, CAST(sum(n) OVER (PARTITION BY crimeType ORDER BY months DESC) AS BIGINT) AS atRisk FROM g)
+SELECT crimeType, months, atRisk, resolved, product(1 - resolved / atRisk) OVER (PARTITION BY crimeType ORDER BY months) AS waitingShare FROM k
+"""
+
+NEAR_REPEAT_RATIOS = FEEDS_CTE + f"""
+, r AS (SELECT DISTINCT * FROM street WHERE crime_type IS NOT NULL AND {valid_month_sql('month')}
+        AND {plain_decimal_sql('latitude')} AND {plain_decimal_sql('longitude')})
+, v AS (SELECT *, row_number() OVER () AS i, {_MONTH_NUMBER.format(m='month')} AS m, CAST(latitude AS DECIMAL(18, 8)) AS y,
+        CAST(longitude AS DECIMAL(18, 8)) AS x FROM r WHERE abs(CAST(latitude AS DOUBLE)) <= 90 AND abs(CAST(longitude AS DOUBLE)) <= 180)
+, p AS (SELECT a.districtName, a.crime_type AS crimeType, abs(a.m - b.m) <= 1 AS t,
+        abs(a.y - b.y) <= 0.002 AND abs(a.x - b.x) <= 0.002
+        AND CAST(round((a.y - b.y) * 100000000) AS HUGEINT) ** 2 + CAST(round((a.x - b.x) * 100000000) AS HUGEINT) ** 2 <= 40000000000 AS d
+        FROM v a JOIN v b ON a.districtName = b.districtName AND a.crime_type = b.crime_type AND a.i < b.i
+        WHERE a.crime_id IS DISTINCT FROM b.crime_id OR a.crime_id IS NULL)
+, c AS (SELECT districtName, crimeType, count(*) AS pairs, count(*) FILTER (WHERE d) AS nearPlace, count(*) FILTER (WHERE t) AS nearTime,
+        count(*) FILTER (WHERE d AND t) AS nearBoth FROM p GROUP BY ALL)
+SELECT *, CAST(nearPlace AS DOUBLE) * nearTime / pairs AS expected, nearBoth / nullif(expected, 0) AS ratio FROM c
+"""
+
+REPAIR_STREET_FEED = f"""
+WITH n AS (SELECT crime_type, lower(trim(regexp_replace(crime_type, '{WHITE_SPACE}+', ' ', 'g'))) AS canonical, count(*) AS n
+           FROM street_reports WHERE crime_type IS NOT NULL GROUP BY ALL)
+, u AS (SELECT crime_type, first_value(crime_type) OVER (PARTITION BY canonical ORDER BY n DESC, crime_type) AS usual FROM n)
+, b AS (SELECT s.*, usual, {plain_decimal_sql('latitude')} AND {plain_decimal_sql('longitude')} AS plain, {_SLUG} AS slug,
+        TRY_CAST(latitude AS DOUBLE) AS y, TRY_CAST(longitude AS DOUBLE) AS x FROM street_reports s LEFT JOIN u USING (crime_type))
+, e AS (SELECT *, plain AND NOT EXISTS (SELECT 1 FROM forces f WHERE f.slug = b.slug AND y BETWEEN min_latitude AND max_latitude AND x BETWEEN min_longitude AND max_longitude)
+        AND EXISTS (SELECT 1 FROM forces f WHERE f.slug = b.slug AND x BETWEEN min_latitude AND max_latitude AND y BETWEEN min_longitude AND max_longitude) AS swap,
+        coalesce(regexp_full_match(month, '[0-9]{{4}}/(0[1-9]|1[0-2])'), false) AS slashed FROM b)
+SELECT crime_id, CASE WHEN slashed THEN replace(month, '/', '-') ELSE month END AS month, reported_by, falls_within,
+       CASE WHEN swap THEN latitude ELSE longitude END AS longitude, CASE WHEN swap THEN longitude ELSE latitude END AS latitude,
+       location, lsoa_code, lsoa_name, usual AS crime_type, last_outcome_category, context, source_file, published_at,
+       list_filter([CASE WHEN swap THEN 'coordinates' END, CASE WHEN usual <> crime_type THEN 'crime_type' END,
+                    CASE WHEN slashed THEN 'month' END], lambda x: x IS NOT NULL) AS repairs
+FROM e
+"""
+
+INCIDENT_CASE_FILES = FEEDS_CTE + """
+, s AS (SELECT DISTINCT crime_id, districtName, {'month': month, 'crimeType': crime_type, 'latitude': latitude, 'longitude': longitude,
+        'location': location, 'lsoaCode': lsoa_code, 'status': last_outcome_category} AS r FROM street WHERE crime_id IS NOT NULL)
+, o AS (SELECT DISTINCT crime_id, districtName, {'month': month, 'outcomeType': outcome_type} AS r FROM outcomes WHERE crime_id IS NOT NULL)
+, a AS (SELECT crime_id, districtName, list(r ORDER BY r.month NULLS FIRST, r.crimeType NULLS FIRST, r.latitude NULLS FIRST,
+        r.longitude NULLS FIRST, r.location NULLS FIRST, r.lsoaCode NULLS FIRST, r.status NULLS FIRST) AS reports FROM s GROUP BY ALL)
+, b AS (SELECT crime_id, districtName, list(r ORDER BY r.month NULLS FIRST, r.outcomeType NULLS FIRST) AS outcomes FROM o GROUP BY ALL)
+SELECT crime_id AS crimeId, districtName, reports, coalesce(outcomes, []) AS outcomes FROM a LEFT JOIN b USING (crime_id, districtName)
+"""
+
+DENSITY_SURFACE = f"""
+WITH c AS (SELECT crime_type AS crimeType, CAST(floor(CAST(latitude AS DECIMAL(38, 12)) * 100) AS BIGINT) AS y,
+                  CAST(floor(CAST(longitude AS DECIMAL(38, 12)) * 100) AS BIGINT) AS x
+           FROM street_reports WHERE {plain_decimal_sql('latitude')} AND {plain_decimal_sql('longitude')}
+           AND abs(CAST(latitude AS DOUBLE)) <= 90 AND abs(CAST(longitude AS DOUBLE)) <= 180)
+SELECT crimeType, y + a.i AS cellRow, x + b.i AS cellCol, sum((4 - abs(a.i)) * (4 - abs(b.i)) / 256) AS density,
+       count(*) FILTER (WHERE a.i = 0 AND b.i = 0) AS incidents
+FROM c, range(-3, 4) a(i), range(-3, 4) b(i) GROUP BY ALL
+"""
+
+LOCATION_NAME_VARIANTS = FEEDS_CTE + f"""
+, l AS (SELECT districtName, location FROM street UNION ALL SELECT districtName, location FROM outcomes)
+, n AS (SELECT districtName, lower(trim(regexp_replace(location, '{WHITE_SPACE}+', ' ', 'g'))) AS name, count(*) AS n
+        FROM l WHERE location IS NOT NULL GROUP BY 1, 2)
+SELECT a.districtName, a.name AS nameA, b.name AS nameB, a.n AS rowsA, b.n AS rowsB
+FROM n a JOIN n b ON a.districtName = b.districtName AND a.name < b.name AND abs(length(a.name) - length(b.name)) <= 1
+WHERE a.name <> '' AND len(list_filter(range(1, greatest(length(a.name), length(b.name)) + 1), lambda i:
+    (length(a.name) = length(b.name) AND a.name[1:i-1] = b.name[1:i-1] AND a.name[i+1:] = b.name[i+1:])
+    OR (length(a.name) < length(b.name) AND b.name[1:i-1] || b.name[i+1:] = a.name)
+    OR (length(a.name) > length(b.name) AND a.name[1:i-1] || a.name[i+1:] = b.name))) > 0
 """

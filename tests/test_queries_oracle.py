@@ -66,6 +66,13 @@ CASES = {
     "crime_type_first_seen": (q.crime_type_first_seen, sql.CRIME_TYPE_FIRST_SEEN),
     "stale_incident_status": (q.stale_incident_status, sql.STALE_INCIDENT_STATUS),
     "force_boundary_report": (q.force_boundary_report, sql.FORCE_BOUNDARY_REPORT),
+    "crimes_change_feed": (q.crimes_change_feed, sql.CRIMES_CHANGE_FEED),
+    "outcome_waiting_curve": (q.outcome_waiting_curve, sql.OUTCOME_WAITING_CURVE),
+    "near_repeat_ratios": (q.near_repeat_ratios, sql.NEAR_REPEAT_RATIOS),
+    "repair_street_feed": (q.repair_street_feed, sql.REPAIR_STREET_FEED),
+    "incident_case_files": (q.incident_case_files, sql.INCIDENT_CASE_FILES),
+    "density_surface": (q.density_surface, sql.DENSITY_SURFACE),
+    "location_name_variants": (q.location_name_variants, sql.LOCATION_NAME_VARIANTS),
     "column_null_profile": (q.column_null_profile, sql.COLUMN_NULL_PROFILE),
     "write_crimes_by_month": (q.write_crimes_by_month, sql.WRITE_CRIMES_BY_MONTH),
     "merge_outcome_status": (q.merge_outcome_status, sql.MERGE_OUTCOME_STATUS),
