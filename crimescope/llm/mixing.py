@@ -5,7 +5,7 @@ target number of words each; the highest quotients then turn targets into whole
 blocks, once between sources and once between the shards of a source. Within a
 shard, documents lie in a seeded random order on a line of words, and the shard
 takes its blocks from the start of that line, going round again if it takes
-more than it holds.
+more than it holds. Shards too small for their blocks pass the rest on.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -100,9 +100,16 @@ def mix_sources(
     blocks = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words)
     sources = apportion(targets.select(key, "*", blocks.alias("blocks")), [], "key", F.col("target"), F.col("blocks"))
     by_shard = shard_sizes.drop("source").join(sources.select("key", "source_size", "target", F.col("quota").alias("blocks")), "key")
-    quotas = apportion(by_shard, ["key"], "shard", F.col("shard_size"), F.col("blocks")).select(
+    # A shard gives at most ``most`` times its size. What that leaves of the
+    # target goes to shards with room, in part blocks if need be.
+    limit, shards_of = F.col("shard_size") * most, Window.partitionBy("key")
+    earlier = shards_of.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    dealt = apportion(by_shard, ["key"], "shard", F.col("shard_size"), F.col("blocks")).withColumn(
+        "words", F.least(F.col("quota") * block_words, limit)
+    ).withColumn("left", F.round("target").cast("long") - F.sum("words").over(shards_of) - F.coalesce(F.sum(limit - F.col("words")).over(earlier), F.lit(0)))
+    quotas = dealt.select(
         "key", "shard", "shard_size", "source_size", "target",
-        F.least(F.col("quota") * block_words, F.col("shard_size") * most).alias("words"),
+        (F.col("words") + F.greatest(F.lit(0), F.least(limit - F.col("words"), F.col("left")))).alias("words"),
     )
     line = Window.partitionBy("key", "shard").orderBy("turn", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("key", key).withColumn("before", F.coalesce(F.sum("size").over(line), F.lit(0))).join(quotas, ["key", "shard"])

@@ -143,6 +143,18 @@ def test_mix_meets_targets(spark):
         assert all(r.taken <= 3 * r.size for r in rows)
 
 
+@pytest.mark.parametrize("words", [1, 5])
+def test_mix_of_short_documents_meets_targets(spark, words):
+    """Most shards hold too few words for a block of their own."""
+    n = 1500
+    docs = documents(spark, ["w " * words] * n + ["v " * 9000 * words], source=["short"] * n + ["z"])
+    mix = mixing.mix_sources(docs).collect()
+    for source in ("short", "z"):
+        rows = [r for r in mix if r.source == source]
+        assert abs(sum(r.taken for r in rows) - rows[0].target) <= 2 * mixing.BLOCK_WORDS
+        assert all(r.taken <= 3 * r.size for r in rows)
+
+
 def test_url_rules_match_every_rule(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("example.com", "/en/a/b/", "block"), ("net", "/", "block"), ("net", "/", "allow"), (None, "/", "block")]
     urls = [None, "", "no scheme", "http://", "https://WWW.Example.com/en/x?q", "http://a.example.com/en/a/b/c", "http://www.example.com/en/a/b/", "http://notexample.com/en/", "x://com#/", "http://net/", "http://a.net/?", "http://com./", "http://example.com/EN/"] * 3
