@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crimescope.functions.district import base_name, district_from_path
 from crimescope.operators import (
-    approx, changes, history, learn, linkage, name_variants, near_repeats, profiles, quality, reports, segments, spatial, surface,
+    approx, changes, emerging, history, learn, linkage, name_variants, near_repeats, profiles, quality, reports, segments, spatial, surface,
     timeseries, waiting,
 )
 from crimescope.operators.reconcile import build_crimes
@@ -514,3 +514,8 @@ def repair_street_feed(spark: SparkSession, root: str) -> DataFrame:
 def incident_case_files(spark: SparkSession, root: str) -> DataFrame:
     """One nested document per incident, from the JSON Lines they are written to."""
     return jobs.export_case_files(_street(spark, root), _outcomes(spark, root), new_work_dir(spark, "case-files"))
+
+
+def emerging_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """The area of each district and crime type whose latest months stand out most."""
+    return emerging.emerging_hotspots(_street(spark, root))

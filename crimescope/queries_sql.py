@@ -748,3 +748,20 @@ WHERE a.name <> '' AND len(list_filter(range(1, greatest(length(a.name), length(
     OR (length(a.name) < length(b.name) AND b.name[1:i-1] || b.name[i+1:] = a.name)
     OR (length(a.name) > length(b.name) AND a.name[1:i-1] || a.name[i+1:] = b.name))) > 0
 """
+
+EMERGING_HOTSPOTS = FEEDS_CTE + f"""
+, r AS (SELECT districtName AS d, crime_type AS c, {_MONTH_NUMBER.format(m='month')} AS m,
+        CAST(floor(CAST(latitude AS DECIMAL(38, 12)) * 100) AS BIGINT) AS y, CAST(floor(CAST(longitude AS DECIMAL(38, 12)) * 100) AS BIGINT) AS x
+        FROM street WHERE {valid_month_sql('month')} AND {plain_decimal_sql('latitude')} AND {plain_decimal_sql('longitude')}
+        AND abs(CAST(latitude AS DOUBLE)) <= 90 AND abs(CAST(longitude AS DOUBLE)) <= 180)
+, a AS (SELECT *, max(m) OVER (PARTITION BY d) - m AS age FROM r)
+, g AS (SELECT d, c, k, count(*) AS n, count(*) FILTER (WHERE age < k) AS recent FROM a, range(1, 7) t(k) GROUP BY ALL)
+, w AS (SELECT d, c, k, s, y - i AS y, x - j AS x, count(*) AS past, count(*) FILTER (WHERE age < k) AS incidents
+        FROM a, range(1, 7) t(k), range(1, 6) u(s), range(0, 5) p(i), range(0, 5) q(j) WHERE i < s AND j < s GROUP BY ALL)
+, e AS (SELECT w.*, n, past * recent / n AS expected FROM w JOIN g ON w.d = g.d AND w.c IS NOT DISTINCT FROM g.c AND w.k = g.k)
+, f AS (SELECT *, incidents * ln(incidents / expected)
+        + CASE WHEN n > incidents THEN (n - incidents) * ln((n - incidents) / (n - expected)) ELSE 0 END AS score FROM e WHERE incidents > expected)
+, b AS (SELECT * FROM f QUALIFY score >= max(score) OVER (PARTITION BY d, c) * (1 - 1e-6))
+SELECT d AS districtName, c AS crimeType, y AS cellRow, x AS cellCol, CAST(s AS INT) AS side, CAST(k AS INT) AS months, incidents, expected, score
+FROM b QUALIFY row_number() OVER (PARTITION BY d, c ORDER BY s, k, y, x) = 1
+"""

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from crimescope.operators import changes, linkage, near_repeats, quality, repair, segments, waiting
+from crimescope.operators import changes, emerging, linkage, near_repeats, quality, repair, segments, waiting
 from crimescope.operators.reconcile import build_crimes
 from crimescope.sources.tables import outcomes_from_table, street_from_table, with_district
 from tests.helpers import normalise
@@ -173,3 +173,14 @@ def test_level_shift_is_found_and_missing_deliveries_are_not(spark):
     s = street(spark, [{"month": m, "crime_type": "theft"} for m in months for _ in range(4 if m < "2021-03" else 15)])
     found = segments.count_change_points(with_district(s), files).orderBy("firstMonth").collect()
     assert [tuple(r)[2:] for r in found] == [("2020-01", "2021-02", 13, 52, 4.0), ("2021-03", "2021-12", 10, 150, 15.0)]
+
+
+def test_planted_hotspot_is_found(spark):
+    """Everywhere equally busy, but for two cells in the last two months."""
+    months = [f"2021-{m:02}" for m in range(1, 13)]
+    at = lambda y, x, m: {"latitude": f"{50 + y / 100:.4f}1", "longitude": f"{x / 100:.4f}1", "month": m, "crime_type": "theft"}
+    s = [at(y, x, m) for y in range(8) for x in range(8) for m in months]
+    s += [at(y, 4, m) for y in (2, 3) for m in months[-2:] for _ in range(9)]
+    found = emerging.emerging_hotspots(with_district(street(spark, s))).first()
+    assert (found.cellRow, found.cellCol, found.side, found.months) == (5002, 3, 2, 2)
+    assert found.incidents == 2 * 2 * 2 + 36

@@ -73,6 +73,7 @@ CASES = {
     "incident_case_files": (q.incident_case_files, sql.INCIDENT_CASE_FILES),
     "density_surface": (q.density_surface, sql.DENSITY_SURFACE),
     "location_name_variants": (q.location_name_variants, sql.LOCATION_NAME_VARIANTS),
+    "emerging_hotspots": (q.emerging_hotspots, sql.EMERGING_HOTSPOTS),
     "column_null_profile": (q.column_null_profile, sql.COLUMN_NULL_PROFILE),
     "write_crimes_by_month": (q.write_crimes_by_month, sql.WRITE_CRIMES_BY_MONTH),
     "merge_outcome_status": (q.merge_outcome_status, sql.MERGE_OUTCOME_STATUS),
