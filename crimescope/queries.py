@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crimescope.functions.district import base_name, district_from_path
 from crimescope.operators import (
-    approx, changes, emerging, history, learn, linkage, name_variants, near_repeats, profiles, quality, reports, segments, spatial, surface,
+    approx, changes, emerging, hierarchy, history, learn, linkage, name_variants, near_repeats, profiles, quality, reports, segments, spatial, surface,
     timeseries, waiting,
 )
 from crimescope.operators.reconcile import build_crimes
@@ -519,3 +519,8 @@ def incident_case_files(spark: SparkSession, root: str) -> DataFrame:
 def emerging_hotspots(spark: SparkSession, root: str) -> DataFrame:
     """The area of each district and crime type whose latest months stand out most."""
     return emerging.emerging_hotspots(_street(spark, root))
+
+
+def consistent_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of districts, regions and the whole that add up."""
+    return hierarchy.consistent_forecasts(_street(spark, root), read_table(spark, root, FORCES_TABLE))
