@@ -3,8 +3,10 @@
 Of every window of ``span`` words, the word gram with the least hash is kept as
 a fingerprint. The choice depends on the window alone, so a window that a
 document shares with a benchmark item keeps the same gram in both, and a join
-on fingerprints misses no shared window. Each hit is then extended word by word
-to both sides; it counts if it covers a whole window.
+on fingerprints misses no shared window. A fingerprint is joined by the windows
+it may stand for, not by itself, so a common phrase in many items and documents
+pairs only those that also share the words around it. Each hit is then extended
+word by word to both sides; it counts if it covers a whole window.
 
 Benchmark fingerprints also set bits in a bitmap of fixed size. Documents send
 only fingerprints whose bit is set to the join, each with the words around it.
@@ -152,7 +154,12 @@ def shared_spans(
     ).distinct().checkpoint()
     short = sorted(r[0] for r in items.where(F.col("item_words") < span).select("size").distinct().collect())
     read = _fingerprints(columns(documents, id_col, text_col), span, gram, short, _bitmap(items)).checkpoint()
-    hits = read.select("id", F.explode("prints").alias("p")).select("id", "p.*").join(items, ["print", "size"])
+    # Edges differ between the two sides, so windows that reach over them never match.
+    windows = lambda around: [F.xxhash64(F.substring(around, 8 * k + 1, 8 * span)) for k in range(side + 1)]
+    whole = F.when(F.col("item_words") < span, F.array("print")).otherwise(F.array(*windows("item_around")))
+    known = items.withColumn("key", F.explode(F.array_distinct(whole))).drop("print")
+    sent = read.select("id", F.explode("prints").alias("p")).select("id", "p.*")
+    hits = sent.withColumn("key", F.explode(F.array_distinct(F.array("print", *windows("around"))))).join(known, ["key", "size"])
     kinds = f"id {documents.schema[id_col].dataType.simpleString()}, item {benchmark.schema[item_col].dataType.simpleString()}"
     return read.select("id", "n_words"), hits.mapInArrow(_extend(side, gram, span), f"{kinds}, start long, end long")
 

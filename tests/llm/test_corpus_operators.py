@@ -108,6 +108,39 @@ def test_decontamination_matches_brute_force(spark):
     ]
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_decontamination_matches_all_windows(spark, seed):
+    """Few different words, so that texts share phrases of every length."""
+    r = random.Random(seed)
+    phrases = [" ".join(r.choice("abcd") for _ in range(r.randrange(4, 14))) for _ in range(12)]
+    text = lambda n: " ".join(r.choice(phrases) if r.random() < 0.5 else r.choice("abcdefgh") for _ in range(n))
+    texts, items = [text(r.randrange(12)) for _ in range(60)], [text(r.randrange(1, 5)) for _ in range(25)]
+    found = decontamination.contamination(documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    for row in found.collect():
+        words, hit, names = texts[row.doc_id].split(), set(), set()
+        for name, item in enumerate(items):
+            own = item.split()
+            n = min(len(own), 10)
+            windows = {tuple(own[i : i + n]) for i in range(len(own) - n + 1)} if own else set()
+            for i in range(len(words) - n + 1):
+                if tuple(words[i : i + n]) in windows:
+                    hit |= set(range(i, i + n))
+                    names.add(str(name))
+        assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(names))
+
+
+def test_common_phrases_pair_no_texts(spark):
+    """Everyone shares five words, but never ten: candidates do not multiply."""
+    phrase = "once upon a time there"
+    texts = [f"{prose(k, 8)} {phrase} {prose(k + 999, 8)}" for k in range(300)]
+    items = spark.createDataFrame([(f"i{k}", f"{prose(k + 5000, 8)} {phrase} {prose(k + 7000, 8)}") for k in range(300)], "item_id string, text string")
+    _, spans = decontamination.shared_spans(documents(spark, texts), items)
+    assert spans.count() == 0
+    plan = spans._jdf.queryExecution().executedPlan().toString()
+    joined = [line for line in plan.splitlines() if "Join" in line]
+    assert joined and all("key" in line for line in joined)
+
+
 def test_embeddings_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 16))
