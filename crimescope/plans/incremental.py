@@ -194,14 +194,14 @@ class CrimesStore:
         for cached in (street_new, outcomes_new, touched, keyed_street):
             cached.unpersist()
 
-    def apply_new_files(self, street: DataFrame, outcomes: DataFrame, batch_id: int) -> None:
-        """Delivers only the files of ``street`` and ``outcomes`` that the store does not hold yet."""
+    def apply_new_files(self, street: DataFrame, outcomes: DataFrame, batch_id: int, listing: DataFrame = None) -> None:
+        """Delivers only the files of ``street`` and ``outcomes`` that the store does not hold yet.
+
+        ``listing`` (source_file, feed) names the files to look for; those
+        without rows are recorded too, so that no later run looks again."""
         held = self.deliveries(batch_id).select("source_file")
-        self.apply(
-            street.join(held, "source_file", "left_anti"),
-            outcomes.join(held, "source_file", "left_anti"),
-            batch_id,
-        )
+        new = lambda rows: rows.join(held, "source_file", "left_anti")
+        self.apply(new(street), new(outcomes), batch_id, None if listing is None else new(listing))
 
     def apply_new_csv_files(self, feed_root: str, batch_id: int) -> None:
         """Reads and delivers only the CSV files below ``feed_root`` that the

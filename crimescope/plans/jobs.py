@@ -175,7 +175,7 @@ def quarantine_feed(rows: DataFrame, checks, out: str) -> DataFrame:
 
     Both tables come from one scan and one write, partitioned by the check's
     result; each partition folder reads as a table of its own. Earlier output
-    at ``out`` is replaced. The rows per reason go to ``<out>/reason_counts``.
+    at ``out`` is replaced. The rows per reason go to ``<out>-reasons``.
     Returns the quarantine read back.
     """
     from crimescope.operators import quality
@@ -186,7 +186,7 @@ def quarantine_feed(rows: DataFrame, checks, out: str) -> DataFrame:
     )
     labelled.write.mode("overwrite").partitionBy("checked").parquet(out)
     quarantine = read_checked(rows.sparkSession, out, "quarantine", checked.schema)
-    quality.reason_counts(quarantine).coalesce(1).write.mode("overwrite").parquet(f"{out}/reason_counts")
+    quality.reason_counts(quarantine).coalesce(1).write.mode("overwrite").parquet(f"{out.rstrip('/')}-reasons")
     return quarantine
 
 

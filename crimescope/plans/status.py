@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from crimescope.functions.months import is_valid_month
 from crimescope.operators.reconcile import JOIN_KEYS
 from crimescope.plans.logtable import BATCH, latest_rows, read_log, write_batch
+from crimescope.plans.workspace import new_work_dir
 
 STATUS_SCHEMA = StructType([
     StructField("crimeId", StringType()), StructField("districtName", StringType()),
@@ -72,11 +73,20 @@ def read_status(spark: SparkSession, table: str) -> DataFrame:
     return latest_rows(read_log(spark, table, STATUS_SCHEMA), JOIN_KEYS)
 
 
+def by_month(outcomes: DataFrame) -> DataFrame:
+    """The considered outcomes, written once with a folder per month, so that
+    each merge reads its own month alone. A busy month is written by several tasks."""
+    rows = considered(outcomes).select(*JOIN_KEYS, "lastOutcome", "month")
+    path = new_work_dir(outcomes.sparkSession, "outcomes-by-month")
+    rows.hint("rebalance", "month").write.partitionBy("month").parquet(path)
+    return outcomes.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def merge_outcome_status(outcomes: DataFrame, table: str, history_through: str) -> DataFrame:
     """Builds the status table from outcomes up to ``history_through``, then
     merges every later month that has outcomes, in order; returns the final table."""
-    load_history(outcomes, table, history_through)
-    later = considered(outcomes).where(F.col("month") > history_through)
-    for row in later.select("month").distinct().orderBy("month").collect():
-        merge_month(outcomes, table, row.month)
+    staged = by_month(outcomes)
+    load_history(staged, table, history_through)
+    for row in staged.where(F.col("month") > history_through).select("month").distinct().orderBy("month").collect():
+        merge_month(staged, table, row.month)
     return read_status(outcomes.sparkSession, table)

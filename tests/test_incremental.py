@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from crimescope.operators.reconcile import build_crimes
-from crimescope.plans.incremental import CrimesStore
+from crimescope.plans.incremental import OUTCOME_LOG_SCHEMA, STREET_LOG_SCHEMA, CrimesStore
 from crimescope.sources.tables import OUTCOME_TABLE, STREET_TABLE, outcomes_from_table, read_table, street_from_table
 
 
@@ -101,3 +101,15 @@ def test_redelivered_file_without_rows_takes_its_rows_away(spark, tmp_root):
     store.apply(none, none, 1, spark.createDataFrame([("f1", "street")], "source_file string, feed string"))
     assert [r.crimeId for r in store.current().collect()] == ["b"]
     assert {r[0] for r in store.ingested_files().collect()} == {"f1", "f2"}
+
+
+def test_listed_files_without_rows_are_recorded(spark, tmp_root):
+    store = CrimesStore(spark, f"{tmp_root}/store")
+    none = lambda schema: spark.createDataFrame([], schema)
+    street = spark.createDataFrame([("a", "port ash", None, None, "theft", "open", "2021-01/full.csv")], STREET_LOG_SCHEMA)
+    listing = spark.createDataFrame([("2021-01/full.csv", "street"), ("2021-01/empty.csv", "street")], "source_file string, feed string")
+    store.apply_new_files(street, none(OUTCOME_LOG_SCHEMA), 0, listing)
+    assert {r[0] for r in store.ingested_files().collect()} == {"2021-01/full.csv", "2021-01/empty.csv"}
+    # A second look finds nothing new.
+    store.apply_new_files(street, none(OUTCOME_LOG_SCHEMA), 1, listing)
+    assert store.current().count() == 1
