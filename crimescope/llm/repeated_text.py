@@ -3,7 +3,8 @@
 A byte goes if it lies in a string of ``span`` bytes that also starts in a
 document with a smaller id. Suffixes are compared by polynomial prefix hashes
 of their first ``span`` bytes, which a stable merge sort brings together; equal
-hashes are then verified on the bytes themselves.
+hashes are then verified on the bytes themselves, and strings that only share
+their hash are kept.
 
 Sorting a suffix for every byte of a corpus would move many times its size, so
 only suffixes that can matter are sorted. Winnowing keeps one anchor gram in
@@ -193,10 +194,12 @@ def _sorted_suffixes(text: np.ndarray, ids: np.ndarray, before: np.ndarray, afte
     later = rank[row[sort]] > rank[row[least]]
     own, other = sort[later], least[later]
     windows = np.lib.stride_tricks.sliding_window_view(flat, span)
+    # Different strings with equal hashes are no repeats.
+    same = np.ones(len(own), bool)
     for a in range(0, len(own), SORTED_ROWS):
         part = slice(a, a + SORTED_ROWS)
-        if not (windows[row[own[part]] * width + start[own[part]]] == windows[row[other[part]] * width + start[other[part]]]).all():
-            raise ArithmeticError("two different strings have the same hash; choose another hash base")
+        same[part] = (windows[row[own[part]] * width + start[own[part]]] == windows[row[other[part]] * width + start[other[part]]]).all(axis=1)
+    own = own[same]
     first, last = np.full(len(ids), width), np.full(len(ids), -1)
     np.minimum.at(first, order[row[own]], start[own])
     np.maximum.at(last, order[row[own]], start[own])

@@ -317,3 +317,12 @@ def test_token_counts_by_piece_are_exact():
     texts = ["", *("".join(r.choices(parts, k=r.randint(0, 14))) for _ in range(20_000))]
     plain = [len(x.ids) for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert token_counts.count_by_piece(tokenizer, texts) == plain
+
+
+def test_strings_that_only_share_a_hash_are_kept(spark, monkeypatch):
+    """With hashes that are all equal, nothing but real repeats goes."""
+    text = np.frombuffer((prose(1, 60)[:84] + prose(2, 60)[:84]).encode(), np.uint8).reshape(2, 84)
+    side = np.full(2, 34), np.full(2, 50)
+    monkeypatch.setattr(repeated_text.PrefixHash, "windows", lambda self, size: np.zeros(len(self.sums) - size, np.uint64))
+    first, last = repeated_text._sorted_suffixes(text, np.array([1, 2]), *side, 50, 34)
+    assert (first > last).all()
