@@ -23,6 +23,8 @@ GATES = 12
 # Byte classes whose neighbourhoods describe layout: control, space, digit,
 # upper case, lower case, sentence marks, other signs, non-ASCII.
 CLASSES = 8
+# Features take some hundred times the memory of the text they are made of.
+READ_BYTES = 1 << 20
 BYTE_FEATURES = 144
 # A passage of so many bytes tells half of what a very long one does.
 HALF_TOLD = 48
@@ -150,7 +152,7 @@ def train(
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").select("text", "good")
 
     def encode(batches):
-        for part, data, at in text_slices(batches, "text"):
+        for part, data, at in text_slices(batches, "text", READ_BYTES):
             x, count = passages(data, at)
             ends = np.cumsum(count)
             yield pa.RecordBatch.from_arrays(
@@ -177,7 +179,7 @@ def score(documents: DataFrame, model: QualityModel | None, id_col: str = "doc_i
     kind = documents.schema[id_col].dataType.simpleString()
 
     def predict(batches):
-        for part, data, at in text_slices(batches, "text"):
+        for part, data, at in text_slices(batches, "text", READ_BYTES):
             x, count = passages(data, at)
             result, top = np.full(len(count), 0.5), np.zeros(len(count), np.int64)
             if model is not None:
@@ -202,7 +204,7 @@ def keep_good(documents: DataFrame, model: QualityModel | None, threshold: float
         return documents
 
     def good(batches):
-        for part, data, at in text_slices(batches, text_col):
+        for part, data, at in text_slices(batches, text_col, READ_BYTES):
             yield part.filter(pa.array(model.forward(*passages(data, at))["score"] >= threshold))
 
     return documents.mapInArrow(good, documents.schema)
