@@ -1,19 +1,24 @@
 """Passages that repeat an earlier document, removed byte by byte.
 
 A byte goes if it lies in a string of ``span`` bytes that also starts in a
-document with a smaller id. Suffixes are compared by polynomial prefix hashes
-of their first ``span`` bytes, which a stable merge sort brings together; equal
-hashes are then verified on the bytes themselves, and strings that only share
-their hash are kept.
+document with a smaller id. Such strings are found by sorting suffixes: two
+suffixes are compared at their first different byte, which a binary search on
+their prefix hashes finds, and a merge sort needs few such comparisons.
+Neighbours in the sorted order are then compared byte by byte, so equal hashes
+of different strings decide nothing.
 
 Sorting a suffix for every byte of a corpus would move many times its size, so
 only suffixes that can matter are sorted. Winnowing keeps one anchor gram in
 every string of ``span`` bytes, chosen by its content alone: equal strings have
 equal anchors at the same place. A first exchange, of hashes alone, finds the
 anchors that occur in several documents. Only the bytes around these go to the
-second, where each anchor's suffixes are sorted. Groups of equal anchors or
-equal surroundings are reduced inside every task first, so a passage that
-stands in a third of all documents does not pile up in one task.
+second. There the suffixes that start at an anchor are sorted, and so are the
+texts before it, read backwards: a string repeats if both its parts do.
+
+Groups of equal anchors or equal surroundings are reduced inside every task
+first, so a passage that stands in a third of all documents does not pile up in
+one task. What a task receives is sorted by bucket and read bucket by bucket,
+so it holds a small part of its partition at a time.
 """
 
 import hashlib
@@ -24,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crimescope.llm.grams import PrefixHash, text_slices, winnow
+from crimescope.llm.grams import BASE, PrefixHash, powers, text_slices, winnow
 from crimescope.llm.storage import free_shuffles
 from crimescope.plans.workspace import checkpoint_root
 
@@ -32,6 +37,8 @@ SPAN_BYTES = 50
 GRAM_BYTES = 16
 # Surroundings sorted at once.
 SORTED_ROWS = 1 << 16
+# Buckets of one partition, of which a task holds one at a time.
+PARTITION_BUCKETS = 64
 
 
 def _bucketed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -46,13 +53,27 @@ def _bucketed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int32)), *packed.values()], names=["bucket", *packed])
 
 
-def _gathered(batches, kinds: dict) -> dict[str, np.ndarray]:
-    """All packed values of one partition, unpacked."""
-    parts = {name: [] for name in kinds}
+def _gathered(batches, kinds: dict):
+    """The packed values of one bucket after the other, unpacked. Rows come
+    sorted by bucket."""
+    parts, held = {name: [] for name in kinds}, None
+
+    def unpacked():
+        return {name: np.frombuffer(b"".join(parts[name]), kind) for name, kind in kinds.items()}
+
     for batch in batches:
-        for name in kinds:
-            parts[name] += [x.as_buffer() for x in batch.column(batch.schema.get_field_index(name))]
-    return {name: np.frombuffer(b"".join(parts[name]), kind) for name, kind in kinds.items()}
+        bucket = batch.column(batch.schema.get_field_index("bucket")).to_numpy()
+        cuts = _groups(bucket)
+        columns = {name: batch.column(batch.schema.get_field_index(name)) for name in kinds}
+        for first, last in zip(cuts[:-1], cuts[1:], strict=True):
+            if held is not None and bucket[first] != held:
+                yield unpacked()
+                parts = {name: [] for name in kinds}
+            held = bucket[first]
+            for name, column in columns.items():
+                parts[name] += [x.as_py() for x in column[first:last]]
+    if held is not None:
+        yield unpacked()
 
 
 def _groups(keys: np.ndarray) -> np.ndarray:
@@ -91,19 +112,17 @@ def _anchors(span: int, gram: int, buckets: int):
 
 
 def _shared(batches, buckets: int):
-    found = _gathered(batches, {"prints": np.uint64, "ids": np.int64, "places": np.uint32, "states": np.uint8})
-    if not len(found["ids"]):
-        return
-    known = found["states"] == 2
-    open_ = np.flatnonzero(~known)
-    open_ = open_[np.lexsort((found["ids"][open_], found["prints"][open_]))]
-    cuts = _groups(found["prints"][open_])
-    shared = known.copy()
-    if len(open_):
-        ids = found["ids"][open_]
-        several = _spread(ids[cuts[:-1]] != ids[cuts[1:] - 1], cuts)
-        shared[open_] = several | (found["states"][open_] == 1)
-    yield _by_id(found["ids"][shared], {"places": found["places"][shared]}, buckets)
+    for found in _gathered(batches, {"prints": np.uint64, "ids": np.int64, "places": np.uint32, "states": np.uint8}):
+        known = found["states"] == 2
+        open_ = np.flatnonzero(~known)
+        open_ = open_[np.lexsort((found["ids"][open_], found["prints"][open_]))]
+        cuts = _groups(found["prints"][open_])
+        shared = known.copy()
+        if len(open_):
+            ids = found["ids"][open_]
+            several = _spread(ids[cuts[:-1]] != ids[cuts[1:] - 1], cuts)
+            shared[open_] = several | (found["states"][open_] == 1)
+        yield _by_id(found["ids"][shared], {"places": found["places"][shared]}, buckets)
 
 
 def _by_id(ids: np.ndarray, columns: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
@@ -111,16 +130,14 @@ def _by_id(ids: np.ndarray, columns: dict[str, np.ndarray], buckets: int) -> pa.
 
 
 def _per_id(batches, kinds: dict):
-    """One row per id with its values packed, from all packed values of a partition."""
-    columns = _gathered(batches, {"ids": np.int64, **kinds})
-    ids = columns.pop("ids")
-    order = np.argsort(ids, kind="stable")
-    cuts = _groups(ids[order])
-    for a in range(0, len(cuts) - 1, 10_000):
-        some = cuts[a : a + 10_001]
+    """One row per id with its values packed."""
+    for columns in _gathered(batches, {"ids": np.int64, **kinds}):
+        ids = columns.pop("ids")
+        order = np.argsort(ids, kind="stable")
+        cuts = _groups(ids[order])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[order[some[:-1]]])]
-            + [pa.array([v[order[x:y]].tobytes() for x, y in zip(some[:-1], some[1:], strict=True)], pa.binary()) for v in columns.values()],
+            [pa.array(ids[order[cuts[:-1]]])]
+            + [pa.array([v[order[x:y]].tobytes() for x, y in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()) for v in columns.values()],
             names=["id", *columns],
         )
 
@@ -162,6 +179,7 @@ def _around(span: int, gram: int, buckets: int):
             same = (text[order] == text[order][_spread(cuts[:-1], cuts)]).all(axis=1)
             repeat[order] = same & (ids[order] > _spread(ids[order][cuts[:-1]], cuts))
             prints = PrefixHash(text.ravel()).ranges(np.arange(len(row)) * width + side, np.arange(len(row)) * width + side + gram)
+            prints = np.maximum(prints, np.uint64(1))
             enough = before + after >= span
             sent = enough & ~repeat
             yield _bucketed(
@@ -177,32 +195,90 @@ def _around(span: int, gram: int, buckets: int):
     return around
 
 
-def _sorted_suffixes(text: np.ndarray, ids: np.ndarray, before: np.ndarray, after: np.ndarray, span: int, side: int):
-    """For every surrounding, the first and last of its strings (by column)
-    that also start in a smaller id; first > last if there is none."""
+def _suffix_order(text: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The rows of ``text`` in lexicographic order within each group, by a merge
+    sort of all groups at once. Equal rows keep their order."""
     width = text.shape[1]
-    order = np.argsort(ids, kind="stable")
-    text, rank, before, after = text[order], ids[order], before[order], after[order]
-    column = np.arange(side + 1)
-    valid = (column >= (side - before)[:, None]) & (column + span <= (side + after)[:, None])
-    row, start = np.nonzero(valid)
-    flat = np.ascontiguousarray(text).ravel()
-    keys = PrefixHash(flat).windows(span)[row * width + start]
-    sort = np.argsort(keys, kind="stable")
-    cuts = _groups(keys[sort])
-    least = _spread(sort[cuts[:-1]], cuts)
-    later = rank[row[sort]] > rank[row[least]]
-    own, other = sort[later], least[later]
-    windows = np.lib.stride_tricks.sliding_window_view(flat, span)
-    # Different strings with equal hashes are no repeats.
-    same = np.ones(len(own), bool)
-    for a in range(0, len(own), SORTED_ROWS):
-        part = slice(a, a + SORTED_ROWS)
-        same[part] = (windows[row[own[part]] * width + start[own[part]]] == windows[row[other[part]] * width + start[other[part]]]).all(axis=1)
-    own = own[same]
-    first, last = np.full(len(ids), width), np.full(len(ids), -1)
-    np.minimum.at(first, order[row[own]], start[own])
-    np.maximum.at(last, order[row[own]], start[own])
+    hashes = np.zeros((len(text), width + 1), np.uint64)
+    np.cumsum((text.astype(np.uint64) + np.uint64(1)) * powers(BASE, width), axis=1, out=hashes[:, 1:])
+    order = np.arange(len(text))
+    hashes, text = hashes.ravel(), text.ravel()
+
+    def ahead(a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
+        """Whether row a comes before row b; ``ties`` answers for equal rows."""
+        result = ties.copy()
+        differ = np.flatnonzero(hashes[a * (width + 1) + width] != hashes[b * (width + 1) + width])
+        a, b = a[differ], b[differ]
+        common = np.zeros(len(a), np.int64)
+        for bit in range(width.bit_length() - 1, -1, -1):
+            longer = np.minimum(common + (1 << bit), width)
+            common = np.where(hashes[a * (width + 1) + longer] == hashes[b * (width + 1) + longer], longer, common)
+        result[differ] = text[a * width + common] < text[b * width + common]
+        return result
+
+    size, base = _spread(np.diff(cuts), cuts), _spread(cuts[:-1], cuts)
+    run = 1
+    while run < size.max(initial=0):
+        slot = np.flatnonzero(size > run)
+        first, place, row = base[slot], slot - base[slot], order[slot]
+        block = place // run
+        # Each row's place among the rows of the run that its own is merged with.
+        start = np.minimum((block ^ 1) * run, size[slot])
+        low, high = start.copy(), np.minimum(start + run, size[slot])
+        while len(open_ := np.flatnonzero(low < high)):
+            middle = (low[open_] + high[open_]) // 2
+            before = ahead(order[first[open_] + middle], row[open_], block[open_] % 2 == 1)
+            low[open_] = np.where(before, middle + 1, low[open_])
+            high[open_] = np.where(before, high[open_], middle)
+        order[first + (block & ~1) * run + place % run + low - start] = row
+        run *= 2
+    return order
+
+
+def _common_prefixes(text: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted order of the rows within their groups, and how many bytes each
+    row shares with the one before it (-1 for the first of a group)."""
+    text = np.ascontiguousarray(text)
+    order = _suffix_order(text, cuts)
+    for _ in range(2):
+        rows = text[order]
+        differ = rows[1:] != rows[:-1]
+        at = differ.argmax(axis=1)
+        pair = np.arange(len(at))
+        shared = np.r_[-1, np.where(differ[pair, at], at, text.shape[1])]
+        fallen = np.r_[False, rows[1:][pair, at] < rows[:-1][pair, at]]
+        shared[cuts[:-1]], fallen[cuts[:-1]] = -1, False
+        if not fallen.any():
+            break
+        # Different strings with equal hashes led the search astray: sort by the bytes.
+        order = np.lexsort((*text.T[::-1], _spread(np.arange(len(cuts) - 1), cuts)))
+    return order, shared
+
+
+def _sorted_suffixes(
+    text: np.ndarray, prints: np.ndarray, ids: np.ndarray, before: np.ndarray, after: np.ndarray, span: int, side: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For every surrounding, the first and last of its strings (by column)
+    that also start in a smaller id; first > last if there is none. Rows come
+    sorted by anchor, then id."""
+    count, cuts = len(ids), _groups(prints)
+    ahead, ahead_shared = _common_prefixes(text[:, side:], cuts)
+    back, back_shared = _common_prefixes(text[:, :side][:, ::-1], cuts)
+    first, last = np.full(count, text.shape[1]), np.full(count, -1)
+    ahead_class, back_class = np.empty(count, np.int64), np.empty(count, np.int64)
+    for left in range(side + 1):
+        # Strings that start ``left`` bytes before the anchor are equal if both their parts are.
+        ahead_class[ahead] = np.cumsum(ahead_shared < span - left)
+        back_class[back] = np.cumsum(back_shared < left)
+        row = np.flatnonzero((before >= left) & (after >= span - left))
+        keys = ahead_class[row] * (count + 1) + back_class[row]
+        order = np.argsort(keys, kind="stable")
+        least = np.empty(len(row), np.int64)
+        same = _groups(keys[order])
+        least[order] = _spread(row[order[same[:-1]]], same)
+        row = row[ids[row] > ids[least]]
+        first[row] = side - left
+        last[row] = np.maximum(last[row], side - left)
     return first, last
 
 
@@ -211,27 +287,25 @@ def _repeats(span: int, gram: int, buckets: int):
     kinds = {"prints": np.uint64, "ids": np.int64, "places": np.uint32, "edges": np.uint16, "texts": np.uint8}
 
     def repeats(batches):
-        held = _gathered(batches, kinds)
-        if not len(held["ids"]):
-            return
-        before, after = (held["edges"] // 64).astype(np.int64), (held["edges"] % 64).astype(np.int64)
-        place = held["places"].astype(np.int64)
-        compared = np.flatnonzero(held["prints"] != 0)
-        text = held["texts"].reshape(len(compared), span + side)
-        start, end = place - before, place + after
-        order = np.argsort(held["prints"][compared], kind="stable")
-        cuts = _groups(held["prints"][compared][order])
-        a = 0
-        while a < len(order):
-            # Whole anchors, about SORTED_ROWS surroundings at a time.
-            b = int(cuts[min(np.searchsorted(cuts, a + SORTED_ROWS), len(cuts) - 1)])
-            some = order[a:b]
-            rows = compared[some]
-            first, last = _sorted_suffixes(text[some], held["ids"][rows], before[rows], after[rows], span, side)
-            start[rows], end[rows] = place[rows] - side + first, place[rows] - side + last + span
-            a = b
-        found = end > start
-        yield _by_id(held["ids"][found], {"starts": start[found].astype(np.uint32), "ends": end[found].astype(np.uint32)}, buckets)
+        for held in _gathered(batches, kinds):
+            before, after = (held["edges"] // 64).astype(np.int64), (held["edges"] % 64).astype(np.int64)
+            place = held["places"].astype(np.int64)
+            compared = np.flatnonzero(held["prints"] != 0)
+            text = held["texts"].reshape(len(compared), span + side)
+            start, end = place - before, place + after
+            order = np.lexsort((held["ids"][compared], held["prints"][compared]))
+            cuts = _groups(held["prints"][compared][order])
+            a = 0
+            while a < len(order):
+                # Whole anchors, about SORTED_ROWS surroundings at a time.
+                b = int(cuts[min(np.searchsorted(cuts, a + SORTED_ROWS), len(cuts) - 1)])
+                some = order[a:b]
+                rows = compared[some]
+                first, last = _sorted_suffixes(text[some], held["prints"][rows], held["ids"][rows], before[rows], after[rows], span, side)
+                start[rows], end[rows] = place[rows] - side + first, place[rows] - side + last + span
+                a = b
+            found = end > start
+            yield _by_id(held["ids"][found], {"starts": start[found].astype(np.uint32), "ends": end[found].astype(np.uint32)}, buckets)
 
     return repeats
 
@@ -259,22 +333,29 @@ def remove_repeats(
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = parts * PARTITION_BUCKETS
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(parts, "bucket").sortWithinPartitions("bucket")
+
     texts = documents.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.struct(F.lit(0).alias("_"), *carry).alias("carried")
     )
     named = texts.select("id", "text").where(F.col("id").isNotNull() & (F.octet_length("text") >= span))
     sent = "bucket int, prints binary, ids binary, places binary"
+    anchors = dealt(named.mapInArrow(_anchors(span, GRAM_BYTES, buckets), f"{sent}, states binary"))
     shared = (
-        named.mapInArrow(_anchors(span, GRAM_BYTES, buckets), f"{sent}, states binary").repartition(buckets, "bucket")
-        .mapInArrow(lambda x: _shared(x, buckets), "bucket int, ids binary, places binary").repartition(buckets, "bucket")
+        dealt(anchors.mapInArrow(lambda x: _shared(x, buckets), "bucket int, ids binary, places binary"))
         .mapInArrow(lambda x: _per_id(x, {"places": np.uint32}), "id long, places binary").checkpoint()
     )
     free_shuffles(spark)
-    removed = (
+    around = dealt(
         named.join(shared, "id").select("id", "text", "places")
-        .mapInArrow(_around(span, GRAM_BYTES, buckets), f"{sent}, edges binary, texts binary").repartition(buckets, "bucket")
-        .mapInArrow(_repeats(span, GRAM_BYTES, buckets), "bucket int, ids binary, starts binary, ends binary").repartition(buckets, "bucket")
+        .mapInArrow(_around(span, GRAM_BYTES, buckets), f"{sent}, edges binary, texts binary")
+    )
+    removed = (
+        dealt(around.mapInArrow(_repeats(span, GRAM_BYTES, buckets), "bucket int, ids binary, starts binary, ends binary"))
         .mapInArrow(lambda x: _per_id(x, {"starts": np.uint32, "ends": np.uint32}), "id long, starts binary, ends binary").checkpoint()
     )
     free_shuffles(spark)

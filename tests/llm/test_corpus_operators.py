@@ -319,10 +319,54 @@ def test_token_counts_by_piece_are_exact():
     assert token_counts.count_by_piece(tokenizer, texts) == plain
 
 
-def test_strings_that_only_share_a_hash_are_kept(spark, monkeypatch):
+def surroundings(seed: int, count: int):
+    """Made-up surroundings of a few anchors: mostly copies with one changed byte."""
+    rng = np.random.default_rng(seed)
+    stock = rng.integers(97, 99, (6, 84), np.uint8)
+    text = stock[rng.integers(0, 6, count)]
+    changed = rng.random(count) < 0.8
+    text[changed, rng.integers(0, 84, count)[changed]] = 120
+    text[:, 34:50] = 100
+    prints = np.sort(rng.integers(1, 8, count).astype(np.uint64))
+    ids = rng.integers(0, count, count)
+    order = np.lexsort((ids, prints))
+    return text, prints, ids[order], rng.integers(0, 35, count), rng.integers(16, 51, count)
+
+
+def repeats_one_by_one(text, prints, ids, before, after):
+    result = []
+    strings = [
+        {c: text[i, c : c + 50].tobytes() for c in range(35) if c >= 34 - before[i] and c + 50 <= 34 + after[i]} for i in range(len(ids))
+    ]
+    for i, own in enumerate(strings):
+        earlier = [strings[j] for j in range(len(ids)) if prints[j] == prints[i] and ids[j] < ids[i]]
+        result.append([c for c, string in own.items() if any(x.get(c) == string for x in earlier)])
+    return result
+
+
+def test_sorted_suffixes_find_every_repeat(monkeypatch):
+    """Also with hashes that are all equal, when only the bytes can tell."""
+    for broken in (False, True):
+        if broken:
+            monkeypatch.setattr(repeated_text, "powers", lambda base, n: np.zeros(n, np.uint64))
+        for seed, count in enumerate([0, 1, 2, 40, 300]):
+            rows = surroundings(seed, count)
+            first, last = repeated_text._sorted_suffixes(*rows, 50, 34)
+            expected = repeats_one_by_one(*rows)
+            assert [(a, b) if a <= b else None for a, b in zip(first, last, strict=True)] == [(x[0], x[-1]) if x else None for x in expected]
+
+
+def test_suffixes_are_sorted_within_their_groups():
+    text, prints, *_ = surroundings(5, 500)
+    order = repeated_text._suffix_order(text, repeated_text._groups(prints))
+    expected = sorted(range(500), key=lambda i: (prints[i], text[i].tobytes()))
+    assert order.tolist() == expected
+
+
+def test_strings_that_only_share_a_hash_are_kept(monkeypatch):
     """With hashes that are all equal, nothing but real repeats goes."""
     text = np.frombuffer((prose(1, 60)[:84] + prose(2, 60)[:84]).encode(), np.uint8).reshape(2, 84)
     side = np.full(2, 34), np.full(2, 50)
-    monkeypatch.setattr(repeated_text.PrefixHash, "windows", lambda self, size: np.zeros(len(self.sums) - size, np.uint64))
-    first, last = repeated_text._sorted_suffixes(text, np.array([1, 2]), *side, 50, 34)
+    monkeypatch.setattr(repeated_text, "powers", lambda base, n: np.zeros(n, np.uint64))
+    first, last = repeated_text._sorted_suffixes(text, np.ones(2, np.uint64), np.array([1, 2]), *side, 50, 34)
     assert (first > last).all()
