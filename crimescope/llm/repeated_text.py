@@ -38,7 +38,7 @@ GRAM_BYTES = 16
 # Surroundings sorted at once.
 SORTED_ROWS = 1 << 16
 # Buckets of one partition, of which a task holds one at a time.
-PARTITION_BUCKETS = 64
+PARTITION_BUCKETS = 16
 
 
 def _bucketed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
