@@ -37,7 +37,9 @@ SPAN_BYTES = 50
 GRAM_BYTES = 16
 # Surroundings sorted at once.
 SORTED_ROWS = 1 << 16
-# Buckets of one partition, of which a task holds one at a time.
+# Places and ranges packed by document at once.
+PACKED_ROWS = 1 << 20
+# Buckets of anchors in one partition, of which a task holds one at a time.
 PARTITION_BUCKETS = 16
 
 
@@ -111,7 +113,8 @@ def _anchors(span: int, gram: int, buckets: int):
     return anchors
 
 
-def _shared(batches, buckets: int):
+def _shared(batches):
+    """Ids and places of the anchors that several documents hold."""
     for found in _gathered(batches, {"prints": np.uint64, "ids": np.int64, "places": np.uint32, "states": np.uint8}):
         known = found["states"] == 2
         open_ = np.flatnonzero(~known)
@@ -122,11 +125,26 @@ def _shared(batches, buckets: int):
             ids = found["ids"][open_]
             several = _spread(ids[cuts[:-1]] != ids[cuts[1:] - 1], cuts)
             shared[open_] = several | (found["states"][open_] == 1)
-        yield _by_id(found["ids"][shared], {"places": found["places"][shared]}, buckets)
+        yield {"ids": found["ids"][shared], "places": found["places"][shared]}
 
 
-def _by_id(ids: np.ndarray, columns: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
-    return _bucketed(ids.astype(np.uint64) % np.uint64(buckets), {"ids": ids, **columns})
+def _by_id(found, buckets: int):
+    """What a task finds in its anchors, packed by document id. Many anchors are
+    packed together, so that rows stay few and long."""
+    held, count = [], 0
+
+    def packed():
+        columns = {name: np.concatenate([x[name] for x in held]) for name in held[0]}
+        return _bucketed(columns["ids"].astype(np.uint64) % np.uint64(buckets), columns)
+
+    for columns in found:
+        held.append(columns)
+        count += len(columns["ids"])
+        if count >= PACKED_ROWS:
+            yield packed()
+            held, count = [], 0
+    if count:
+        yield packed()
 
 
 def _per_id(batches, kinds: dict):
@@ -282,7 +300,7 @@ def _sorted_suffixes(
     return first, last
 
 
-def _repeats(span: int, gram: int, buckets: int):
+def _repeats(span: int, gram: int):
     side = span - gram
     kinds = {"prints": np.uint64, "ids": np.int64, "places": np.uint32, "edges": np.uint16, "texts": np.uint8}
 
@@ -305,7 +323,7 @@ def _repeats(span: int, gram: int, buckets: int):
                 start[rows], end[rows] = place[rows] - side + first, place[rows] - side + last + span
                 a = b
             found = end > start
-            yield _by_id(held["ids"][found], {"starts": start[found].astype(np.uint32), "ends": end[found].astype(np.uint32)}, buckets)
+            yield {"ids": held["ids"][found], "starts": start[found].astype(np.uint32), "ends": end[found].astype(np.uint32)}
 
     return repeats
 
@@ -346,7 +364,7 @@ def remove_repeats(
     sent = "bucket int, prints binary, ids binary, places binary"
     anchors = dealt(named.mapInArrow(_anchors(span, GRAM_BYTES, buckets), f"{sent}, states binary"))
     shared = (
-        dealt(anchors.mapInArrow(lambda x: _shared(x, buckets), "bucket int, ids binary, places binary"))
+        dealt(anchors.mapInArrow(lambda x: _by_id(_shared(x), parts), "bucket int, ids binary, places binary"))
         .mapInArrow(lambda x: _per_id(x, {"places": np.uint32}), "id long, places binary").checkpoint()
     )
     free_shuffles(spark)
@@ -354,8 +372,9 @@ def remove_repeats(
         named.join(shared, "id").select("id", "text", "places")
         .mapInArrow(_around(span, GRAM_BYTES, buckets), f"{sent}, edges binary, texts binary")
     )
+    repeats = _repeats(span, GRAM_BYTES)
     removed = (
-        dealt(around.mapInArrow(_repeats(span, GRAM_BYTES, buckets), "bucket int, ids binary, starts binary, ends binary"))
+        dealt(around.mapInArrow(lambda x: _by_id(repeats(x), parts), "bucket int, ids binary, starts binary, ends binary"))
         .mapInArrow(lambda x: _per_id(x, {"starts": np.uint32, "ends": np.uint32}), "id long, starts binary, ends binary").checkpoint()
     )
     free_shuffles(spark)
