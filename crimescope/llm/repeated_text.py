@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crimescope.llm.grams import BASE, PrefixHash, powers, text_slices, winnow
-from crimescope.llm.storage import free_shuffles
+from crimescope.llm.storage import written
 from crimescope.plans.workspace import checkpoint_root
 
 SPAN_BYTES = 50
@@ -363,21 +363,19 @@ def remove_repeats(
     named = texts.select("id", "text").where(F.col("id").isNotNull() & (F.octet_length("text") >= span))
     sent = "bucket int, prints binary, ids binary, places binary"
     anchors = dealt(named.mapInArrow(_anchors(span, GRAM_BYTES, buckets), f"{sent}, states binary"))
-    shared = (
+    shared = written(
         dealt(anchors.mapInArrow(lambda x: _by_id(_shared(x), parts), "bucket int, ids binary, places binary"))
-        .mapInArrow(lambda x: _per_id(x, {"places": np.uint32}), "id long, places binary").checkpoint()
+        .mapInArrow(lambda x: _per_id(x, {"places": np.uint32}), "id long, places binary")
     )
-    free_shuffles(spark)
     around = dealt(
         named.join(shared, "id").select("id", "text", "places")
         .mapInArrow(_around(span, GRAM_BYTES, buckets), f"{sent}, edges binary, texts binary")
     )
     repeats = _repeats(span, GRAM_BYTES)
-    removed = (
+    removed = written(
         dealt(around.mapInArrow(lambda x: _by_id(repeats(x), parts), "bucket int, ids binary, starts binary, ends binary"))
-        .mapInArrow(lambda x: _per_id(x, {"starts": np.uint32, "ends": np.uint32}), "id long, starts binary, ends binary").checkpoint()
+        .mapInArrow(lambda x: _per_id(x, {"starts": np.uint32, "ends": np.uint32}), "id long, starts binary, ends binary")
     )
-    free_shuffles(spark)
 
     def cut(batches):
         for batch in batches:

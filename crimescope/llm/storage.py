@@ -3,7 +3,23 @@
 import gc
 import time
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """``rows``, read back from a checkpoint. Spark deletes the shuffle files of
+    the steps before it as soon as it is written; the session's own setting is
+    left as it was."""
+    spark = rows.sparkSession
+    before = spark.conf.get(DELETE_SHUFFLES, "false")
+    spark.conf.set(DELETE_SHUFFLES, "true")
+    try:
+        # A new DataFrame, since the setting is read when one is made.
+        return rows.select("*").checkpoint()
+    finally:
+        spark.conf.set(DELETE_SHUFFLES, before)
 
 
 def free_shuffles(spark: SparkSession) -> None:

@@ -4,12 +4,13 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crimescope.llm import decontamination, embeddings, language, mixing, quality, repeated_text, shingle_join, token_counts, url_rules, warc
+from crimescope.llm import decontamination, embeddings, language, mixing, quality, repeated_text, shingle_join, storage, token_counts, url_rules, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id int, component string"
 
@@ -370,3 +371,21 @@ def test_strings_that_only_share_a_hash_are_kept(monkeypatch):
     monkeypatch.setattr(repeated_text, "powers", lambda base, n: np.zeros(n, np.uint64))
     first, last = repeated_text._sorted_suffixes(text, np.ones(2, np.uint64), np.array([1, 2]), *side, 50, 34)
     assert (first > last).all()
+
+
+def test_written_rows_leave_no_shuffle_files(spark):
+    """Other tests' files may go meanwhile, so only new ones are counted."""
+
+    def files():
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        folders = [str(x) for x in blocks.localDirsString()]
+        return {f for folder in folders for _, _, names in os.walk(folder) for f in names if f.startswith("shuffle")}
+
+    before = files()
+    counted = storage.written(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count())
+    deadline = time.monotonic() + 20
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not files() - before
+    assert {r["count"] for r in counted.collect()} == {100}
+    assert spark.conf.get(storage.DELETE_SHUFFLES) == "false"
