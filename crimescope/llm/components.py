@@ -1,42 +1,16 @@
-"""Connected components by alternating star steps.
-
-A large-star step links every vertex's greater neighbours to its least
-neighbour, a small-star step does so with its lesser ones. Both keep the
-components, and repeated in turn they leave one star per component, centred on
-its least vertex. Edges never grow in number beyond the vertices and edges
-there were, and no step gathers a component in one task.
-"""
+"""Groups of linked ids, such as copies of one text."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crimescope.plans.workspace import checkpoint_root
-
-
-def _with_least(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("u").agg(F.min("v").alias("least"))
-    return edges.join(least, "u")
+from crimescope.operators.graph import component_stars
 
 
 def star_components(links: DataFrame) -> DataFrame:
     """``links`` has src and dst; returns id and component, the least id it is
     linked with over any number of steps. Ids without a link to another id are
     left out."""
-    checkpoint_root(links.sparkSession)
-    edges = links.where("src <> dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct().checkpoint()
-    before = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "least").alias("v")).distinct()
-        small = _with_least(large)
-        edges = (
-            small.where("v <> least").select(F.col("v").alias("u"), F.col("least").alias("v"))
-            .unionByName(small.select("u", F.col("least").alias("v"))).distinct().checkpoint()
-        )
-        # Stars all: the same edges as a step before.
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
-                edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
-            )
-        before = now
+    edges = component_stars(links)
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+    )

@@ -1,23 +1,54 @@
-"""Connected components by iterative minimum-label propagation.
-
-Every vertex starts with its own label; in each round a vertex takes the
-smallest label among itself and its neighbours, and then the label of its
-label (pointer jumping), which lets labels travel along long chains in far
-fewer rounds than the chain is long. Labels are always ids of vertices of the
-same component and only decrease, so the rounds end with every vertex
-labelled by its component's smallest id. Rounds are plain joins and
-aggregations; the labels are checkpointed to the session's checkpoint folder
-after each round, which bounds the lineage and lets a lost executor's work be
-recomputed from the last round only.
+"""Connected components by alternating star steps.
+
+A large-star step links every vertex's greater neighbours to its least
+neighbour, a small-star step does so with its lesser ones. Both keep the
+components, and repeated in turn they leave one star per component, centred on
+its least vertex, in far fewer steps than the component is wide. Edges never
+grow in number beyond the vertices and edges there were, and no step gathers a
+component in one task.
+
+Each step's edges are written below the session's checkpoint folder and read
+back. That bounds the lineage and tells Spark their size: its estimates, kept
+by a checkpoint, would multiply from step to step until the number alone fills
+the driver's memory.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crimescope.plans.workspace import checkpoint_root
+from crimescope.plans.workspace import stored
+
+
+def _with_least(edges: DataFrame, group_cols) -> DataFrame:
+    least = edges.groupBy(*group_cols, "u").agg(F.min("v").alias("least"))
+    return edges.join(least, [*group_cols, "u"])
+
+
+def component_stars(links: DataFrame, group_cols=()) -> DataFrame:
+    """``links`` has ``group_cols``, src and dst (ids of the same group, of any
+    orderable type). Returns u and v, for every linked id but the least of its
+    component that id and the least."""
+    keys = list(group_cols)
+    edges = stored(
+        links.where("src <> dst").select(*keys, F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct(), "edges"
+    )
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(*keys, F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _with_least(both, keys).where("v > u").select(*keys, F.col("v").alias("u"), F.least("u", "least").alias("v")).distinct()
+        small = _with_least(large, keys)
+        edges = stored(
+            small.where("v <> least").select(*keys, F.col("v").alias("u"), F.col("least").alias("v"))
+            .unionByName(small.select(*keys, "u", F.col("least").alias("v"))).distinct(), "edges"
+        )
+        # Stars all: the same edges as a step before.
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*keys, "u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            return edges
+        before = now
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, group_cols, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, group_cols) -> DataFrame:
     """Label each vertex with the smallest vertex id of its component.
 
     ``vertices`` has ``group_cols`` and ``id`` (any orderable type, unique
@@ -25,29 +56,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, group_cols, max_
     the same group); they are treated as undirected. Returns the vertices with
     ``label``.
     """
-    checkpoint_root(vertices.sparkSession)
-    both = edges.select(*group_cols, "src", "dst").unionByName(
-        edges.select(*group_cols, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint()
-    labels = vertices.select(*group_cols, "id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (
-            both.join(labels.withColumnRenamed("id", "src"), [*group_cols, "src"])
-            .groupBy(*group_cols, F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
-        )
-        taken = labels.join(offered, [*group_cols, "id"], "left").select(
-            *group_cols, "id", F.col("label").alias("_old"),
-            F.when(F.col("offer") < F.col("label"), F.col("offer")).otherwise(F.col("label")).alias("label"),
-        )
-        # Pointer jumping: adopt the label of the vertex named by the label.
-        jumps = taken.select(*group_cols, F.col("id").alias("label"), F.col("label").alias("_jump"))
-        updated = taken.join(jumps, [*group_cols, "label"], "left").select(
-            *group_cols, "id", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
-            "_old",
-        )
-        updated = updated.withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint()
-        settled = updated.where(F.col("_changed")).isEmpty()
-        labels = updated.drop("_changed")
-        if settled:
-            return labels
-    raise RuntimeError("connected components did not converge")
+    stars = component_stars(edges, group_cols).withColumnsRenamed({"u": "id", "v": "label"})
+    return vertices.select(*group_cols, "id").join(stars, [*group_cols, "id"], "left").select(
+        *group_cols, "id", F.coalesce("label", "id").alias("label")
+    )

@@ -100,6 +100,17 @@ def test_connected_components_on_a_long_chain(spark):
     assert set(labels.values()) == {0} and len(labels) == n
 
 
+def test_rounds_do_not_inflate_the_estimated_size_of_components(spark):
+    from crimescope.llm.components import star_components
+
+    n = 200
+    v = spark.createDataFrame([("c", i) for i in range(n)], "g string, id long")
+    e = spark.createDataFrame([("c", i + 1, i) for i in range(n - 1)], "g string, src long, dst long")
+    for found in (connected_components(v, e, ["g"]), star_components(e)):
+        size = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        assert int(str(size)) < 10**9
+
+
 def test_scale_settings_size_shuffles_from_input(spark):
     from crimescope.plans.settings import ADVISORY_PARTITION_BYTES, apply_settings, scale_settings
 
