@@ -126,6 +126,14 @@ def test_near_repeats_are_exact_at_the_limit(spark):
     assert tuple(found)[2:6] == (9, sum(near), sum(soon), sum(a and b for a, b in zip(near, soon, strict=True)))
 
 
+def test_near_repeats_read_the_feed_once(spark, tmp_root):
+    row = {"latitude": "51.0", "longitude": "0.0", "crime_type": "theft"}
+    street(spark, [{**row, "crime_id": "a"}, {**row, "crime_id": "b"}]).write.parquet(f"{tmp_root}/street")
+    found = near_repeats.near_repeat_ratios(with_district(spark.read.parquet(f"{tmp_root}/street")))
+    assert found.first().nearBoth == 1
+    assert not [f for f in found.inputFiles() if tmp_root in f]
+
+
 def test_repairs_leave_nothing_to_repair(spark):
     forces = spark.createDataFrame([(1, "port-ash", "", "", 50.0, 51.0, 0.0, 1.0), (2, "port-ash", "", "", 52.0, 53.0, 0.0, 1.0)], FORCES)
     s = street(spark, [
