@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crimescope.functions.district import slug_from_path
 from crimescope.functions.geo import degrees
 from crimescope.functions.text import canonical_text, is_plain_decimal
+from crimescope.plans.workspace import stored
 
 SLASHED_MONTH = r"^[0-9]{4}/(0[1-9]|1[0-2])\z"
 
@@ -28,13 +29,17 @@ def repair_street(street: DataFrame, forces: DataFrame) -> DataFrame:
     Latitude and longitude change places if only the exchanged point lies in a
     box of the force that the file names. Everything else stays as it is, and a
     repaired feed has nothing left to repair.
+
+    The spellings are few beside the rows, and a handful of them covers most
+    rows. They are written first, so that Spark knows their size and brings
+    them to the rows, instead of all rows of one crime type to one task.
     """
     boxes = forces.groupBy(F.col("slug").alias("_slug")).agg(
         F.collect_list(F.struct("min_latitude", "max_latitude", "min_longitude", "max_longitude")).alias("_boxes")
     )
     joined = (
         street.withColumn("_slug", slug_from_path(F.col("source_file")))
-        .join(usual_spellings(street), "crime_type", "left").join(boxes, "_slug", "left")
+        .join(stored(usual_spellings(street), "spellings"), "crime_type", "left").join(boxes, "_slug", "left")
     )
     lat, lon = degrees(F.col("latitude")), degrees(F.col("longitude"))
     inside = lambda y, x: F.exists("_boxes", lambda b: y.between(b.min_latitude, b.max_latitude) & x.between(b.min_longitude, b.max_longitude))

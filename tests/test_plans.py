@@ -70,3 +70,14 @@ def test_both_null_id_plans_agree(spark, data_dir):
 def test_sampling_never_shuffles_whole_rows(spark, data_dir):
     text = plan_text(q.sample_incidents_by_district(spark, os.path.join(data_dir, "sf0.001")))
     assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
+
+
+def test_repaired_rows_are_not_dealt_out_by_crime_type(spark, data_dir):
+    from crimescope.operators.repair import repair_street
+    from crimescope.schemas import STREET_TABLE_SCHEMA
+    from crimescope.sources.tables import FORCES_TABLE, read_table
+
+    # Rows of unknown number, nearly all of one crime type.
+    rows = spark.createDataFrame([(None,) * len(STREET_TABLE_SCHEMA)], STREET_TABLE_SCHEMA)
+    text = plan_text(repair_street(rows, read_table(spark, os.path.join(data_dir, "sf0.001"), FORCES_TABLE)))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
