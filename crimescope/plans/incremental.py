@@ -20,6 +20,9 @@ Applying a batch reads earlier batches only, so running the same batch again
 after a stop replaces what the first attempt wrote and never doubles rows.
 The result always equals a full reconciliation of all current file copies.
 
+Lists of files, one short row per file, are broadcast: joined to a log by its
+file they would otherwise cost a shuffle of the whole log.
+
 ``compact`` rewrites the current state of every log as one batch and records
 it as the base: readers prune all batches before the base by partition. That
 spares superseded rows; the current rows, one copy of the whole table, are
@@ -32,6 +35,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from crimescope.operators.reconcile import JOIN_KEYS, join_outcomes
 from crimescope.plans.logtable import BATCH, latest_rows, read_log, write_batch
+from crimescope.plans.workspace import stored
 from crimescope.schemas import CRIMES_COLUMNS
 
 _TEXT = StringType()
@@ -103,7 +107,7 @@ class CrimesStore:
     @staticmethod
     def _since(log, deliveries) -> DataFrame:
         """The log's rows that belong to the latest delivery of their file."""
-        starts = deliveries.select("source_file", "since")
+        starts = F.broadcast(deliveries.select("source_file", "since"))
         return log.join(starts, "source_file").where(F.col(BATCH) >= F.col("since")).select(log.columns)
 
     def ingested_files(self) -> DataFrame:
@@ -136,7 +140,7 @@ class CrimesStore:
         delivered = latest.join(held, "source_file", "left").where(newer | F.col("published_at").eqNullSafe(F.col("_held"))).select(
             "source_file", "feed", "published_at", F.when(newer, F.lit(batch_id)).otherwise(F.col("_since")).cast("long").alias("since")
         ).persist()
-        accepted = delivered.select("source_file", F.col("published_at").alias("_published"))
+        accepted = F.broadcast(delivered.select("source_file", F.col("published_at").alias("_published")))
         pick = lambda rows: rows.join(accepted, "source_file").where(F.col("published_at").eqNullSafe(F.col("_published"))).select(rows.columns)
         self._run(pick(street_new), pick(outcomes_new), delivered, batch_id)
         for cached in (street_new, outcomes_new, delivered):
@@ -154,7 +158,7 @@ class CrimesStore:
         street_new = street_for_store(street_new).persist()
         outcomes_new = outcomes_for_store(outcomes_new).persist()
         before = self.deliveries(batch_id)
-        redelivered = delivered.where(F.col("since") == batch_id).select("source_file")
+        redelivered = F.broadcast(delivered.where(F.col("since") == batch_id).select("source_file"))
         street_now = self._current("street", STREET_LOG_SCHEMA, before, batch_id)
         outcomes_now = self._current("outcomes", OUTCOME_LOG_SCHEMA, before, batch_id)
         retired_street = street_now.join(redelivered, "source_file", "left_semi")
@@ -168,9 +172,11 @@ class CrimesStore:
             .unionByName(retired_street.select(*JOIN_KEYS))
             .unionByName(retired_outcomes.select(*JOIN_KEYS))
             .where(F.col("crimeId").isNotNull())
-            .distinct()
-        ).persist()
-        # Both are used twice below; keeping them saves re-reading the logs.
+        )
+        if not before.isEmpty():
+            # Written, so that few touched incidents are brought to the logs, not the logs to them.
+            touched = stored(touched, "touched-keys")
+        # Used twice below; keeping it saves re-reading the logs.
         keyed_street = street_kept.join(touched, JOIN_KEYS, "left_semi").unionByName(
             street_new.where(F.col("crimeId").isNotNull())
         ).persist()
@@ -180,7 +186,10 @@ class CrimesStore:
         rebuilt = join_outcomes(keyed_street, keyed_outcomes).select(
             *CRIMES_COLUMNS, F.lit(None).cast("string").alias("source_file"), F.lit(False).alias("tombstone")
         )
-        emptied = touched.join(keyed_street.select(*JOIN_KEYS).distinct(), JOIN_KEYS, "left_anti").select(
+        # Only incidents whose street rows a redelivery took away can be left without any.
+        retired = stored(retired_street.select(*JOIN_KEYS).where(F.col("crimeId").isNotNull()).distinct(), "retired-keys")
+        still_there = keyed_street.select(*JOIN_KEYS).join(retired, JOIN_KEYS, "left_semi")
+        emptied = retired.join(still_there, JOIN_KEYS, "left_anti").select(
             "crimeId", "districtName", *[F.lit(None).cast("string").alias(c) for c in CRIMES_COLUMNS[2:]],
             F.lit(None).cast("string").alias("source_file"), F.lit(True).alias("tombstone"),
         )
@@ -191,7 +200,7 @@ class CrimesStore:
         write_batch(outcomes_new, f"{self.path}/outcomes", batch_id)
         write_batch(rebuilt.unionByName(emptied).unionByName(unkeyed), f"{self.path}/crimes", batch_id)
         write_batch(delivered, f"{self.path}/files", batch_id)
-        for cached in (street_new, outcomes_new, touched, keyed_street):
+        for cached in (street_new, outcomes_new, keyed_street):
             cached.unpersist()
 
     def apply_new_files(self, street: DataFrame, outcomes: DataFrame, batch_id: int, listing: DataFrame = None) -> None:
@@ -199,7 +208,7 @@ class CrimesStore:
 
         ``listing`` (source_file, feed) names the files to look for; those
         without rows are recorded too, so that no later run looks again."""
-        held = self.deliveries(batch_id).select("source_file")
+        held = F.broadcast(self.deliveries(batch_id).select("source_file"))
         new = lambda rows: rows.join(held, "source_file", "left_anti")
         self.apply(new(street), new(outcomes), batch_id, None if listing is None else new(listing))
 

@@ -113,3 +113,16 @@ def test_listed_files_without_rows_are_recorded(spark, tmp_root):
     # A second look finds nothing new.
     store.apply_new_files(street, none(OUTCOME_LOG_SCHEMA), 1, listing)
     assert store.current().count() == 1
+
+
+def test_logs_are_not_shuffled_to_find_the_rows_of_files(spark, data_dir, tmp_root):
+    street, outcomes = feeds(spark, data_dir)
+    store = CrimesStore(spark, os.path.join(tmp_root, "store"))
+    store.apply(street, outcomes, 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = store._current("street", STREET_LOG_SCHEMA, store.deliveries(), 1)
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
