@@ -17,8 +17,12 @@ from crimescope.plans.workspace import checkpoint_root, stored
 _BLOCK = [(dr, dc) for dr in (-1, 0, 1) for dc in (-1, 0, 1)]
 
 
-def _block_offsets():
-    return F.explode(F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr, dc in _BLOCK]))
+# Half of it: two adjacent cells meet from one side only.
+_HALF_BLOCK = [offset for offset in _BLOCK if offset >= (0, 0)]
+
+
+def _block_offsets(block=_BLOCK):
+    return F.explode(F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr, dc in block]))
 
 
 def located_points(street: DataFrame) -> DataFrame:
@@ -145,6 +149,33 @@ def hot_cell_regions(street: DataFrame, min_rows: int = 50) -> DataFrame:
 
 # ---------------------------------------------------------- density clusters
 
+def _crowded(points: DataFrame, keys, reach: float, min_weight: int) -> DataFrame:
+    """``points`` by square tiles, without the tiles too empty for a core point.
+
+    A tile, four times ``reach`` wide, gets its own points (``_home``) and those
+    within ``reach`` of it: a point comes to two tiles on average. A tile whose
+    points weigh less than ``min_weight`` together is left out.
+    """
+    side = 4 * reach
+    touched = lambda x: F.explode(F.sequence(F.floor((x - reach) / side), F.floor((x + reach) / side)))
+    lat, lon = degrees(F.col("latitude")), degrees(F.col("longitude"))
+    tiles = points.withColumn("_tx", touched(lat)).withColumn("_ty", touched(lon))
+    weight = F.sum("weight").over(Window.partitionBy(*keys, "_tx", "_ty"))
+    home = (F.floor(lat / side) == F.col("_tx")) & (F.floor(lon / side) == F.col("_ty"))
+    return tiles.withColumn("_all", weight).where(F.col("_all") >= min_weight).drop("_all").withColumn("_home", home)
+
+
+def _joined_as_dealt(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed; rows dealt out by some of a join's keys are not shuffled again by all of them."""
+    conf, name = df.sparkSession.conf, "spark.sql.requireAllClusterKeysForCoPartition"
+    before = conf.get(name)
+    conf.set(name, "false")
+    try:
+        return df.checkpoint()
+    finally:
+        conf.set(name, before)
+
+
 def hotspot_density_clusters(street: DataFrame, eps: float = 0.002, min_rows: int = 15) -> DataFrame:
     """Density-based clusters of incident points per district and month.
 
@@ -153,7 +184,8 @@ def hotspot_density_clusters(street: DataFrame, eps: float = 0.002, min_rows: in
     sum to ``min_rows`` or more; core points within ``eps`` of each other are
     linked, and each cluster is named by its smallest ``lat,lon`` text.
     Neighbours are found through a grid slightly coarser than ``eps``, so two
-    points within ``eps`` always lie in adjacent cells.
+    points within ``eps`` always lie in adjacent cells. Most points lie where
+    there are too few for a core point; they are set aside before that search.
 
     Pairs of neighbours are summed as they are found, never stored. Core points
     in one small cell, whose diagonal is just below ``eps``, are all linked, so
@@ -164,40 +196,47 @@ def hotspot_density_clusters(street: DataFrame, eps: float = 0.002, min_rows: in
     # Null months are a group of their own: the group key is never null.
     group = F.struct(F.col("month").isNull().alias("n"), F.coalesce(F.col("month"), F.lit("")).alias("m"))
     keys = ["districtName", "_g"]
-    points = (
-        located_points(street)
-        .groupBy("districtName", "month", "latitude", "longitude").agg(F.count(F.lit(1)).alias("weight"))
-        .withColumn("_g", group)
+    points = located_points(street).groupBy("districtName", group.alias("_g"), "latitude", "longitude").agg(
+        F.count(F.lit(1)).alias("weight")
+    )
+    crowded = (
+        _crowded(points, keys, cell, min_rows)
         .withColumn("_lat", degrees(F.col("latitude"))).withColumn("_lon", degrees(F.col("longitude")))
         .withColumn("_gx", F.floor(F.col("_lat") / cell)).withColumn("_gy", F.floor(F.col("_lon") / cell))
         .withColumn("_cell", F.struct(F.floor(F.col("_lat") / small).alias("x"), F.floor(F.col("_lon") / small).alias("y")))
         .withColumn("id", F.concat_ws(",", "latitude", "longitude"))
     ).checkpoint()
 
-    def neighbours(of: DataFrame) -> DataFrame:
-        """Pairs of rows of ``of`` within ``eps``: id and _cell of one, _cell and weight of the other."""
+    def neighbours(of: DataFrame, among: DataFrame, within, block=_BLOCK) -> DataFrame:
+        """Pairs of a row of ``of`` and one of ``among`` within ``eps``, equal in ``within``:
+        id and _cell of the one, _cell and weight of the other."""
         probes = of.select(
-            *keys, "id", "_cell", F.col("_lat").alias("_plat"), F.col("_lon").alias("_plon"),
-            "_gx", "_gy", _block_offsets().alias("_o"),
+            *within, "id", "_cell", F.col("_lat").alias("_plat"), F.col("_lon").alias("_plon"),
+            "_gx", "_gy", _block_offsets(block).alias("_o"),
         ).select(
-            *keys, "id", "_cell", "_plat", "_plon",
+            *within, "id", "_cell", "_plat", "_plon",
             (F.col("_gx") + F.col("_o.dr")).alias("_gx"), (F.col("_gy") + F.col("_o.dc")).alias("_gy"),
         )
-        others = of.select(*keys, "_gx", "_gy", F.col("_cell").alias("_other"), "_lat", "_lon", "weight")
-        return probes.join(others, [*keys, "_gx", "_gy"]).where(
+        others = among.select(*within, "_gx", "_gy", F.col("_cell").alias("_other"), "_lat", "_lon", "weight")
+        return probes.join(others, [*within, "_gx", "_gy"]).where(
             euclidean(F.col("_plat"), F.col("_plon"), F.col("_lat"), F.col("_lon")) <= F.lit(eps)
         )
 
-    density = neighbours(points).groupBy(*keys, "id").agg(F.sum("weight").alias("neighbourRows"))
-    core = points.join(density, [*keys, "id"]).where(F.col("neighbourRows") >= min_rows).checkpoint()
-    edges = neighbours(core).where(F.col("_cell") != F.col("_other")).select(
+    home, tile = crowded.where("_home"), [*keys, "_tx", "_ty"]
+    # Dealt out by tile, a point is shuffled once and only then meets the nine cells around it.
+    density = neighbours(home.repartition(*tile), crowded.repartition(*tile), tile).groupBy(*keys, "id").agg(
+        F.sum("weight").alias("neighbourRows")
+    )
+    core = _joined_as_dealt(home.join(density, [*keys, "id"]).where(F.col("neighbourRows") >= min_rows))
+    edges = neighbours(core, core, keys, _HALF_BLOCK).where(F.col("_cell") != F.col("_other")).select(
         *keys, F.col("_cell").alias("src"), F.col("_other").alias("dst")
     ).distinct()
     labels = connected_components(core.select(*keys, F.col("_cell").alias("id")).distinct(), edges, keys)
     labelled = core.join(labels.select(*keys, F.col("id").alias("_cell"), "label"), [*keys, "_cell"])
     names = labelled.groupBy(*keys, "label").agg(F.min("id").alias("clusterKey"))
     return labelled.join(names, [*keys, "label"]).select(
-        "districtName", "month", "latitude", "longitude", "weight", "neighbourRows", "clusterKey"
+        "districtName", F.when(~F.col("_g.n"), F.col("_g.m")).alias("month"), "latitude", "longitude",
+        "weight", "neighbourRows", "clusterKey",
     )
 
 

@@ -16,7 +16,7 @@ from crimescope.functions.months import month_index
 from crimescope.operators.approx import approx_distinct_incidents
 from crimescope.operators.learn import area_crime_profile_clusters, predict_outcome_category
 from crimescope.operators.reports import district_type_pivot
-from crimescope.operators.spatial import located_points
+from crimescope.operators.spatial import _crowded, located_points
 from crimescope.sources.tables import STREET_TABLE, read_table, with_district
 
 
@@ -215,3 +215,12 @@ def test_area_profile_clusters(spark, tables):
     codes = [r.lsoaCode for r in rows]
     assert len(codes) == len(set(codes))
     assert all(0 <= r.cluster < 6 and r.rows > 0 for r in rows)
+
+
+def test_only_crowded_tiles_are_searched_for_clusters(spark):
+    # Tiles are 4 wide. 3.5 reaches over to 4.5; nobody is near 20.5.
+    points = spark.createDataFrame([("a", "3.5", "1.5", 2), ("a", "4.5", "1.5", 1), ("a", "20.5", "1.5", 2), ("b", "4.5", "1.5", 1)],
+                                   "g string, latitude string, longitude string, weight long")
+    found = _crowded(points, ["g"], 1.0, 3).collect()
+    assert sorted((r.g, r.latitude, r._tx, r._home) for r in found) == [
+        ("a", "3.5", 0, True), ("a", "3.5", 1, False), ("a", "4.5", 0, False), ("a", "4.5", 1, True)]
