@@ -63,18 +63,19 @@ def union_unkeyed(joined: DataFrame, unkeyed: DataFrame, extra=()) -> DataFrame:
 
 def join_outcomes_salted(street: DataFrame, outcomes: DataFrame, extra=()) -> DataFrame:
     """The whole reconciliation as one left join over one scan of the street feed."""
+    # The key carries the id through the join, so that rows hold it only once.
     left = street.select(
         "*",
         F.col("crimeId").isNull().alias("_noId"),
         F.coalesce(F.col("crimeId"), F.monotonically_increasing_id().cast("string")).alias("_key"),
-    )
+    ).drop("crimeId")
     right = outcomes.where(F.col("crimeId").isNotNull()).select(
         F.lit(False).alias("_noId"), F.col("crimeId").alias("_key"), "districtName",
         F.col("lastOutcome").alias("_feedOutcome"),
     )
     joined = left.join(right, ["_noId", "_key", "districtName"], "left")
     return joined.select(
-        "crimeId", "districtName", "latitude", "longitude", "crimeType",
+        F.when(~F.col("_noId"), F.col("_key")).alias("crimeId"), "districtName", "latitude", "longitude", "crimeType",
         resolve_outcome(F.col("_feedOutcome"), F.col("lastOutcome")).alias("lastOutcome"), *extra,
     )
 

@@ -5,6 +5,10 @@ from pyspark.sql.types import StructType
 
 from crimescope.schemas import CRIMES
 
+#: Incident ids, random hexadecimal digits, fill most of a stored feed row. This
+#: codec halves them; Spark's default for Parquet stores them as they are.
+COMPRESSION = "zstd"
+
 
 def write_crimes(crimes: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Stores the crimes table as unpartitioned Parquet.
@@ -13,7 +17,7 @@ def write_crimes(crimes: DataFrame, path: str, mode: str = "errorifexists") -> N
     never silently replaced. The table is written by as many tasks as the plan
     has partitions; it is never funnelled through one writer.
     """
-    crimes.write.mode(mode).parquet(path)
+    crimes.write.mode(mode).parquet(path, compression=COMPRESSION)
 
 
 def read_crimes(spark: SparkSession, path: str) -> DataFrame:

@@ -58,3 +58,12 @@ def assert_same_bag(spark_df, names, expected_rows):
         f"missing {sum(missing.values())} rows e.g. {list(missing)[:3]}; "
         f"extra {sum(extra.values())} rows e.g. {list(extra)[:3]}"
     )
+
+
+def stored_size(write, spark, folder) -> int:
+    """Bytes that ``write(df, path)`` stores for 20,000 random ids of 64 characters."""
+    from pyspark.sql import functions as F
+
+    path = os.path.join(folder, "ids")
+    write(spark.range(20000).select(F.sha2(F.col("id").cast("string"), 256).alias("crimeId")), path)
+    return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(path) for name in names)

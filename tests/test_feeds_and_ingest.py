@@ -180,3 +180,10 @@ def test_text_kept_as_given(spark, sample_tree, tmp_root):
     crimes = jobs.ingest_crimes(spark, sample_tree, os.path.join(tmp_root, "crimes"))
     row = crimes.where("crimeId = 'inc-a4'").first()
     assert row.longitude == "-1.280500"
+
+
+def test_random_ids_in_the_crimes_table_take_little_more_than_half_their_length(spark, tmp_path):
+    from crimescope.sources.sinks import write_crimes
+    from tests.helpers import stored_size
+
+    assert stored_size(write_crimes, spark, str(tmp_path)) < 0.75 * 64 * 20000
