@@ -166,21 +166,26 @@ class CrimesStore:
         street_kept = street_now.join(redelivered, "source_file", "left_anti")
         outcomes_kept = outcomes_now.join(redelivered, "source_file", "left_anti")
 
+        # A hash stands for each touched incident, an eighth of its id's size. An
+        # incident that shares one is rebuilt as well, to the rows it had.
+        incident = F.xxhash64(*JOIN_KEYS)
         touched = (
             street_new.select(*JOIN_KEYS)
             .unionByName(outcomes_new.select(*JOIN_KEYS))
             .unionByName(retired_street.select(*JOIN_KEYS))
             .unionByName(retired_outcomes.select(*JOIN_KEYS))
             .where(F.col("crimeId").isNotNull())
+            .select(incident.alias("_touched"))
         )
         if not before.isEmpty():
             # Written, so that few touched incidents are brought to the logs, not the logs to them.
             touched = stored(touched, "touched-keys")
+        of_touched = lambda rows: rows.where(F.col("crimeId").isNotNull()).join(touched, incident == F.col("_touched"), "left_semi")
         # Used twice below; keeping it saves re-reading the logs.
-        keyed_street = street_kept.join(touched, JOIN_KEYS, "left_semi").unionByName(
+        keyed_street = of_touched(street_kept).unionByName(
             street_new.where(F.col("crimeId").isNotNull())
         ).persist()
-        keyed_outcomes = outcomes_kept.join(touched, JOIN_KEYS, "left_semi").unionByName(
+        keyed_outcomes = of_touched(outcomes_kept).unionByName(
             outcomes_new.where(F.col("crimeId").isNotNull())
         )
         rebuilt = join_outcomes(keyed_street, keyed_outcomes).select(

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from crimescope.sources.sinks import COMPRESSION
+
 BATCH = "batchId"
 
 
@@ -23,7 +25,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
-        .parquet(path)
+        .parquet(path, compression=COMPRESSION)
     )
 
 

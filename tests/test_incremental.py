@@ -6,8 +6,12 @@ import random
 from pyspark.sql import functions as F
 
 from crimescope.operators.reconcile import build_crimes
+from crimescope.plans import incremental
 from crimescope.plans.incremental import OUTCOME_LOG_SCHEMA, STREET_LOG_SCHEMA, CrimesStore
+from crimescope.plans.logtable import write_batch
+from crimescope.plans.workspace import stored
 from crimescope.sources.tables import OUTCOME_TABLE, STREET_TABLE, outcomes_from_table, read_table, street_from_table
+from tests.helpers import stored_size
 
 
 def bag(df):
@@ -126,3 +130,19 @@ def test_logs_are_not_shuffled_to_find_the_rows_of_files(spark, data_dir, tmp_ro
         assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_touched_incidents_are_passed_on_as_hashes(spark, data_dir, tmp_root, monkeypatch):
+    """Their whole ids would be written, and shuffled with each log, for every batch."""
+    street, outcomes = feeds(spark, data_dir)
+    kept = {}
+    monkeypatch.setattr(incremental, "stored", lambda df, name: kept.update({name: df.dtypes}) or stored(df, name))
+    store = CrimesStore(spark, os.path.join(tmp_root, "store"))
+    store.apply(street, outcomes.where(F.lit(False)), 0)
+    store.apply(street.where(F.lit(False)), outcomes, 1)
+    assert kept["touched-keys"] == [("_touched", "bigint")]
+    assert bag(store.current()) == bag(build_crimes(street, outcomes))
+
+
+def test_random_ids_in_logs_take_little_more_than_half_their_length(spark, tmp_root):
+    assert stored_size(lambda ids, path: write_batch(ids, path, 0), spark, tmp_root) < 0.75 * 64 * 20000
